@@ -32,4 +32,6 @@ def insert_ignore(new_rows: DataFrame, stored: DataFrame, keys: list[str], order
     appends of one key never pile up on the join's build side.
     """
     stored_keys = stored.select(*keys).distinct()
-    return first_per_key(new_rows, keys, order_col).join(stored_keys, keys, "left_anti")
+    return first_per_key(new_rows, keys, order_col).join(stored_keys, keys, "left_anti").select(
+        *new_rows.columns
+    )

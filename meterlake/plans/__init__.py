@@ -1,3 +1,25 @@
 """Jobs: each function reads tables under a root folder, runs one job and
 returns its result as a DataFrame.  Parameters have the defaults of the
-daily runs; the functions pin the session to UTC."""
+daily runs; the functions pin the session to UTC.
+
+Many jobs have a ``<job>.sql`` file beside this module: DuckDB SQL over
+the same tables that states the job's expected result, used as an
+independent check of the Spark plan.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB SQL that states what job ``name`` returns."""
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def reference_sql_names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
