@@ -6,6 +6,7 @@ from meterlake.functions.text import (
     csv_field,
     field,
     format_line,
+    nth_field,
     split_fields,
     trim_right,
     type_slug,
@@ -25,6 +26,6 @@ from meterlake.functions.times import (
 __all__ = [
     "DECIMAL_PATTERN", "TIMESTAMP_PATTERN", "age_days", "csv_field",
     "day_key", "decimal_or_null", "epoch_seconds", "field", "format_line",
-    "int_or_sentinel", "local_midnight", "local_time", "parse_utc_timestamp",
+    "int_or_sentinel", "local_midnight", "nth_field", "local_time", "parse_utc_timestamp",
     "shift_seconds", "split_fields", "trim_right", "type_slug", "utc_date",
 ]

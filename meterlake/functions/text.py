@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
 
 def _quoted(sep: str) -> str:
-    """A regular expression that matches ``sep`` literally."""
+    """A regular expression that matches ``sep`` literally.  A single
+    ordinary character is left as is, which keeps Java's fast split path."""
+    if len(sep) == 1 and sep not in _REGEX_META:
+        return sep
     return "\\Q" + sep + "\\E"
 
 
+def _strip_trailing(line: Column, sep: str) -> Column:
+    """``line`` without its trailing run of separators."""
+    if len(sep) == 1:
+        return F.rtrim(line, F.lit(sep))
+    return F.regexp_replace(line, "(" + _quoted(sep) + ")+\\z", "")
+
+
 def split_fields(line: Column | str, sep: str) -> Column:
     """Split ``line`` at every ``sep``, with no quoting, after dropping
     trailing empty fields: ``a,b,,`` has 2 fields, ``,a`` has 2 and an
@@ -18,16 +30,22 @@ def split_fields(line: Column | str, sep: str) -> Column:
 
     This is the field rule of the reading and meter files.  Spark's
     ``split`` keeps trailing empty strings, so the trailing separators are
-    removed first (``\\z`` anchors at the true end of the text, also when
-    it ends in a line break).
+    removed first.
     """
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, "(" + _quoted(sep) + ")+\\z", "")
+    stripped = _strip_trailing(line, sep)
     return F.when(line.isNull(), F.lit(None)).when(
         stripped == "", F.array().cast("array<string>")
     ).otherwise(F.split(stripped, _quoted(sep), -1))
 
 
+def nth_field(line: Column | str, sep: str, n: int) -> Column:
+    """The ``n``-th field (1-based) of a line, by plain text search.  It
+    equals the split field whenever the line has at least ``n`` fields."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.split_part(line, F.lit(sep), F.lit(n))
+
+
 def field(fields: Column, i: int) -> Column:
     """The ``i``-th field (0-based) of a split line, null when absent."""
     return F.get(fields, i)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import decimal_or_null, field, parse_utc_timestamp, split_fields, utc_date
+from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields, utc_date
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from meterlake.operators.readings import attach_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS
@@ -30,27 +30,32 @@ MALFORMED_REASONS = ["field_count", "empty_field", "bad_timestamp", "bad_consump
 def parse_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
     """Add ``datetime``, ``consumption``, ``meter_id`` and ``reason`` (null
     when the payload is well-formed)."""
-    parsed = messages.withColumn("_f", split_fields(F.col("payload"), sep))
-    ts = parse_utc_timestamp(field(F.col("_f"), 0))
-    value = decimal_or_null(field(F.col("_f"), 1))
+    parsed = messages.withColumn("_f", split_fields(F.col("payload"), sep)).withColumns({
+        "_key": nth_field(F.col("payload"), sep, 3),
+        "_ts": parse_utc_timestamp(field(F.col("_f"), 0)),
+        "_val": decimal_or_null(field(F.col("_f"), 1)),
+    })
     reason = (
         F.when(F.size("_f") != 3, F.lit("field_count"))
-        .when(F.exists("_f", lambda x: x == F.lit("")), F.lit("empty_field"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(value.isNull(), F.lit("bad_consumption"))
+        .when(F.array_contains("_f", ""), F.lit("empty_field"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("datetime", F.when(F.col("reason").isNull(), ts))
-        .withColumn("consumption", F.when(F.col("reason").isNull(), value))
-        .withColumn("meter_id", F.when(F.col("reason").isNull(), field(F.col("_f"), 2)))
-        .drop("_f")
+        .withColumns({
+            "datetime": F.when(F.col("reason").isNull(), F.col("_ts")),
+            "consumption": F.when(F.col("reason").isNull(), F.col("_val")),
+            "meter_id": F.when(F.col("reason").isNull(), field(F.col("_f"), 2)),
+        })
+        .drop("_f", "_ts", "_val")
     )
 
 
 def route_messages(messages: DataFrame, meters: DataFrame, *,
                    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Every message with its ``route``, ``reason``, UTC arrival ``day`` and,
+    """Every message with its ``route``, ``reason``, UTC arrival ``day``,
+    ``listed_at`` (when its meter row was published, if there is one) and,
     when enriched, the meter attributes visible at its arrival.
 
     ``meters`` is the resolved dimension with ``published_at``; a meter row
@@ -99,27 +104,22 @@ def day_partition_counts(routed: DataFrame) -> DataFrame:
     ).select("day", "day_key", *ROUTES)
 
 
-def stranded_unknown(unknown: DataFrame, meters_now: DataFrame) -> DataFrame:
+def stranded_unknown(routed: DataFrame) -> DataFrame:
     """Unknown-meter messages whose meter has a row by now, with the time
-    that row was published."""
-    listed = meters_now.select(F.col("meter_id").alias("_mid"), F.col("published_at").alias("listed_at"))
-    return unknown.join(listed, unknown["meter_id"] == listed["_mid"], "inner").select(
-        "msg_seq", "meter_id", "arrival_ts", "listed_at"
-    )
+    that row was published (always after the message arrived)."""
+    return routed.where(
+        (F.col("route") == "unknown_meter") & F.col("listed_at").isNotNull()
+    ).select("msg_seq", "meter_id", "arrival_ts", "listed_at")
 
 
-def unknown_summary(unknown: DataFrame, meters_now: DataFrame) -> DataFrame:
+def unknown_summary(routed: DataFrame) -> DataFrame:
     """Per unplaced meter id: messages, first and last arrival, and whether
     the meter file lists it by now."""
-    per_id = unknown.groupBy("meter_id").agg(
+    return routed.where(F.col("route") == "unknown_meter").groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
-    )
-    listed = meters_now.select(F.col("meter_id").alias("_mid"), F.lit(True).alias("_listed"))
-    return per_id.join(listed, per_id["meter_id"] == listed["_mid"], "left").select(
-        "meter_id", "messages", "first_arrival", "last_arrival",
-        F.coalesce(F.col("_listed"), F.lit(False)).alias("listed_now"),
+        F.max(F.col("listed_at").isNotNull()).alias("listed_now"),
     )
 
 

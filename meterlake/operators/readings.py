@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import decimal_or_null, field, parse_utc_timestamp, split_fields
+from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 
@@ -30,30 +30,43 @@ HEADER_FIELDS = ["MeterId", "consumption"]
 
 def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
     """Add ``datetime``, ``consumption``, ``meter_id`` and ``reason`` (the
-    first failing format test, null when the line is well-formed).
+    first failing format test, null when the line is well-formed), plus
+    ``_key``, the third field found by plain text search, used as the join
+    key (it equals ``meter_id`` on well-formed lines and is cheap to
+    recompute wherever the optimizer places a filter on it).
 
     Whether the meter is known is decided later, by ``attach_meters``.
     """
-    f = split_fields(F.col(line_col), sep)
-    parsed = lines.withColumn("_f", f)
-    ts = parse_utc_timestamp(field(F.col("_f"), 0))
-    value = decimal_or_null(field(F.col("_f"), 1))
+    parsed = lines.withColumn("_f", split_fields(F.col(line_col), sep)).withColumns({
+        "_key": nth_field(F.col(line_col), sep, 3),
+        "_ts": parse_utc_timestamp(field(F.col("_f"), 0)),
+        "_val": decimal_or_null(field(F.col("_f"), 1)),
+    })
     reason = (
         F.when(F.size("_f") != 3, F.lit("field_count"))
-        .when(F.exists("_f", lambda x: x == F.lit("")), F.lit("empty_field"))
-        .when(F.exists("_f", lambda x: x.isin(*HEADER_FIELDS)), F.lit("header"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(value.isNull(), F.lit("bad_consumption"))
+        .when(F.array_contains("_f", ""), F.lit("empty_field"))
+        .when(_contains_any("_f", HEADER_FIELDS), F.lit("header"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("datetime", F.when(F.col("reason").isNull(), ts))
-        .withColumn("consumption", F.when(F.col("reason").isNull(), value))
-        .withColumn("meter_id", F.when(F.col("reason").isNull(), field(F.col("_f"), 2)))
-        .drop("_f")
+        .withColumns({
+            "datetime": F.when(F.col("reason").isNull(), F.col("_ts")),
+            "consumption": F.when(F.col("reason").isNull(), F.col("_val")),
+            "meter_id": F.when(F.col("reason").isNull(), field(F.col("_f"), 2)),
+        })
+        .drop("_f", "_ts", "_val")
     )
 
 
+def _contains_any(array_col: str, values: list[str]) -> F.Column:
+    out = F.array_contains(array_col, values[0])
+    for v in values[1:]:
+        out = out | F.array_contains(array_col, v)
+    return out
+
+
 def attach_meters(
     parsed: DataFrame,
     meters: DataFrame,
@@ -61,29 +74,31 @@ def attach_meters(
     visible_at: str | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Left-join well-formed rows to their meter row on the exact id.
-
-    The meter side holds one row per id (``resolve_meters``), so no reading
-    is ever multiplied.  With ``visible_at``, a meter row only matches when
-    it was published by that time (``published_at <= visible_at``).  Rows
-    whose meter does not match get ``reason = 'unknown_meter'``.
+    """Left-join parsed rows to their meter row on the exact id (``_key``).
+
+    The meter side holds one row per id (``resolve_meters``), so no row is
+    ever multiplied.  With ``visible_at``, a meter row only counts when it
+    was published by that time (``published_at <= visible_at``), and
+    ``listed_at`` keeps its publish time either way.  Well-formed rows whose
+    meter does not count get ``reason = 'unknown_meter'``; attributes are
+    kept only for rows that are accepted.
     """
     keep = ["meter_id", *ATTRIBUTE_COLUMNS]
     if visible_at is not None:
         keep.append("published_at")
     dim = meters.select(*keep).withColumnRenamed("meter_id", "_mid").withColumn("_known", F.lit(True))
-    dim = checked_broadcast(dim, broadcast_max_rows)
-    cond = parsed["meter_id"] == dim["_mid"]
     if visible_at is not None:
-        cond = cond & (dim["published_at"] <= parsed[visible_at])
-    joined = parsed.join(dim, cond, "left")
-    reason = F.when(
-        F.col("reason").isNull() & F.col("_known").isNull(), F.lit("unknown_meter")
-    ).otherwise(F.col("reason"))
-    out = joined.withColumn("reason", reason).drop("_mid", "_known")
+        dim = dim.withColumnRenamed("published_at", "listed_at")
+    dim = checked_broadcast(dim, broadcast_max_rows)
+    joined = parsed.join(dim, parsed["_key"] == dim["_mid"], "left")
+    known = F.col("_known").isNotNull()
     if visible_at is not None:
-        out = out.drop("published_at")
-    return out
+        known = known & (F.col("listed_at") <= F.col(visible_at))
+    reason = F.when(F.col("reason").isNull() & ~known, F.lit("unknown_meter")).otherwise(F.col("reason"))
+    out = joined.withColumn("reason", reason)
+    accepted_row = F.col("reason").isNull()
+    out = out.withColumns({a: F.when(accepted_row, F.col(a)) for a in ATTRIBUTE_COLUMNS})
+    return out.drop("_mid", "_known", "_key")
 
 
 def route_reading_lines(

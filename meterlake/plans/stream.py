@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
-from meterlake.session import fresh_dir, use_utc
+from meterlake.session import stable_dir, use_utc
 from meterlake.sources.tables import read_table, table_path
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 from meterlake.streaming import ingest, last_seen
@@ -20,10 +22,15 @@ def _meter_loader(root: str):
 
 
 def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Run the ingest stream over the ``messages`` table until all of it is
-    processed; returns the folder holding ``tables/`` and ``checkpoint/``."""
+    """Run the ingest stream over the ``messages`` table until everything
+    that has landed is processed; returns the folder holding ``tables/``
+    and ``checkpoint/``.
+
+    The folder is fixed per input root, so a second run restarts from the
+    checkpoint and only processes messages that arrived since.
+    """
     use_utc(spark)
-    out = out or fresh_dir(spark, "stream-ingest")
+    out = out or stable_dir(spark, "stream-ingest", os.path.abspath(root))
     stream = ingest.file_message_stream(spark, root, glob="messages.parquet")
     query = ingest.start_ingest_stream(stream, _meter_loader(root), f"{out}/tables",
                                        f"{out}/checkpoint")
@@ -54,7 +61,7 @@ def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
     """Per meter: last reading time, enriched messages and last arrival,
     maintained by a stateful streaming aggregation."""
     use_utc(spark)
-    out = fresh_dir(spark, "stream-last-seen")
+    out = stable_dir(spark, "stream-last-seen", os.path.abspath(root))
     stream = ingest.file_message_stream(spark, root, glob="messages.parquet")
     query = last_seen.start_last_seen_stream(stream, _meter_loader(root), f"{out}/tables",
                                              f"{out}/checkpoint")
@@ -65,7 +72,7 @@ def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
 def _routed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     meters = resolve_meters(read_table(spark, root, "meter_lines"))
-    return msg.route_messages(read_table(spark, root, "messages"), meters)
+    return msg.route_messages(read_table(spark, root, "messages", spread=True), meters)
 
 
 def route_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -80,16 +87,12 @@ def stream_day_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_meter_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Messages stranded as unknown because their meter was listed later."""
-    routed = _routed(spark, root)
-    meters_now = resolve_meters(read_table(spark, root, "meter_lines"))
-    return msg.stranded_unknown(msg.unknown_meter_rows(routed), meters_now)
+    return msg.stranded_unknown(_routed(spark, root))
 
 
 def unknown_meter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unplaced meter ids: how often, when, and whether listed by now."""
-    routed = _routed(spark, root)
-    meters_now = resolve_meters(read_table(spark, root, "meter_lines"))
-    return msg.unknown_summary(msg.unknown_meter_rows(routed), meters_now)
+    return msg.unknown_summary(_routed(spark, root))
 
 
 def late_reading_partitions(spark: SparkSession, root: str) -> DataFrame:

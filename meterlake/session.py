@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,6 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local_dir
 
 
+def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
+    """A folder under the checkpoint root that is the same for every run
+    with the same ``purpose`` and ``key`` (for a stream's checkpoint and
+    sinks, so that a rerun resumes instead of starting over)."""
+    root = checkpoint_root(spark)
+    name = f"{purpose}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:16]}"
+    if "://" in root:
+        return f"{root}/{name}"
+    return os.path.join(root, name)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -10,9 +10,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table ``name`` under ``root`` (``<root>/<name>.parquet``).
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores is redistributed over all cores before row-wise parsing.  A large
+    table has many splits and is read as it lies.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Redistribute a scan with fewer partitions than cores (one big file)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_text_lines(spark: SparkSession, glob: str) -> DataFrame:
