@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?( UTC)?\\z"
 )
-_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def parse_utc_timestamp(s: Column) -> Column:
     """A reading time, or null when the text is not of the form
     ``yyyy-MM-dd HH:mm:ss[.f{1,6}][ UTC]`` or names no real instant
-    (``2024-02-30``, hour 24)."""
+    (``2024-02-30``, hour 24, minute 60).
+
+    The pattern fixes the shape; Spark's own timestamp cast (in the UTC
+    session zone) then rejects impossible dates and times.
+    """
     core = F.regexp_replace(s, " UTC\\z", "")
-    return F.when(s.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(core, F.lit(_PARSE_FORMAT)))
+    return F.when(s.rlike(TIMESTAMP_PATTERN), core.try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -16,7 +16,7 @@ DEFAULT_AS_OF = "2024-04-01 00:00:00"
 def _routed(spark: SparkSession, root: str, site_prefix: str = "",
             broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     use_utc(spark)
-    lines = readings.under_prefix(read_table(spark, root, "reading_lines", spread=True), site_prefix)
+    lines = readings.under_prefix(read_table(spark, root, "reading_lines", spread_by="line_id"), site_prefix)
     dim = meters.resolve_meters(read_table(spark, root, "meter_lines"))
     return readings.route_reading_lines(lines, dim, broadcast_max_rows=broadcast_max_rows)
 

@@ -72,7 +72,7 @@ def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
 def _routed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     meters = resolve_meters(read_table(spark, root, "meter_lines"))
-    return msg.route_messages(read_table(spark, root, "messages", spread=True), meters)
+    return msg.route_messages(read_table(spark, root, "messages", spread_by="arrival_ts"), meters)
 
 
 def route_messages(spark: SparkSession, root: str) -> DataFrame:

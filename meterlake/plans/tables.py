@@ -14,14 +14,14 @@ from meterlake.sources.tables import read_table
 def load_narrow_facts(spark: SparkSession, root: str, path_glob: str = "bench/narrow_*") -> DataFrame:
     """Typed narrow rows of the flat CSV exports, repeats kept."""
     use_utc(spark)
-    return facts.loaded(facts.parse_narrow_facts(read_table(spark, root, "fact_lines", spread=True), path_glob),
+    return facts.loaded(facts.parse_narrow_facts(read_table(spark, root, "fact_lines", spread_by="line_id"), path_glob),
                         NARROW_COLUMNS)
 
 
 def load_wide_facts(spark: SparkSession, root: str, path_glob: str = "bench/wide_*") -> DataFrame:
     """Typed 30-column rows of the flat CSV exports, repeats kept."""
     use_utc(spark)
-    return facts.loaded(facts.parse_wide_facts(read_table(spark, root, "fact_lines", spread=True), path_glob),
+    return facts.loaded(facts.parse_wide_facts(read_table(spark, root, "fact_lines", spread_by="line_id"), path_glob),
                         facts.WIDE_LOAD_COLUMNS)
 
 

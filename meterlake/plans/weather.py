@@ -11,7 +11,7 @@ from meterlake.sources.tables import read_table
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "weather_docs", spread=True)
+    return read_table(spark, root, "weather_docs", spread_by="doc_id")
 
 
 def flatten_weather(spark: SparkSession, root: str, tz: str = weather.DEFAULT_TZ) -> DataFrame:

@@ -10,22 +10,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, *,
+               spread_by: str | None = None) -> DataFrame:
     """The table ``name`` under ``root`` (``<root>/<name>.parquet``).
 
-    With ``spread``, a scan that yields fewer splits than the cluster has
-    cores is redistributed over all cores before row-wise parsing.  A large
-    table has many splits and is read as it lies.
+    With ``spread_by``, a scan that yields fewer splits than the cluster
+    has cores is redistributed over all cores before row-wise parsing (see
+    ``spread_scan``).  A large table has many splits and is read as it lies.
     """
     df = spark.read.parquet(table_path(root, name))
-    return spread_scan(df) if spread else df
+    return spread_scan(df, spread_by) if spread_by else df
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Redistribute a scan with fewer partitions than cores (one big file)."""
+def spread_scan(df: DataFrame, order_by: str) -> DataFrame:
+    """Redistribute input that arrives in fewer partitions than there are
+    cores (one large file, one small micro-batch) into contiguous ranges of
+    ``order_by``.  Ranges keep neighbouring rows together, so a later write
+    partitioned by day or file touches few partitions per task.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartitionByRange(cores, order_by)
     return df
 
 

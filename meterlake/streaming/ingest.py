@@ -5,7 +5,9 @@ Each micro-batch
 1. reloads the meter file, so meters added to it apply without a restart
    (a meter row only matches messages that arrived after it was
    published, so a reload never changes an earlier message's route);
-2. routes the batch once and keeps it in memory for the three writes;
+2. routes the batch once (spread over all cores in arrival-time ranges
+   when it arrives in fewer partitions) and keeps it in memory for the
+   three writes;
 3. overwrites ``<sink>/batch_id=<n>/`` in all three sinks, each split into
    UTC arrival-day partitions ``day=<yyyy-MM-dd>``.
 
@@ -29,6 +31,7 @@ from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS, MESSAGE_SCHEMA, WIDE_SCHEMA
 from meterlake.session import use_utc
+from meterlake.sources.tables import spread_scan
 
 SINKS = ("enriched", "unknown_meter", "malformed")
 
@@ -86,7 +89,7 @@ def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root:
         spark = batch.sparkSession
         use_utc(spark)
         meters = resolve_meters(meter_loader(spark))
-        routed = msg.route_messages(batch, meters).persist()
+        routed = msg.route_messages(spread_scan(batch, "arrival_ts"), meters).persist()
         try:
             write_routed_batch(routed, out_root, batch_id)
         finally:
