@@ -112,3 +112,37 @@ def keyed_ingest_job(spark: SparkSession, reading_lines: DataFrame, meter_lines:
     new = new.checkpoint(eager=True)
     append_table(new, target)
     return new.count()
+
+
+def publish_meter_snapshot(spark: SparkSession, meter_lines: DataFrame, target_root: str,
+                           version: str, as_of: str | None = None) -> str:
+    """Publish a fresh copy of the meter file as ``<target_root>/v=<version>/``.
+
+    The copy starts with the header line and holds the valid lines in
+    ``line_no`` order, in one file.  Versions must sort as text in publish
+    order (for example zero-padded epoch milliseconds).  A new version folder only becomes
+    complete when its write commits, so readers never see a half-written
+    file; ``read_meter_snapshot`` takes the newest complete version.
+    """
+    from meterlake.schemas import METER_FILE_FIELDS
+    from meterlake.sinks.tables import write_text_with_header
+
+    use_utc(spark)
+    lines = meters.snapshot_lines(meter_lines, as_of=as_of)
+    ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
+    target = f"{target_root.rstrip('/')}/v={version}"
+    write_text_with_header(ordered, target, ";".join(METER_FILE_FIELDS))
+    return target
+
+
+def read_meter_snapshot(spark: SparkSession, target_root: str) -> DataFrame:
+    """Lines of the newest published meter file, as ``(line_no, line)``;
+    the header is line 0."""
+    from meterlake.sources.tables import number_lines
+
+    versions = spark.read.text(target_root).select(
+        F.regexp_extract(F.col("_metadata.file_path"), "/v=([^/]+)/[^/]*$", 1).alias("v")
+    )
+    newest = versions.agg(F.max("v")).first()[0]
+    current = spark.read.text(f"{target_root.rstrip('/')}/v={newest}")
+    return number_lines(current).select(F.col("line_id").alias("line_no"), "line")

@@ -4,6 +4,7 @@ stored reading table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators import reports
 from meterlake.session import use_utc
@@ -76,3 +77,17 @@ def bench_q3_street_totals(spark: SparkSession, root: str, pattern: str = "haven
 def daily_totals_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Daily consumption, readings and meters per site number, type and unit."""
     return reports.daily_totals(_readings(spark, root))
+
+
+def deliver_daily_alerts(spark: SparkSession, readings: DataFrame, target: str,
+                         as_of: str = DEFAULT_AS_OF, days: int = 7) -> str:
+    """Store the alert list of the run day under ``<target>/run_day=<date>/``.
+
+    A second run on the same day replaces that day's list instead of adding
+    another, so the list is delivered once per day.
+    """
+    use_utc(spark)
+    run_day = spark.range(1).select(F.to_date(F.lit(as_of).cast("timestamp"))).first()[0]
+    out = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
+    reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("overwrite").parquet(out)
+    return out

@@ -82,3 +82,21 @@ def export_readings_csv_job(spark: SparkSession, readings: DataFrame, target: st
     """Write the reading table as CSV files, each starting with the 30-name header."""
     use_utc(spark)
     write_text_with_header(facts.wide_csv_lines(readings), target, ",".join(WIDE_FILE_FIELDS))
+
+
+def keyed_load_job(spark: SparkSession, fact_lines: DataFrame, target: str,
+                   path_glob: str = "bench/wide_*") -> int:
+    """Append to ``target`` the trimmed wide export rows whose key it does
+    not hold yet; returns how many were added.  A rerun adds none."""
+    from meterlake.session import checkpoint_root
+    from meterlake.sinks.tables import append_table
+
+    use_utc(spark)
+    parsed = facts.parse_wide_facts(fact_lines, path_glob)
+    rows = facts.trim_text_columns(facts.loaded(parsed, facts.WIDE_LOAD_COLUMNS))
+    stored = spark.read.parquet(target)
+    new = keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id").drop("line_id")
+    checkpoint_root(spark)
+    new = new.checkpoint(eager=True)
+    append_table(new, target)
+    return new.count()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import weather
 from meterlake.session import use_utc
+from meterlake.sinks.tables import write_json_lines, write_text_lines
 from meterlake.sources.tables import read_table
 
 
@@ -47,3 +48,35 @@ def weather_backfill_missing(spark: SparkSession, root: str, start: str = "2023-
     plan = plan_weather_backfill(spark, root, start, as_of)
     have = weather.archive_keys(_docs(spark, root)).select("site", "day").distinct()
     return plan.join(have, ["site", "day"], "left_anti")
+
+
+def export_weather_hours(spark: SparkSession, docs: DataFrame, target: str,
+                         tz: str = weather.DEFAULT_TZ, rows_per_file: int = 9_000) -> DataFrame:
+    """Write the flattened hours as JSON lines, at most ``rows_per_file`` per
+    file, and return the documents that gave no or fewer rows."""
+    use_utc(spark)
+    write_json_lines(weather.flatten_weather(docs, tz), target, rows_per_file)
+    return weather.unreadable_docs(docs)
+
+
+def write_weather_archive(spark: SparkSession, docs: DataFrame, target: str) -> None:
+    """Write one archived document per key under ``archive_key=<key>/``.
+
+    Only the keys present in this run are replaced, so a rerun overwrites
+    its own documents and leaves other keys alone.
+    """
+    use_utc(spark)
+    archived = weather.archive_keys(docs).select("archive_key", "body")
+    (archived.repartition("archive_key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("archive_key").text(target))
+
+
+def write_compacted_docs(spark: SparkSession, docs: DataFrame, target: str,
+                         docs_per_file: int = 500) -> None:
+    """Write readable documents one per line, at most ``docs_per_file`` per
+    file, in as few files as that allows."""
+    use_utc(spark)
+    compacted = weather.compact_docs(docs)
+    total = compacted.count()
+    files = max(1, -(-total // docs_per_file))
+    write_text_lines(compacted.repartition(files).select("json"), target, docs_per_file)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -36,16 +36,39 @@ def spread_scan(df: DataFrame, order_by: str) -> DataFrame:
 
 def scan_text_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Raw lines of every text file matching ``glob``, as
-    ``(line_id, path, line)``.
+    ``(line_id, path, line)``, where ``line_id`` numbers the lines
+    0, 1, ... in file order (files ordered by path)."""
+    return number_lines(spark.read.text(glob))
 
-    ``line_id`` is unique and increases with the position of the line in
-    its file, so "first line wins" rules can use it.
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a text scan in (path, position) order.
+
+    Rows of one file split are consecutive within their task, so their
+    ``monotonically_increasing_id`` values are consecutive too.  The line
+    number is the count of lines in all earlier splits plus the offset
+    within the split; only the per-split counts (one row per split) are
+    combined in a single place, never the lines themselves.
     """
-    return spark.read.text(glob).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+    splits = scanned.groupBy("path", "_block").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
+    )
+    ordered = Window.orderBy("path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "_block", "_first_id",
+        F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_before"),
+    )
+    numbered = scanned.join(F.broadcast(offsets), ["path", "_block"])
+    return numbered.select(
+        (F.col("_before") + F.col("_id") - F.col("_first_id")).cast("long").alias("line_id"),
+        "path", "line",
+    )
 
 
 def scan_reading_files(spark: SparkSession, root: str, site_prefix: str = "") -> DataFrame:
