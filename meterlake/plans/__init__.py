@@ -14,12 +14,12 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB SQL that states what job ``name`` returns."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
-    """Jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Jobs that have expected-result SQL."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

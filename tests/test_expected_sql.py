@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same rows as that SQL, on the
+"""Every job with expected-result SQL returns the same rows as that SQL, on the
 regular tables and on the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations
 
 import pytest
 
-from meterlake.plans import benchmark, ingest, manifests, reference_sql, reference_sql_names
+from meterlake.plans import benchmark, ingest, manifests, expected_sql, expected_sql_names
 from meterlake.plans import reports, stream, tables, weather
 
 from .compare import duck, duck_rows, multiset_diff, spark_rows
@@ -13,19 +13,19 @@ from .conftest import data_dir
 
 JOBS = {}
 for module in (ingest, reports, stream, tables, weather, manifests, benchmark):
-    for name in reference_sql_names():
+    for name in expected_sql_names():
         job = getattr(module, name, None)
         if job is not None and job.__module__ == module.__name__:
             JOBS[name] = job
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_matches_expected_sql(spark, name, folder):
     root = data_dir(folder)
     df = JOBS[name](spark, root)
     got = spark_rows(df)
-    cols, want = duck_rows(duck(root), reference_sql(name))
+    cols, want = duck_rows(duck(root), expected_sql(name))
     assert df.columns == cols
     missing, extra = multiset_diff(want, got)
     assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
