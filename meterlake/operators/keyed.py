@@ -35,3 +35,18 @@ def insert_ignore(new_rows: DataFrame, stored: DataFrame, keys: list[str], order
     return first_per_key(new_rows, keys, order_col).join(stored_keys, keys, "left_anti").select(
         *new_rows.columns
     )
+
+
+def within_bounds_of(stored: DataFrame, new_rows: DataFrame, col: str) -> DataFrame:
+    """``stored`` restricted to the ``[min, max]`` range of ``col`` in
+    ``new_rows``.
+
+    The two bounds are computed with one small aggregate and become literal
+    filters, so the Parquet scan of the stored table skips files and row
+    groups outside the range (a table laid out by time skips almost all of
+    them).  Call it on materialised new rows, so they are not computed twice.
+    """
+    lo, hi = new_rows.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return stored.limit(0)
+    return stored.where(F.col(col).between(F.lit(lo), F.lit(hi)))

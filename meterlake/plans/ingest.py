@@ -98,17 +98,21 @@ def batch_ingest_job(spark: SparkSession, reading_lines: DataFrame, meter_lines:
 
 def keyed_ingest_job(spark: SparkSession, reading_lines: DataFrame, meter_lines: DataFrame,
                      target: str) -> int:
-    """Append to ``target`` only readings whose key it does not hold yet."""
+    """Append to ``target`` only readings whose key it does not hold yet;
+    returns how many were added.  A rerun adds none.
+
+    The accepted rows are fixed once with a reliable checkpoint; only the
+    stored rows within their time range are read for the anti join, and the
+    new rows are fixed again before the target grows.
+    """
     from meterlake.sinks.tables import append_table
 
     use_utc(spark)
+    checkpoint_root(spark)
     dim = meters.resolve_meters(meter_lines)
-    rows = readings.accepted(readings.route_reading_lines(reading_lines, dim))
-    stored = spark.read.parquet(target)
+    rows = readings.accepted(readings.route_reading_lines(reading_lines, dim)).checkpoint(eager=True)
+    stored = keyed.within_bounds_of(spark.read.parquet(target), rows, "datetime")
     new = keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id").drop("line_id")
-    # The new rows are computed from the target itself; a reliable
-    # checkpoint fixes them before the target grows.
-    checkpoint_root(spark)
     new = new.checkpoint(eager=True)
     append_table(new, target)
     return new.count()

@@ -92,11 +92,11 @@ def keyed_load_job(spark: SparkSession, fact_lines: DataFrame, target: str,
     from meterlake.sinks.tables import append_table
 
     use_utc(spark)
+    checkpoint_root(spark)
     parsed = facts.parse_wide_facts(fact_lines, path_glob)
-    rows = facts.trim_text_columns(facts.loaded(parsed, facts.WIDE_LOAD_COLUMNS))
-    stored = spark.read.parquet(target)
+    rows = facts.trim_text_columns(facts.loaded(parsed, facts.WIDE_LOAD_COLUMNS)).checkpoint(eager=True)
+    stored = keyed.within_bounds_of(spark.read.parquet(target), rows, "datetime")
     new = keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id").drop("line_id")
-    checkpoint_root(spark)
     new = new.checkpoint(eager=True)
     append_table(new, target)
     return new.count()
