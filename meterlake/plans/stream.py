@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
@@ -81,8 +82,14 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_day_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Messages per UTC arrival day and route."""
-    return msg.day_partition_counts(_routed(spark, root))
+    """Messages per UTC arrival-day partition of the three stream sinks."""
+    out = run_ingest_stream(spark, root)
+    tables = f"{out}/tables"
+    held = None
+    for sink in ingest.SINKS:
+        part = ingest.read_sink(spark, tables, sink).select("day", F.lit(sink).alias("route"))
+        held = part if held is None else held.unionByName(part)
+    return msg.day_partition_counts(held)
 
 
 def stream_meter_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -96,5 +103,8 @@ def unknown_meter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_reading_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival-day partitions holding readings of another UTC day."""
-    return msg.late_partitions(msg.enriched_rows(_routed(spark, root)))
+    """Arrival-day partitions of the enriched sink that hold readings of
+    another UTC day, read from the stored partitions."""
+    out = run_ingest_stream(spark, root)
+    enriched = ingest.read_sink(spark, f"{out}/tables", "enriched")
+    return msg.late_partitions(enriched.select("day", "datetime", "arrival_ts"))
