@@ -17,6 +17,7 @@ from meterlake.functions import (
     split_fields,
     trim_right,
 )
+from meterlake.operators.common import evaluate_once
 from meterlake.operators.meters import typed_meter_columns
 from meterlake.schemas import METER_COLUMNS, WIDE_COLUMNS
 
@@ -42,42 +43,40 @@ def _fact_fields(fact_lines: DataFrame, path_glob: str) -> DataFrame:
     return lines.withColumn("_f", split_fields(F.col("line"), ","))
 
 
+def _typed_time_and_value(f: DataFrame) -> DataFrame:
+    return f.withColumns({
+        "datetime": parse_utc_timestamp(field(F.col("_f"), 0)),
+        "consumption": decimal_or_null(field(F.col("_f"), 1)),
+    })
+
+
 def parse_narrow_facts(fact_lines: DataFrame, path_glob: str = "bench/narrow_*") -> DataFrame:
     """Narrow rows of the export files matching ``path_glob``: header lines
     dropped, lines with exactly 3 fields typed; ``reason`` says why a line
     is rejected (null when loaded)."""
-    f = _fact_fields(fact_lines, path_glob)
-    ts = parse_utc_timestamp(field(F.col("_f"), 0))
-    value = decimal_or_null(field(F.col("_f"), 1))
+    f = _typed_time_and_value(_fact_fields(fact_lines, path_glob))
     reason = (
         F.when(F.size("_f") != 3, F.lit("field_count"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(value.isNull(), F.lit("bad_consumption"))
-    )
-    return f.select(
-        "line_id", "path", "line",
-        ts.alias("datetime"), value.alias("consumption"), field(F.col("_f"), 2).alias("meter_id"),
-        reason.alias("reason"),
+        .when(F.col("datetime").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("consumption").isNull(), F.lit("bad_consumption"))
     )
+    return evaluate_once(f, ["line_id", "path", "line", "datetime", "consumption"], {
+        "meter_id": field(F.col("_f"), 2), "reason": reason,
+    })
 
 
 def parse_wide_facts(fact_lines: DataFrame, path_glob: str = "bench/wide_*") -> DataFrame:
     """Wide rows of the export files matching ``path_glob``: lines with 30 or
     more fields (extra fields ignored) typed into the wide columns."""
-    f = _fact_fields(fact_lines, path_glob)
-    ts = parse_utc_timestamp(field(F.col("_f"), 0))
-    value = decimal_or_null(field(F.col("_f"), 1))
+    f = _typed_time_and_value(_fact_fields(fact_lines, path_glob))
     reason = (
         F.when(F.size("_f") < WIDE_FIELD_COUNT, F.lit("field_count"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(value.isNull(), F.lit("bad_consumption"))
-    )
-    return f.select(
-        "line_id", "path", "line",
-        ts.alias("datetime"), value.alias("consumption"),
-        *typed_meter_columns("_f", offset=2),
-        reason.alias("reason"),
+        .when(F.col("datetime").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("consumption").isNull(), F.lit("bad_consumption"))
     )
+    values = dict(zip(METER_COLUMNS, typed_meter_columns("_f", offset=2)))
+    values["reason"] = reason
+    return evaluate_once(f, ["line_id", "path", "line", "datetime", "consumption"], values)
 
 
 def loaded(parsed: DataFrame, columns: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields, utc_date
+from meterlake.operators.common import evaluate_once
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from meterlake.operators.readings import attach_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS
@@ -30,26 +31,26 @@ MALFORMED_REASONS = ["field_count", "empty_field", "bad_timestamp", "bad_consump
 def parse_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
     """Add ``datetime``, ``consumption``, ``meter_id`` and ``reason`` (null
     when the payload is well-formed)."""
-    parsed = messages.withColumn("_f", split_fields(F.col("payload"), sep)).withColumns({
-        "_key": nth_field(F.col("payload"), sep, 3),
-        "_ts": parse_utc_timestamp(field(F.col("_f"), 0)),
-        "_val": decimal_or_null(field(F.col("_f"), 1)),
+    f = F.col("_f")
+    with_fields = messages.withColumn("_f", split_fields(F.col("payload"), sep)).withColumns({
+        "_ts": parse_utc_timestamp(field(f, 0)),
+        "_val": decimal_or_null(field(f, 1)),
     })
     reason = (
-        F.when(F.size("_f") != 3, F.lit("field_count"))
-        .when(F.array_contains("_f", ""), F.lit("empty_field"))
+        F.when(F.size(f) != 3, F.lit("field_count"))
+        .when(F.array_contains(f, ""), F.lit("empty_field"))
         .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
         .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumns({
-            "datetime": F.when(F.col("reason").isNull(), F.col("_ts")),
-            "consumption": F.when(F.col("reason").isNull(), F.col("_val")),
-            "meter_id": F.when(F.col("reason").isNull(), field(F.col("_f"), 2)),
-        })
-        .drop("_f", "_ts", "_val")
-    )
+    parsed = evaluate_once(with_fields, [*messages.columns, "_ts", "_val"], {
+        "_key": nth_field(F.col("payload"), sep, 3), "_mid3": field(f, 2), "reason": reason,
+    })
+    ok = F.col("reason").isNull()
+    return parsed.withColumns({
+        "datetime": F.when(ok, F.col("_ts")),
+        "consumption": F.when(ok, F.col("_val")),
+        "meter_id": F.when(ok, F.col("_mid3")),
+    }).drop("_ts", "_val", "_mid3")
 
 
 def route_messages(messages: DataFrame, meters: DataFrame, *,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import local_midnight, local_time
+from meterlake.operators.common import evaluate_once
 
 DEFAULT_TZ = "Europe/Brussels"
 
@@ -85,12 +86,26 @@ def _get(v: Column, key: str, dtype: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", dtype)
 
 
+def _parsed(docs: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` plus ``_v``, the body parsed once into a VARIANT (null when
+    the body is not JSON)."""
+    return docs.select(*cols, F.try_parse_json(F.col("body")).alias("_v"))
+
+
+def _is_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
+def _expand(parsed: DataFrame, keep: list[str], **values: Column) -> DataFrame:
+    """Compute ``values`` from the parsed body once per document."""
+    return evaluate_once(parsed, keep, values)
+
+
 def parse_docs(docs: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``readable`` (it is one JSON object)."""
-    v = F.try_parse_json(F.col("body"))
-    return docs.withColumn("_v", v).withColumn(
-        "readable", F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull()
-    )
+    """``doc_id``, ``file_name`` and ``body`` with ``readable``: the body is
+    one JSON object."""
+    parsed = _parsed(docs, "doc_id", "file_name", "body")
+    return _expand(parsed, ["doc_id", "file_name", "body"], readable=_is_object(F.col("_v")))
 
 
 def _hours(v: Column) -> Column:
@@ -132,18 +147,19 @@ def flatten_weather(docs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     Temperatures become Celsius, dew points stay Fahrenheit, times become
     local text in ``tz``.  An hour lacking a required field, or a document
-    whose first daily entry lacks one, gives no row.
+    whose first daily entry lacks one, gives no row.  A body that is not a
+    JSON object has no hourly array and so gives no rows.  Each body is
+    parsed once; every hour is exploded together with the daily entry.
     """
-    parsed = parse_docs(docs).where("readable")
-    exploded = parsed.select(
-        "doc_id",
-        F.posexplode(_hours(F.col("_v"))).alias("hour_index", "_h"),
-        _first_daily(F.col("_v")).alias("_d"),
-    )
-    kept = exploded.where(_hour_ok(F.col("_h")) & _daily_ok(F.col("_d")))
+    parsed = _parsed(docs, "doc_id")
+    daily = _first_daily(F.col("_v"))
+    pairs = F.transform(_hours(F.col("_v")), lambda h: F.struct(h.alias("h"), daily.alias("d")))
+    exploded = parsed.select("doc_id", F.posexplode(pairs).alias("hour_index", "_p"))
+    h, d = F.col("_p.h"), F.col("_p.d")
+    kept = exploded.where(_hour_ok(h) & _daily_ok(d))
     cols = [F.col("doc_id"), F.col("hour_index").cast("int").alias("hour_index")]
-    cols += [_field_value(F.col("_h"), k, n, t) for k, n, t, _ in HOURLY_FIELDS]
-    cols += [_field_value(F.col("_d"), k, n, t) for k, n, t, _ in DAILY_FIELDS]
+    cols += [_field_value(h, k, n, t) for k, n, t, _ in HOURLY_FIELDS]
+    cols += [_field_value(d, k, n, t) for k, n, t, _ in DAILY_FIELDS]
     flat = kept.select(*cols)
     flat = flat.withColumn("hourly_timestamp", local_time(F.col("hourly_time"), tz))
     flat = flat.withColumn("daily_date", local_time(F.col("daily_time"), tz))
@@ -156,23 +172,26 @@ def unreadable_docs(docs: DataFrame) -> DataFrame:
 
     Counted per document with array functions, without exploding hours.
     """
-    parsed = parse_docs(docs)
-    hours = _hours(F.col("_v"))
-    n_hours = F.coalesce(F.size(hours), F.lit(0)).cast("int")
-    n_hours = F.when(hours.isNull(), F.lit(0)).otherwise(n_hours)
-    daily_ok = _daily_ok(_first_daily(F.col("_v")))
-    kept = F.when(
-        F.col("readable") & daily_ok,
-        F.coalesce(F.size(F.filter(hours, _hour_ok)), F.lit(0)),
-    ).otherwise(F.lit(0)).cast("int")
+    v = F.col("_v")
+    hours = _hours(v)
+    readable = _is_object(v)
+    daily_ok = _daily_ok(_first_daily(v))
+    stats = _expand(
+        _parsed(docs, "doc_id", "file_name"), ["doc_id", "file_name"],
+        readable=readable,
+        hours=F.coalesce(F.size(hours), F.lit(0)).cast("int"),
+        daily_ok=daily_ok,
+        kept=F.when(readable & daily_ok, F.coalesce(F.size(F.filter(hours, _hour_ok)), F.lit(0)))
+        .otherwise(F.lit(0)).cast("int"),
+    )
+    stats = stats.withColumn("hours", F.greatest(F.col("hours"), F.lit(0)))
     reason = (
         F.when(~F.col("readable"), F.lit("not_json"))
-        .when(hours.isNull() | (F.size(hours) == 0), F.lit("no_hourly"))
-        .when(~daily_ok, F.lit("no_daily"))
+        .when(F.col("hours") == 0, F.lit("no_hourly"))
+        .when(~F.col("daily_ok"), F.lit("no_daily"))
         .otherwise(F.lit("incomplete_hours"))
     )
-    out = parsed.select("doc_id", "file_name", reason.alias("reason"), n_hours.alias("hours"),
-                        kept.alias("kept"))
+    out = stats.select("doc_id", "file_name", reason.alias("reason"), "hours", "kept")
     return out.where((F.col("kept") == 0) | (F.col("kept") < F.col("hours")))
 
 
@@ -180,9 +199,9 @@ def archive_keys(docs: DataFrame) -> DataFrame:
     """Readable documents keyed by the third ``_`` token of their file name:
     ``archive_key``, ``doc_id``, ``site``, ``day``, ``body``.  When several
     share a key the largest ``doc_id`` (the latest fetch) wins."""
-    parsed = parse_docs(docs).where("readable")
+    readable = parse_docs(docs).where("readable")
     tokens = F.split(F.col("file_name"), "_", -1)
-    keyed = parsed.where(F.size(tokens) >= 3).select(
+    keyed = readable.where(F.size(tokens) >= 3).select(
         F.get(tokens, 2).alias("archive_key"), "doc_id", "body"
     )
     latest = keyed.groupBy("archive_key").agg(
@@ -200,8 +219,10 @@ def archive_keys(docs: DataFrame) -> DataFrame:
 
 def compact_docs(docs: DataFrame) -> DataFrame:
     """Every readable document re-serialised on one line: ``doc_id``, ``json``."""
-    parsed = parse_docs(docs).where("readable")
-    return parsed.select("doc_id", F.to_json(F.col("_v")).alias("json"))
+    v = F.col("_v")
+    one_line = _expand(_parsed(docs, "doc_id"), ["doc_id"],
+                       json=F.when(_is_object(v), F.to_json(v)))
+    return one_line.where(F.col("json").isNotNull())
 
 
 def coordinate_text(x: Column) -> Column:
