@@ -23,23 +23,33 @@ METER_FIELD_COUNT = 28
 HEADER_FIRST_FIELD = "MeterId"
 
 
-def typed_meter_columns(fields_col: str = "_f", offset: int = 0) -> list:
-    """The 28 meter columns typed from split fields starting at ``offset``.
+_INT_SQL = "CASE WHEN {f} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({f} AS INT) END"
+
+
+def typed_meter_sql(fields_col: str = "_f", offset: int = 0) -> list[str]:
+    """SQL for the 28 meter columns typed from split fields starting at
+    ``offset``.
 
     Six integer columns take the field when it is an optional sign and
     digits within int range; otherwise -1, or null for the postal code.
-    All other fields stay text, an empty field stays empty.
+    All other fields stay text, an empty field stays empty.  Written as SQL
+    so that a whole projection is one call into Spark.
     """
-    cols = []
+    exprs = []
     for i, name in enumerate(METER_COLUMNS):
-        raw = field(F.col(fields_col), offset + i)
+        raw = f"get({fields_col}, {offset + i})"
         if name in SENTINEL_INT_COLUMNS:
-            cols.append(int_or_sentinel(raw, -1).alias(name))
+            exprs.append(f"coalesce({_INT_SQL.format(f=raw)}, -1) AS {name}")
         elif name in NULLABLE_INT_COLUMNS:
-            cols.append(int_or_sentinel(raw, None).alias(name))
+            exprs.append(f"{_INT_SQL.format(f=raw)} AS {name}")
         else:
-            cols.append(raw.alias(name))
-    return cols
+            exprs.append(f"{raw} AS {name}")
+    return exprs
+
+
+def typed_meter_columns(fields_col: str = "_f", offset: int = 0) -> list:
+    """``typed_meter_sql`` as columns."""
+    return [F.expr(e) for e in typed_meter_sql(fields_col, offset)]
 
 
 def split_meter_lines(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -61,7 +71,7 @@ def valid_meter_lines(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
     input has it) and the 28 meter columns."""
     split = split_meter_lines(meter_lines, sep).where("valid")
     extra = ["published_at"] if "published_at" in meter_lines.columns else []
-    return split.select("line_no", *extra, *typed_meter_columns())
+    return split.selectExpr("line_no", *extra, *typed_meter_sql())
 
 
 def resolve_meters(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -71,11 +81,12 @@ def resolve_meters(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
     listed very often does not gather its lines in one task.
     """
     valid = valid_meter_lines(meter_lines, sep)
-    carried = [c for c in valid.columns if c != "meter_id"]
+    extra = ["published_at"] if "published_at" in meter_lines.columns else []
+    carried = ["line_no", *extra, *METER_COLUMNS[1:]]
     first = valid.groupBy("meter_id").agg(
-        F.min_by(F.struct(*carried), F.col("line_no")).alias("_m")
+        F.expr(f"min_by(struct({', '.join(carried)}), line_no)").alias("_m")
     )
-    return first.select("_m.line_no", "meter_id", *[f"_m.{c}" for c in carried if c != "line_no"])
+    return first.selectExpr("_m.line_no", "meter_id", *[f"_m.{c}" for c in carried[1:]])
 
 
 def meters_as_of(meter_lines: DataFrame, as_of, sep: str = ";") -> DataFrame:

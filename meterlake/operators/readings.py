@@ -97,9 +97,10 @@ def attach_meters(
         known = known & (F.col("listed_at") <= F.col(visible_at))
     reason = F.when(F.col("reason").isNull() & ~known, F.lit("unknown_meter")).otherwise(F.col("reason"))
     out = joined.withColumn("reason", reason)
-    accepted_row = F.col("reason").isNull()
-    out = out.withColumns({a: F.when(accepted_row, F.col(a)) for a in ATTRIBUTE_COLUMNS})
-    return out.drop("_mid", "_known", "_key")
+    kept = [c for c in parsed.columns if c not in ("_key", "reason")]
+    extra = ["listed_at"] if visible_at is not None else []
+    attrs = [f"CASE WHEN reason IS NULL THEN {a} END AS {a}" for a in ATTRIBUTE_COLUMNS]
+    return out.selectExpr(*kept, "reason", *extra, *attrs)
 
 
 def route_reading_lines(
