@@ -3,8 +3,9 @@ stored reading table."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.operators import reports
 from meterlake.session import use_utc
@@ -87,7 +88,7 @@ def deliver_daily_alerts(spark: SparkSession, readings: DataFrame, target: str,
     another, so the list is delivered once per day.
     """
     use_utc(spark)
-    run_day = spark.range(1).select(F.to_date(F.lit(as_of).cast("timestamp"))).first()[0]
+    run_day = dt.datetime.fromisoformat(as_of.replace(" UTC", "")).date()
     out = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
     reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("overwrite").parquet(out)
     return out

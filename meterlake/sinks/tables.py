@@ -30,19 +30,22 @@ def copy_table(df: DataFrame, target: str) -> None:
 
 
 def cluster_by_time(df: DataFrame, target: str, time_col: str = "datetime",
-                    partitions: int | None = None) -> None:
+                    partitions: int | None = None, tie_breaker: str | None = "meter_id") -> None:
     """Rewrite a table range-partitioned and sorted by ``time_col``.
 
     Each file covers one time range, and timestamps are stored as
     microsecond ``TIMESTAMP_MICROS`` with min/max statistics, so a time
-    filter skips files and row groups outside its range.
+    filter skips files and row groups outside its range.  ``tie_breaker``
+    lets the range split rows that share one time, so a time stamp held by
+    many rows does not end up in one task.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     try:
-        ranged = df.repartitionByRange(partitions, time_col) if partitions else df.repartitionByRange(time_col)
-        ranged.sortWithinPartitions(time_col).write.mode("errorifexists").parquet(target)
+        keys = [time_col] + ([tie_breaker] if tie_breaker and tie_breaker in df.columns else [])
+        ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        ranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
     finally:
         spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import checked_broadcast
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -48,7 +50,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` values are consecutive too.  The line
     number is the count of lines in all earlier splits plus the offset
     within the split; only the per-split counts (one row per split) are
-    combined in a single place, never the lines themselves.
+    combined in a single place, never the lines themselves.  The offsets
+    are broadcast when their row count is within the broadcast bound.
     """
     scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
@@ -64,7 +67,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         "path", "_block", "_first_id",
         F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_before"),
     )
-    numbered = scanned.join(F.broadcast(offsets), ["path", "_block"])
+    numbered = scanned.join(checked_broadcast(offsets), ["path", "_block"])
     return numbered.select(
         (F.col("_before") + F.col("_id") - F.col("_first_id")).cast("long").alias("line_id"),
         "path", "line",
