@@ -71,3 +71,16 @@ def test_report_scans_read_only_needed_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNotNull(datetime), IsNotNull(street_address), GreaterThan(datetime" in text
     q1 = plan_text(reports.bench_q1_last_seen_by_meter(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<datetime:timestamp,meter_id:string>" in q1
+
+
+@pytest.mark.parametrize("job,partial", [
+    (reports.home_meter_status, "partial_max"),
+    (reports.bench_q3_street_totals, "partial_sum"),
+    (reports.daily_totals_by_site, "partial_count"),
+    (ingest.resolve_meters, "partial_min_by"),
+    (ingest.ingest_file_audit, "partial_count"),
+    (stream.unknown_meter_summary, "partial_count"),
+    (weather.archive_weather_docs, "partial_max_by"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_aggregations_are_partial_before_the_shuffle(spark, job, partial):
+    assert partial in plan_text(job(spark, data_dir("sf0.001")))

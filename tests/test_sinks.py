@@ -192,3 +192,17 @@ def test_alerts_are_delivered_once_per_day(spark, scratch):
     reports.deliver_daily_alerts(spark, readings, f"{scratch}/alerts")
     assert spark.read.parquet(out).count() == reports.daily_stale_alerts(spark, data_dir(ROOT)).count()
     assert os.listdir(f"{scratch}/alerts") == ["run_day=2024-04-01"]
+
+
+def test_time_layout_spreads_a_timestamp_held_by_a_third_of_rows(spark, scratch):
+    from pyspark.sql import types as T
+
+    # Made-up readings: 900 rows share one time stamp, 1,800 are spread out.
+    rows = [("2024-01-01 00:00:00", f"M{i:04d}") for i in range(900)]
+    rows += [(f"2024-01-{1 + i % 28:02d} {i % 24:02d}:00:00", f"M{i:04d}") for i in range(1800)]
+    df = spark.createDataFrame(rows, "t string, meter_id string").select(
+        F.col("t").cast(T.TimestampType()).alias("datetime"), "meter_id", F.lit(1.0).alias("consumption"))
+    cluster_by_time(df, f"{scratch}/skewed", partitions=6)
+    counts = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(f"{scratch}/skewed/*.parquet")]
+    assert sum(counts) == 2700
+    assert max(counts) < 900
