@@ -9,7 +9,7 @@ partial row per task, not its readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import age_days, epoch_seconds, shift_seconds, type_slug, utc_date
@@ -168,3 +168,34 @@ def duplicate_keys(readings: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+def reading_gaps(readings: DataFrame, min_gap_seconds: int = 3_600) -> DataFrame:
+    """Stretches between consecutive reading times of a meter longer than
+    ``min_gap_seconds``: ``meter_id, gap_start, gap_end, gap_s``.
+
+    Repeated times count once.  Consecutive times are paired within each
+    (meter, UTC day), so a window never holds more than one meter's day of
+    readings; the first time of a day is paired with the last time of the
+    meter's previous day that has readings, found from per-day first and
+    last times (one row per meter and day).
+    """
+    times = readings.select("meter_id", "datetime").where(F.col("datetime").isNotNull()).distinct()
+    times = times.withColumn("_day", utc_date(F.col("datetime")))
+    within_day = Window.partitionBy("meter_id", "_day").orderBy("datetime")
+    paired = times.withColumn("gap_start", F.lag("datetime").over(within_day))
+    days = times.groupBy("meter_id", "_day").agg(
+        F.min("datetime").alias("_first"), F.max("datetime").alias("_last")
+    )
+    by_day = Window.partitionBy("meter_id").orderBy("_day")
+    bridges = days.select(
+        "meter_id", F.col("_first").alias("gap_end"),
+        F.lag("_last").over(by_day).alias("gap_start"),
+    )
+    inner = paired.where(F.col("gap_start").isNotNull()).select(
+        "meter_id", "gap_start", F.col("datetime").alias("gap_end")
+    )
+    pairs = inner.unionByName(bridges.where(F.col("gap_start").isNotNull()))
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    gap_s = ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    return pairs.withColumn("gap_s", gap_s).where(micros > F.lit(min_gap_seconds * 1_000_000))

@@ -92,3 +92,9 @@ def deliver_daily_alerts(spark: SparkSession, readings: DataFrame, target: str,
     out = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
     reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("overwrite").parquet(out)
     return out
+
+
+def meter_reading_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 3_600) -> DataFrame:
+    """Gaps longer than ``min_gap_seconds`` between consecutive readings of
+    each meter, for follow-up before billing."""
+    return reports.reading_gaps(_readings(spark, root), min_gap_seconds)

@@ -144,3 +144,18 @@ def test_duplicate_keys_report_conflicts(spark):
     got = {r["datetime"].second: (r["row_count"], r["distinct_values"], r["min_consumption"],
                                   r["max_consumption"]) for r in reports.duplicate_keys(df).collect()}
     assert got == {0: (2, 1, 1.0, 1.0), 1: (2, 2, 1.0, 5.0)}
+
+
+def test_reading_gaps_bridge_days_and_ignore_repeats(spark):
+    df = wide_rows(spark, [
+        ("2024-01-01 22:00:00", 1.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-01 22:30:00", 1.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-01 22:30:00", 2.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-03 01:00:00", 1.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-03 01:59:59", 1.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-03 03:00:00", 1.0, "A", "S", "heat", "kwh", None),
+        ("2024-01-01 00:00:00", 1.0, "B", "S", "heat", "kwh", None),
+    ])
+    got = sorted((r["meter_id"], str(r["gap_start"]), r["gap_s"])
+                 for r in reports.reading_gaps(df, 3_600).collect())
+    assert got == [("A", "2024-01-01 22:30:00", 95_400), ("A", "2024-01-03 01:59:59", 3_601)]
