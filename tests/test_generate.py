@@ -49,3 +49,29 @@ def test_generated_q3_counts_ticks_inside_the_window(spark):
     meters = generate.pick_meters(read_table(spark, root, "meter_lines")).count()
     assert sum(r["readings"] for r in rows) == 9 * meters
     assert all(0 <= r["total_consumption"] < 1000 * r["readings"] for r in rows)
+
+
+def test_generated_tables_export_under_their_headers(spark, scratch):
+    import glob
+
+    from meterlake.operators import facts
+
+    root = data_dir("sf0.01")
+    for wide, header in [(False, "Datetime,Consumption,MeterId"),
+                         (True, "Datetime,Consumption,MeterId,MeterName,Type,Unit")]:
+        rows = (benchmark.generate_benchmark_wide if wide else benchmark.generate_benchmark_narrow)(
+            spark, root, rows=200)
+        target = f"{scratch}/{'wide' if wide else 'narrow'}"
+        benchmark.export_benchmark_csv(rows, target, wide=wide)
+        for path in glob.glob(f"{target}/*.csv"):
+            with open(path, encoding="utf-8") as fh:
+                assert fh.readline().startswith(header)
+        text = spark.read.text(target).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.lit("bench/wide_1.csv" if wide else "bench/narrow_1.csv").alias("path"),
+            F.col("value").alias("line"))
+        parsed = facts.parse_wide_facts(text) if wide else facts.parse_narrow_facts(text)
+        cols = facts.WIDE_LOAD_COLUMNS if wide else ["datetime", "consumption", "meter_id"]
+        back = facts.loaded(parsed, cols).drop("line_id")
+        assert sorted(map(tuple, back.select("datetime", "consumption", "meter_id").collect())) == \
+            sorted(map(tuple, rows.select("datetime", "consumption", "meter_id").collect()))
