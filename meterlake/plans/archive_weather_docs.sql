@@ -6,7 +6,7 @@ WITH archived AS (
     FROM (
         SELECT split_part(file_name, '_', 3) AS archive_key, doc_id, body
         FROM weather_docs
-        WHERE coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
+        WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
           AND len(string_split(file_name, '_')) >= 3
         QUALIFY row_number() OVER (PARTITION BY split_part(file_name, '_', 3) ORDER BY doc_id DESC) = 1
     )

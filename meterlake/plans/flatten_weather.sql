@@ -1,6 +1,6 @@
 WITH docs AS (
     SELECT doc_id, file_name, body,
-           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS readable
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS readable
     FROM weather_docs
 ),
 parts AS (
