@@ -38,3 +38,38 @@ def test_site_prefix_selects_reading_files(spark, scratch):
     got = sorted(r["line"] for r in scan_reading_files(spark, scratch, "EA-1").collect())
     assert got == ["a", "b"]
     assert sorted(r["line"] for r in scan_reading_files(spark, scratch).collect()) == ["a", "b", "c"]
+
+
+def test_raw_meter_file_resolves_like_the_table(spark, scratch):
+    from meterlake.operators.meters import resolve_meters
+    from meterlake.sources.files import scan_meter_file
+
+    from .rows import meter_line
+
+    lines = [";".join(["MeterId"] + ["x"] * 27), meter_line("M1", f2="First"),
+             meter_line("M1", f2="Second"), "", meter_line("M2")]
+    write_files(scratch, {"meters.csv": lines})
+    scanned = scan_meter_file(spark, f"{scratch}/meters.csv")
+    assert [r["line_no"] for r in scanned.orderBy("line_no").collect()] == list(range(5))
+    dim = {r["meter_id"]: r["meter_name"] for r in resolve_meters(scanned).collect()}
+    assert dim == {"M1": "First", "M2": "Main meter"}
+    comma = [line.replace(";", ",") for line in lines]
+    write_files(scratch, {"old/meters.csv": comma})
+    old = resolve_meters(scan_meter_file(spark, f"{scratch}/old/meters.csv"), sep=",")
+    assert sorted(r["meter_id"] for r in old.collect()) == ["M1", "M2"]
+
+
+def test_weather_files_are_one_document_each(spark, scratch):
+    import json
+
+    from meterlake.operators import weather
+    from meterlake.sources.files import scan_weather_files
+
+    # Made-up documents: one pretty-printed, one truncated.
+    good = json.dumps({"hourly": {"data": [{"time": 1}]}, "daily": {"data": []}}, indent=2)
+    write_files(scratch, {"wx/wx_hist_S-1-20240101.json": [good],
+                          "wx/wx_hist_S-1-20240102.json": ['{"hourly": {"da']})
+    docs = scan_weather_files(spark, f"{scratch}/wx/*.json")
+    assert docs.count() == 2
+    reasons = {r["file_name"]: r["reason"] for r in weather.unreadable_docs(docs).collect()}
+    assert reasons == {"wx_hist_S-1-20240101.json": "no_daily", "wx_hist_S-1-20240102.json": "not_json"}
