@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import field, int_or_sentinel, split_fields
 from meterlake.schemas import (
-    ATTRIBUTE_COLUMNS,
     METER_COLUMNS,
     NULLABLE_INT_COLUMNS,
     SENTINEL_INT_COLUMNS,
@@ -89,11 +88,6 @@ def resolve_meters(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
     return first.selectExpr("_m.line_no", "meter_id", *[f"_m.{c}" for c in carried[1:]])
 
 
-def meters_as_of(meter_lines: DataFrame, as_of, sep: str = ";") -> DataFrame:
-    """The dimension as it stood at ``as_of``: only lines published by then."""
-    return resolve_meters(meter_lines.where(F.col("published_at") <= F.lit(as_of)), sep)
-
-
 def meter_file_rejects(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
     """Lines of the meter file that are not meter rows, with the reason.
 
@@ -130,7 +124,3 @@ def snapshot_lines(meter_lines: DataFrame, sep: str = ";", as_of=None) -> DataFr
         lines = lines.where(F.col("published_at") <= F.lit(as_of))
     split = split_meter_lines(lines, sep).where("valid")
     return split.select("line_no", F.array_join("_f", sep).alias("line"))
-
-
-def meter_attribute_columns() -> list[str]:
-    return list(ATTRIBUTE_COLUMNS)

@@ -206,3 +206,31 @@ def test_time_layout_spreads_a_timestamp_held_by_a_third_of_rows(spark, scratch)
     counts = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(f"{scratch}/skewed/*.parquet")]
     assert sum(counts) == 2700
     assert max(counts) < 900
+
+
+def test_bulk_load_replaces_the_table_and_reports_rejects(spark, scratch):
+    root = data_dir(ROOT)
+    fact_lines = read_table(spark, root, "fact_lines")
+    target = f"{scratch}/narrow"
+    rejects = tables.load_facts_job(spark, fact_lines, target, wide=False)
+    tables.load_facts_job(spark, fact_lines, target, wide=False)
+    assert spark.read.parquet(target).count() == tables.load_narrow_facts(spark, root).count()
+    assert spark.read.parquet(target).columns == ["datetime", "consumption", "meter_id"]
+    assert rejects.count() > 0
+    assert set(r["reason"] for r in rejects.collect()) <= {"field_count", "bad_timestamp", "bad_consumption"}
+
+
+def test_shuffle_join_fallback_gives_the_same_rows(spark):
+    from meterlake.operators import meters, readings
+
+    root = data_dir("odd")
+    dim = meters.resolve_meters(read_table(spark, root, "meter_lines"))
+    lines = read_table(spark, root, "reading_lines")
+    broadcast = spark_rows(readings.route_reading_lines(lines, dim))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = spark_rows(readings.route_reading_lines(lines, dim, broadcast_max_rows=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    missing, extra = multiset_diff(broadcast, shuffled)
+    assert not missing and not extra
