@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import field, int_or_sentinel, split_fields
+from meterlake.functions import field, split_fields
+from meterlake.functions.numbers import INTEGER_PATTERN
 from meterlake.schemas import (
     METER_COLUMNS,
     NULLABLE_INT_COLUMNS,
@@ -22,7 +23,11 @@ METER_FIELD_COUNT = 28
 HEADER_FIRST_FIELD = "MeterId"
 
 
-_INT_SQL = "CASE WHEN {f} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({f} AS INT) END"
+# The integer-field rule of ``int_or_sentinel`` as SQL text.
+_INT_SQL = (
+    "CASE WHEN {f} RLIKE '" + INTEGER_PATTERN.replace("\\", "\\\\")
+    + "' THEN try_cast({f} AS INT) END"
+)
 
 
 def typed_meter_sql(fields_col: str = "_f", offset: int = 0) -> list[str]:
