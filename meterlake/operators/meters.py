@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import field, split_fields
 from meterlake.functions.numbers import INTEGER_PATTERN
+from meterlake.operators.joins import checked_broadcast
 from meterlake.schemas import (
     METER_COLUMNS,
     NULLABLE_INT_COLUMNS,
@@ -98,7 +99,9 @@ def meter_file_rejects(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
 
     ``header`` when the first field is ``MeterId``; ``field_count`` when the
     split does not give 28 fields; ``duplicate_meter`` when an earlier
-    valid line has the same meter id.
+    valid line has the same meter id.  Invalid lines have no join key; the
+    first-line table is broadcast when its size allows, so they are never
+    gathered in one shuffle partition.
     """
     split = split_meter_lines(meter_lines, sep)
     first_lines = (
@@ -108,7 +111,7 @@ def meter_file_rejects(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
         .agg(F.min("line_no").alias("_first"))
     )
     with_id = split.withColumn("_id", F.when(F.col("valid"), field(F.col("_f"), 0)))
-    joined = with_id.join(first_lines, "_id", "left")
+    joined = with_id.join(checked_broadcast(first_lines), "_id", "left")
     reason = (
         F.when(field(F.col("_f"), 0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
         .when(F.col("fields") != METER_FIELD_COUNT, F.lit("field_count"))
