@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields, utc_date
-from meterlake.operators.common import evaluate_once
+from meterlake.operators.common import evaluate_once, lookup_key
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from meterlake.operators.readings import attach_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS
@@ -43,7 +43,8 @@ def parse_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
         .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
     parsed = evaluate_once(with_fields, [*messages.columns, "_ts", "_val"], {
-        "_key": nth_field(F.col("payload"), sep, 3), "_mid3": field(f, 2), "reason": reason,
+        "_key": lookup_key(reason, nth_field(F.col("payload"), sep, 3), F.col("msg_seq")),
+        "_mid3": field(f, 2), "reason": reason,
     })
     ok = F.col("reason").isNull()
     return parsed.withColumns({

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields
-from meterlake.operators.common import evaluate_once
+from meterlake.operators.common import evaluate_once, lookup_key
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 
@@ -32,9 +32,8 @@ HEADER_FIELDS = ["MeterId", "consumption"]
 def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
     """Add ``datetime``, ``consumption``, ``meter_id`` and ``reason`` (the
     first failing format test, null when the line is well-formed), plus
-    ``_key``, the third field found by plain text search, used as the join
-    key (it equals ``meter_id`` on well-formed lines and is cheap to
-    recompute wherever the optimizer places a filter on it).
+    ``_key``, the join key: the third field on well-formed lines, a key that
+    matches nothing on the others (see ``lookup_key``).
 
     Whether the meter is known is decided later, by ``attach_meters``.
     """
@@ -51,7 +50,8 @@ def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line"
         .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
     parsed = evaluate_once(with_fields, [*lines.columns, "_ts", "_val"], {
-        "_key": nth_field(F.col(line_col), sep, 3), "_mid3": field(f, 2), "reason": reason,
+        "_key": lookup_key(reason, nth_field(F.col(line_col), sep, 3), F.col("line_id")),
+        "_mid3": field(f, 2), "reason": reason,
     })
     ok = F.col("reason").isNull()
     return parsed.withColumns({
