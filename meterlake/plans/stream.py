@@ -60,14 +60,9 @@ def stream_malformed(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
     """Per meter: last reading time, enriched messages and last arrival,
-    maintained by a stateful streaming aggregation."""
-    use_utc(spark)
-    out = stable_dir(spark, "stream-last-seen", os.path.abspath(root))
-    stream = ingest.file_message_stream(spark, root, glob="messages.parquet")
-    query = last_seen.start_last_seen_stream(stream, _meter_loader(root), f"{out}/tables",
-                                             f"{out}/checkpoint")
-    query.awaitTermination()
-    return last_seen.current_last_seen(spark, f"{out}/tables")
+    kept by the ingest stream as per-batch partial aggregates and folded."""
+    out = run_ingest_stream(spark, root)
+    return last_seen.fold_last_seen(spark, f"{out}/tables")
 
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ Each micro-batch
    when it arrives in fewer partitions) and keeps it in memory for the
    three writes;
 3. overwrites ``<sink>/batch_id=<n>/`` in all three sinks, each split into
-   UTC arrival-day partitions ``day=<yyyy-MM-dd>``.
+   UTC arrival-day partitions ``day=<yyyy-MM-dd>``, and the batch's
+   per-meter partial aggregate under ``last_seen/batch_id=<n>/``.
 
 ``foreachBatch`` may run a batch again after a failure; because every sink
 replaces that batch's own folder, a replay neither loses nor duplicates
@@ -76,10 +77,18 @@ def _sink_frames(routed: DataFrame) -> dict[str, DataFrame]:
 
 def write_routed_batch(routed: DataFrame, out_root: str, batch_id: int) -> None:
     """Replace batch ``batch_id`` in all three sinks, also when a sink gets
-    no rows, so a replayed batch leaves exactly one copy of each message."""
+    no rows, so a replayed batch leaves exactly one copy of each message.
+
+    The batch's per-meter partial aggregate of the enriched rows (latest
+    reading, count, latest arrival) is replaced the same way under
+    ``last_seen/``; folding those partials gives the per-meter state with
+    the same routing as the sinks.
+    """
     for sink, frame in _sink_frames(routed).items():
         (frame.write.mode("overwrite").partitionBy("day")
          .parquet(f"{out_root}/{sink}/batch_id={batch_id}"))
+    partial = msg.last_seen_per_meter(msg.enriched_rows(routed))
+    partial.write.mode("overwrite").parquet(f"{out_root}/last_seen/batch_id={batch_id}")
 
 
 def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root: str):

@@ -1,14 +1,25 @@
 """Per-meter last reading, maintained continuously from the message stream.
 
-The stream is routed against the meter file, and the enriched messages
-feed a streaming aggregation keyed by meter id.  Spark keeps the running
-``max``/``count``/``max`` per meter in its state store, saved with the
-checkpoint, so a restart continues from the saved state.  No watermark is
-set: a late message still counts, it only cannot lower ``last_seen``.
-
-In update mode each micro-batch emits the meters it changed; those rows
-are written to ``<out>/batch_id=<n>/`` (replaced on replay), and the
-current table is the newest row per meter.
+Two ways to keep it:
+
+``fold_last_seen``
+    The ingest stream writes each micro-batch's per-meter partial aggregate
+    (latest reading, count, latest arrival) next to its sinks, replaced on
+    replay.  Folding the partials (``max``, ``sum``, ``max``) gives the
+    per-meter table with exactly the routing of the sinks, including
+    meters added to the meter file while the stream runs.  The partials
+    of committed batches are the saved state; a restart resumes from the
+    ingest checkpoint.
+
+``start_last_seen_stream``
+    A separate streaming aggregation keyed by meter id: Spark keeps the
+    running ``max``/``count``/``max`` in its state store, saved with its
+    checkpoint.  Its meter lookup is fixed when the query starts, so it
+    suits scheduled ``availableNow`` runs; a query left running sees
+    meter-file changes only after a restart.
+
+No watermark is set in either: a late message still counts, it only
+cannot lower ``last_seen``.
 """
 
 from __future__ import annotations
@@ -54,6 +65,23 @@ def start_last_seen_stream(messages: DataFrame, meter_loader: Callable[[SparkSes
     return writer.start()
 
 
+def fold_last_seen(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The per-meter table folded from the ingest stream's partials under
+    ``<tables_root>/last_seen/``."""
+    try:
+        parts = spark.read.schema(STATE_SCHEMA).option("basePath", f"{tables_root}/last_seen") \
+            .parquet(f"{tables_root}/last_seen")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        parts = spark.createDataFrame([], STATE_SCHEMA)
+    return parts.groupBy("meter_id").agg(
+        F.max("last_seen").alias("last_seen"),
+        F.sum("readings").cast("long").alias("readings"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
 def current_last_seen(spark: SparkSession, out_root: str) -> DataFrame:
     """The current per-meter table: each meter's row from its newest batch."""
     try:

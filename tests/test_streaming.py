@@ -129,3 +129,34 @@ def test_last_seen_state_survives_restart_and_counts_late_messages(spark, scratc
     assert row[0]["readings"] == 3
     assert str(row[0]["last_seen"]) == "2024-01-05 10:00:00"
     assert str(row[0]["last_arrival"]) == "2024-01-06 11:00:01"
+
+
+def test_folded_last_seen_follows_meters_listed_while_running(spark, scratch):
+    meters_path = f"{scratch}/meters"
+    meter_lines_df(spark, [meter_line("M1")]).write.parquet(f"{meters_path}/p1")
+    source = f"{scratch}/landing"
+    land(messages_df(spark, [("2024-01-05 11:00:00", "2024-01-05 10:00:00;1;M1"),
+                             ("2024-01-05 11:00:01", "2024-01-05 10:00:00;1;M1")]), source, "a")
+    stream = ingest.file_message_stream(spark, f"{source}/*", max_files_per_trigger=1)
+    meters = lambda s: s.read.option("recursiveFileLookup", "true").parquet(meters_path)
+    query = ingest.start_ingest_stream(stream, meters, f"{scratch}/tables", f"{scratch}/cp",
+                                       available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        meter_lines_df(spark, [meter_line("M1"), meter_line("M2")],
+                       ["2023-12-01 00:00:00", "2024-01-05 12:00:00"]).write.parquet(f"{meters_path}/p2")
+        land(messages_df(spark, [("2024-01-05 13:00:00", "2024-01-03 10:00:00;1;M2"),
+                                 ("2024-01-05 13:00:01", "2024-01-05 10:00:00;2;M1")], first_seq=2),
+             source, "b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r["meter_id"]: (r["readings"], str(r["last_seen"]))
+           for r in last_seen.fold_last_seen(spark, f"{scratch}/tables").collect()}
+    assert got == {"M1": (3, "2024-01-05 10:00:00"), "M2": (1, "2024-01-03 10:00:00")}
+    # A replayed batch replaces its partial, so counts do not grow.
+    routed_again = ingest.batch_processor(meters, f"{scratch}/tables")
+    routed_again(messages_df(spark, [("2024-01-05 11:00:00", "2024-01-05 10:00:00;1;M1"),
+                                     ("2024-01-05 11:00:01", "2024-01-05 10:00:00;1;M1")]), 0)
+    again = {r["meter_id"]: r["readings"] for r in last_seen.fold_last_seen(spark, f"{scratch}/tables").collect()}
+    assert again == {"M1": 3, "M2": 1}
