@@ -65,23 +65,63 @@ def start_last_seen_stream(messages: DataFrame, meter_loader: Callable[[SparkSes
     return writer.start()
 
 
-def fold_last_seen(spark: SparkSession, tables_root: str) -> DataFrame:
-    """The per-meter table folded from the ingest stream's partials under
-    ``<tables_root>/last_seen/``."""
+_SNAPSHOT_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "batch_id"])
+
+
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     try:
-        parts = spark.read.schema(STATE_SCHEMA).option("basePath", f"{tables_root}/last_seen") \
-            .parquet(f"{tables_root}/last_seen")
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        parts = spark.createDataFrame([], STATE_SCHEMA)
-    return parts.groupBy("meter_id").agg(
+        return spark.createDataFrame([], schema)
+
+
+def _newest_snapshot(spark: SparkSession, tables_root: str) -> int | None:
+    """The highest batch id folded into a snapshot, from the snapshot folder
+    names (``upto=<n>``), or None."""
+    schema = T.StructType(_SNAPSHOT_SCHEMA.fields + [T.StructField("upto", T.LongType())])
+    snaps = _read_or_empty(spark, schema, f"{tables_root}/last_seen_snapshot")
+    marks = [p.rstrip("/").split("/")[-2] for p in snaps.inputFiles()]
+    ids = [int(m.split("=", 1)[1]) for m in marks if m.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("meter_id").agg(
         F.max("last_seen").alias("last_seen"),
         F.sum("readings").cast("long").alias("readings"),
         F.max("last_arrival").alias("last_arrival"),
     )
 
 
+def fold_last_seen(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The per-meter table: the newest snapshot (if any) folded with the
+    ingest stream's partials of later batches under ``<tables_root>/``."""
+    upto = _newest_snapshot(spark, tables_root)
+    parts = _read_or_empty(spark, STATE_SCHEMA, f"{tables_root}/last_seen")
+    if upto is None:
+        return _fold(parts.drop("batch_id"))
+    snapshot = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(
+        f"{tables_root}/last_seen_snapshot/upto={upto}")
+    later = parts.where(F.col("batch_id") > upto).drop("batch_id")
+    return _fold(snapshot.unionByName(later))
+
+
+def compact_last_seen(spark: SparkSession, tables_root: str) -> int | None:
+    """Write the current fold as ``last_seen_snapshot/upto=<n>/``, where n is
+    the highest batch with a partial; later folds start from it.  Returns n
+    (None when there is nothing to fold).  Older partials and snapshots are
+    left in place for the operator to archive."""
+    parts = _read_or_empty(spark, STATE_SCHEMA, f"{tables_root}/last_seen")
+    upto = parts.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _newest_snapshot(spark, tables_root):
+        return upto
+    current = fold_last_seen(spark, tables_root)
+    current.write.mode("overwrite").parquet(f"{tables_root}/last_seen_snapshot/upto={upto}")
+    return upto
+
+
 def current_last_seen(spark: SparkSession, out_root: str) -> DataFrame:
     """The current per-meter table: each meter's row from its newest batch."""
     try:

@@ -160,3 +160,22 @@ def test_folded_last_seen_follows_meters_listed_while_running(spark, scratch):
                                      ("2024-01-05 11:00:01", "2024-01-05 10:00:00;1;M1")]), 0)
     again = {r["meter_id"]: r["readings"] for r in last_seen.fold_last_seen(spark, f"{scratch}/tables").collect()}
     assert again == {"M1": 3, "M2": 1}
+
+
+def test_compaction_keeps_the_fold_unchanged(spark, scratch):
+    dim_lines = meter_lines_df(spark, [meter_line("M1"), meter_line("M2")])
+    out = f"{scratch}/tables"
+    process = ingest.batch_processor(lambda s: dim_lines, out)
+    process(messages_df(spark, [("2024-01-05 11:00:00", "2024-01-05 10:00:00;1;M1")]), 0)
+    process(messages_df(spark, [("2024-01-05 12:00:00", "2024-01-05 11:00:00;1;M2")], 1), 1)
+    before = sorted(map(tuple, last_seen.fold_last_seen(spark, out).collect()))
+    assert last_seen.compact_last_seen(spark, out) == 1
+    process(messages_df(spark, [("2024-01-06 12:00:00", "2024-01-04 11:00:00;1;M1")], 2), 2)
+    after = {r["meter_id"]: (r["readings"], str(r["last_seen"]), str(r["last_arrival"]))
+             for r in last_seen.fold_last_seen(spark, out).collect()}
+    assert len(before) == 2
+    assert after == {"M1": (2, "2024-01-05 10:00:00", "2024-01-06 12:00:00"),
+                     "M2": (1, "2024-01-05 11:00:00", "2024-01-05 12:00:00")}
+    assert last_seen.compact_last_seen(spark, out) == 2
+    again = {r["meter_id"]: r["readings"] for r in last_seen.fold_last_seen(spark, out).collect()}
+    assert again == {"M1": 2, "M2": 1}
