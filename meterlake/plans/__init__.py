@@ -23,3 +23,20 @@ def expected_sql(name: str) -> str:
 def expected_sql_names() -> list[str]:
     """Jobs that have expected-result SQL."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+
+
+def jobs() -> dict:
+    """Every job function by name: ``name(spark, root, **parameters)``."""
+    import inspect
+
+    from meterlake.plans import benchmark, ingest, manifests, reports, stream, tables, weather
+
+    found = {}
+    for module in (ingest, reports, stream, tables, weather, manifests, benchmark):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            sig = inspect.signature(fn)
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and list(sig.parameters)[:2] == ["spark", "root"]
+                    and sig.return_annotation in ("DataFrame", "'DataFrame'")):
+                found[name] = fn
+    return found

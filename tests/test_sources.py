@@ -73,3 +73,18 @@ def test_weather_files_are_one_document_each(spark, scratch):
     assert docs.count() == 2
     reasons = {r["file_name"]: r["reason"] for r in weather.unreadable_docs(docs).collect()}
     assert reasons == {"wx_hist_S-1-20240101.json": "no_daily", "wx_hist_S-1-20240102.json": "not_json"}
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from meterlake.__main__ import main
+    from meterlake.plans import jobs
+
+    from .conftest import data_dir
+
+    assert {"home_meter_status", "batch_ingest_readings", "flatten_weather"} <= set(jobs())
+    out = f"{scratch}/home"
+    assert main(["home_meter_status", data_dir("sf0.001"), out,
+                 "--param", "as_of=2024-03-01 00:00:00"]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() > 0
+    assert written.columns[:3] == ["record_name", "sensor_type", "meter_id"]
