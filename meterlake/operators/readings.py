@@ -29,7 +29,8 @@ REJECT_REASONS = [
 HEADER_FIELDS = ["MeterId", "consumption"]
 
 
-def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
+def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line",
+                        id_col: str = "line_id") -> DataFrame:
     """Add ``datetime``, ``consumption``, ``meter_id`` and ``reason`` (the
     first failing format test, null when the line is well-formed), plus
     ``_key``, the join key: the third field on well-formed lines, a key that
@@ -50,7 +51,7 @@ def parse_reading_lines(lines: DataFrame, sep: str = ",", line_col: str = "line"
         .when(F.col("_val").isNull(), F.lit("bad_consumption"))
     )
     parsed = evaluate_once(with_fields, [*lines.columns, "_ts", "_val"], {
-        "_key": lookup_key(reason, nth_field(F.col(line_col), sep, 3), F.col("line_id")),
+        "_key": lookup_key(reason, nth_field(F.col(line_col), sep, 3), F.col(id_col)),
         "_mid3": field(f, 2), "reason": reason,
     })
     ok = F.col("reason").isNull()
