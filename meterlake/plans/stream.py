@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
 from meterlake.session import stable_dir, use_utc
-from meterlake.sources.tables import read_table, table_path
+from meterlake.sources.tables import read_table, table_glob, table_path
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 from meterlake.streaming import ingest, last_seen
 
@@ -32,7 +32,7 @@ def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None) ->
     """
     use_utc(spark)
     out = out or stable_dir(spark, "stream-ingest", os.path.abspath(root))
-    stream = ingest.file_message_stream(spark, root, glob="messages.parquet")
+    stream = ingest.file_message_stream(spark, table_glob(root, "messages"))
     query = ingest.start_ingest_stream(stream, _meter_loader(root), f"{out}/tables",
                                        f"{out}/checkpoint")
     query.awaitTermination()

@@ -12,6 +12,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob naming the table ``name`` under ``root`` that file streams
+    accept whether the table is one Parquet file or a folder of part files.
+
+    A one-character class (``messages.parque[t]``) makes the path a glob;
+    the streaming file source lists a matched folder's files and takes a
+    matched file as it is, while a plain file path is refused.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str, *,
                spread_by: str | None = None) -> DataFrame:
     """The table ``name`` under ``root`` (``<root>/<name>.parquet``).

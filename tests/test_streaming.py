@@ -179,3 +179,18 @@ def test_compaction_keeps_the_fold_unchanged(spark, scratch):
     assert last_seen.compact_last_seen(spark, out) == 2
     again = {r["meter_id"]: r["readings"] for r in last_seen.fold_last_seen(spark, out).collect()}
     assert again == {"M1": 2, "M2": 1}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    from meterlake.plans import stream
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    for name in ("messages", "meter_lines"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(
+            f"{scratch}/tables/{name}.parquet")
+    from_folder = stream.stream_ingest_messages(spark, f"{scratch}/tables")
+    from_file = stream.stream_ingest_messages(spark, root)
+    assert sorted(r["msg_seq"] for r in from_folder.collect()) == sorted(
+        r["msg_seq"] for r in from_file.collect())
