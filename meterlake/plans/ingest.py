@@ -52,9 +52,16 @@ def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_ingest_keyed(spark: SparkSession, root: str) -> DataFrame:
     """Accepted readings whose (datetime, meter_id) is not stored yet, one
-    per key (smallest ``line_id``), so a rerun adds nothing."""
+    per key (smallest ``line_id``), so a rerun adds nothing.
+
+    Only stored rows within the time range of the lines (a superset of the
+    accepted rows' range, from one pass over the time text) are read for
+    the anti join.
+    """
+    use_utc(spark)
+    bounds = readings.time_range_of_lines(read_table(spark, root, "reading_lines"))
+    stored = keyed.within_time_range(read_table(spark, root, "meter_readings"), "datetime", bounds)
     rows = readings.accepted(_routed(spark, root))
-    stored = read_table(spark, root, "meter_readings")
     return keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id")
 
 

@@ -27,9 +27,10 @@ def load_wide_facts(spark: SparkSession, root: str, path_glob: str = "bench/wide
 
 def keyed_load_wide_csv(spark: SparkSession, root: str, path_glob: str = "bench/wide_*") -> DataFrame:
     """Wide export rows, trailing blanks trimmed, whose (datetime, meter_id)
-    is not stored yet; one per key (smallest ``line_id``)."""
+    is not stored yet; one per key (smallest ``line_id``).  Only stored rows
+    within the new rows' time range are read."""
     rows = facts.trim_text_columns(load_wide_facts(spark, root, path_glob))
-    stored = read_table(spark, root, "meter_readings")
+    stored = keyed.within_bounds_of(read_table(spark, root, "meter_readings"), rows, "datetime")
     return keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id")
 
 
