@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
