@@ -145,3 +145,15 @@ def last_seen_per_meter(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.max("arrival_ts").alias("last_arrival"),
     )
+
+
+def route_mismatches(stream_routes: DataFrame, batch_routes: DataFrame) -> DataFrame:
+    """Messages whose stream route and batch route differ, or that only one
+    side has: ``msg_seq, stream_route, batch_route``.  Both inputs are
+    ``(msg_seq, route)``; the join is on the unique message offset."""
+    s = stream_routes.select("msg_seq", F.col("route").alias("stream_route"))
+    b = batch_routes.select(F.col("msg_seq").alias("_seq"), F.col("route").alias("batch_route"))
+    joined = s.join(b, s["msg_seq"] == b["_seq"], "full_outer")
+    return joined.where(~F.col("stream_route").eqNullSafe(F.col("batch_route"))).select(
+        F.coalesce("msg_seq", "_seq").alias("msg_seq"), "stream_route", "batch_route"
+    )

@@ -103,3 +103,22 @@ def late_reading_partitions(spark: SparkSession, root: str) -> DataFrame:
     out = run_ingest_stream(spark, root)
     enriched = ingest.read_sink(spark, f"{out}/tables", "enriched")
     return msg.late_partitions(enriched.select("day", "datetime", "arrival_ts"))
+
+
+def stored_routes(spark: SparkSession, tables_root: str) -> DataFrame:
+    """``(msg_seq, route)`` of every message held by the three stream sinks."""
+    held = None
+    for sink in ingest.SINKS:
+        part = ingest.read_sink(spark, tables_root, sink).select("msg_seq", F.lit(sink).alias("route"))
+        held = part if held is None else held.unionByName(part)
+    return held
+
+
+def stream_route_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose stored stream route differs from the batch router's
+    route over the current meter file, or that only one side has; empty
+    when stream and batch agree (for checking replays after meter-file
+    edits)."""
+    out = run_ingest_stream(spark, root)
+    return msg.route_mismatches(stored_routes(spark, f"{out}/tables"),
+                                _routed(spark, root).select("msg_seq", "route"))

@@ -193,3 +193,23 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     from_file = stream.stream_ingest_messages(spark, root)
     assert sorted(r["msg_seq"] for r in from_folder.collect()) == sorted(
         r["msg_seq"] for r in from_file.collect())
+
+
+def test_route_mismatches_flag_stream_and_batch_disagreement(spark, scratch):
+    from meterlake.operators import messages as msg_ops
+
+    # The stream ran before M2 was listed; the batch router sees M2 listed early.
+    before = meter_lines_df(spark, [meter_line("M1")])
+    after = meter_lines_df(spark, [meter_line("M1"), meter_line("M2")])
+    batch = messages_df(spark, [("2024-01-05 11:00:00", f"{T};1.5;M1"),
+                                ("2024-01-05 11:00:01", f"{T};1.5;M2"),
+                                ("2024-01-05 11:00:02", "junk")])
+    out = f"{scratch}/tables"
+    ingest.batch_processor(lambda s: before, out)(batch, 0)
+    from meterlake.plans.stream import stored_routes
+
+    batch_routes = msg_ops.route_messages(batch, resolve_meters(after)).select("msg_seq", "route")
+    got = [tuple(r) for r in msg_ops.route_mismatches(stored_routes(spark, out), batch_routes).collect()]
+    assert got == [(1, "unknown_meter", "enriched")]
+    same = msg_ops.route_messages(batch, resolve_meters(before)).select("msg_seq", "route")
+    assert msg_ops.route_mismatches(stored_routes(spark, out), same).count() == 0
