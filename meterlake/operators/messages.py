@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import decimal_or_null, field, nth_field, parse_utc_timestamp, split_fields, utc_date
+from meterlake.functions import (
+    day_key,
+    decimal_or_null,
+    field,
+    nth_field,
+    parse_utc_timestamp,
+    split_fields,
+    utc_date,
+)
 from meterlake.operators.common import evaluate_once, lookup_key
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from meterlake.operators.readings import attach_meters
@@ -101,7 +109,7 @@ def malformed_rows(routed: DataFrame) -> DataFrame:
 def day_partition_counts(routed: DataFrame) -> DataFrame:
     """Messages per UTC arrival day and route."""
     return routed.groupBy("day").agg(
-        F.date_format("day", "yyyyMMdd").alias("day_key"),
+        F.first(day_key(F.col("day"))).alias("day_key"),
         *[F.count_if(F.col("route") == F.lit(r)).alias(r) for r in ROUTES],
     ).select("day", "day_key", *ROUTES)
 
