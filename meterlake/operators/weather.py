@@ -176,15 +176,17 @@ def unreadable_docs(docs: DataFrame) -> DataFrame:
     hours = _hours(v)
     readable = _is_object(v)
     daily_ok = _daily_ok(_first_daily(v))
+    # Counts are 0 for a missing array whatever the session's ANSI setting
+    # (without ANSI, size(null) is -1).
+    n_hours = F.when(hours.isNull(), F.lit(0)).otherwise(F.size(hours))
+    n_kept = F.when(hours.isNull(), F.lit(0)).otherwise(F.size(F.filter(hours, _hour_ok)))
     stats = _expand(
         _parsed(docs, "doc_id", "file_name"), ["doc_id", "file_name"],
         readable=readable,
-        hours=F.coalesce(F.size(hours), F.lit(0)).cast("int"),
+        hours=n_hours.cast("int"),
         daily_ok=daily_ok,
-        kept=F.when(readable & daily_ok, F.coalesce(F.size(F.filter(hours, _hour_ok)), F.lit(0)))
-        .otherwise(F.lit(0)).cast("int"),
+        kept=F.when(readable & daily_ok, n_kept).otherwise(F.lit(0)).cast("int"),
     )
-    stats = stats.withColumn("hours", F.greatest(F.col("hours"), F.lit(0)))
     reason = (
         F.when(~F.col("readable"), F.lit("not_json"))
         .when(F.col("hours") == 0, F.lit("no_hourly"))

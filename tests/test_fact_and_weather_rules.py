@@ -176,3 +176,16 @@ def test_listing_to_manifest_and_sync_plan(spark):
     plan = {r["path"]: r["action"] for r in
             manifests.diff_manifests(manifests.source_objects(pages), target).collect()}
     assert plan == {"a b.csv": "keep", "c.csv": "keep", "d&e+f.csv": "update", "old.csv": "delete"}
+
+
+def test_weather_rejects_do_not_depend_on_ansi_mode(spark):
+    bodies = [json.dumps({"daily": {"data": []}}), doc([hour(1711839600)]), "{"]
+    df = docs_df(spark, bodies)
+    with_ansi = sorted(map(tuple, weather.unreadable_docs(df).collect()))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        without = sorted(map(tuple, weather.unreadable_docs(df).collect()))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert with_ansi == without
+    assert [(r[2], r[3], r[4]) for r in with_ansi] == [("no_hourly", 0, 0), ("not_json", 0, 0)]
