@@ -31,7 +31,8 @@ def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None) ->
     checkpoint and only processes messages that arrived since.
     """
     use_utc(spark)
-    out = out or stable_dir(spark, "stream-ingest", os.path.abspath(root))
+    key = f"{os.path.abspath(root)}|layout={ingest.OUTPUT_LAYOUT_VERSION}"
+    out = out or stable_dir(spark, "stream-ingest", key)
     stream = ingest.file_message_stream(spark, table_glob(root, "messages"))
     query = ingest.start_ingest_stream(stream, _meter_loader(root), f"{out}/tables",
                                        f"{out}/checkpoint")

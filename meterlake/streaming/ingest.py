@@ -36,6 +36,11 @@ from meterlake.sources.tables import spread_scan
 
 SINKS = ("enriched", "unknown_meter", "malformed")
 
+# Version of what a micro-batch writes (sinks, partition layout, partials).
+# It is part of the stream's folder name, so a change of layout starts a new
+# checkpoint instead of resuming one whose outputs have another shape.
+OUTPUT_LAYOUT_VERSION = 2
+
 
 def file_message_stream(spark: SparkSession, source_dir: str, *, glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
