@@ -9,7 +9,8 @@ For example::
         --param "as_of=2024-04-01 00:00:00"
 
 JOB is the name of a job function in ``meterlake.plans``; ROOT holds the
-tables as ``<name>.parquet``; OUTPUT receives the result (overwritten).
+tables as ``<name>.parquet``; OUTPUT receives the result and must not exist
+yet (nothing already there is replaced).
 Parameters are passed to the job as text, or as integers when they are
 digits.
 """
@@ -32,14 +33,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="meterlake", description="Run one meterlake job.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("root", help="folder holding the input tables")
-    parser.add_argument("output", help="where the result is written (replaced)")
+    parser.add_argument("output", help="where the result is written; must not exist yet")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"meterlake-{args.job}").getOrCreate()
     result = jobs()[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output)
