@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import reports
@@ -84,17 +85,17 @@ def deliver_daily_alerts(spark: SparkSession, readings: DataFrame, target: str,
                          as_of: str = DEFAULT_AS_OF, days: int = 7) -> str:
     """Store the alert list of the run day under ``<target>/run_day=<date>/``.
 
-    A second run on the same day replaces that day's list instead of adding
-    another, so the list is delivered once per day.
+    A day's list is written once: when it is already there, a second run
+    on the same day delivers nothing new and leaves it as it is.
     """
     use_utc(spark)
     run_day = dt.datetime.fromisoformat(as_of.replace(" UTC", "")).date()
     out = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
-    reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("overwrite").parquet(out)
+    try:
+        spark.read.parquet(out).limit(0).collect()
+        return out
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("errorifexists").parquet(out)
     return out
-
-
-def meter_reading_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 3_600) -> DataFrame:
-    """Gaps longer than ``min_gap_seconds`` between consecutive readings of
-    each meter, for follow-up before billing."""
-    return reports.reading_gaps(_readings(spark, root), min_gap_seconds)

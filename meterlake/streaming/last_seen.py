@@ -118,7 +118,7 @@ def compact_last_seen(spark: SparkSession, tables_root: str) -> int | None:
     if upto is None or upto == _newest_snapshot(spark, tables_root):
         return upto
     current = fold_last_seen(spark, tables_root)
-    current.write.mode("overwrite").parquet(f"{tables_root}/last_seen_snapshot/upto={upto}")
+    current.write.mode("errorifexists").parquet(f"{tables_root}/last_seen_snapshot/upto={upto}")
     return upto
 
 
