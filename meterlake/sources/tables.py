@@ -55,6 +55,11 @@ def scan_text_lines(spark: SparkSession, glob: str) -> DataFrame:
     return number_lines(spark.read.text(glob))
 
 
+# An offsets row is a file path and three longs (about 150 bytes), so a
+# million rows stay near 150 MB; that covers a million 128 MB splits.
+OFFSETS_BROADCAST_MAX_ROWS = 1_000_000
+
+
 def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of a text scan in (path, position) order.
 
@@ -79,7 +84,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         "path", "_block", "_first_id",
         F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_before"),
     )
-    numbered = scanned.join(checked_broadcast(offsets), ["path", "_block"])
+    numbered = scanned.join(checked_broadcast(offsets, OFFSETS_BROADCAST_MAX_ROWS), ["path", "_block"])
     return numbered.select(
         (F.col("_before") + F.col("_id") - F.col("_first_id")).cast("long").alias("line_id"),
         "path", "line",
