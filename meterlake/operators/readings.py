@@ -75,6 +75,7 @@ def attach_meters(
     *,
     visible_at: str | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    meter_row_bound: int | None = None,
 ) -> DataFrame:
     """Left-join parsed rows to their meter row on the exact id (``_key``).
 
@@ -83,7 +84,9 @@ def attach_meters(
     was published by that time (``published_at <= visible_at``), and
     ``listed_at`` keeps its publish time either way.  Well-formed rows whose
     meter does not count get ``reason = 'unknown_meter'``; attributes are
-    kept only for rows that are accepted.
+    kept only for rows that are accepted.  ``meter_row_bound`` (for example
+    the meter file's line count) lets the broadcast check skip counting the
+    dimension.
     """
     keep = ["meter_id", *ATTRIBUTE_COLUMNS]
     if visible_at is not None:
@@ -91,7 +94,7 @@ def attach_meters(
     dim = meters.select(*keep).withColumnRenamed("meter_id", "_mid").withColumn("_known", F.lit(True))
     if visible_at is not None:
         dim = dim.withColumnRenamed("published_at", "listed_at")
-    dim = checked_broadcast(dim, broadcast_max_rows)
+    dim = checked_broadcast(dim, broadcast_max_rows, meter_row_bound)
     joined = parsed.join(dim, parsed["_key"] == dim["_mid"], "left")
     known = F.col("_known").isNotNull()
     if visible_at is not None:
@@ -110,10 +113,12 @@ def route_reading_lines(
     *,
     sep: str = ",",
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    meter_row_bound: int | None = None,
 ) -> DataFrame:
     """Every reading line with its meter attributes (when accepted) and its
     reject ``reason`` (null when accepted)."""
-    return attach_meters(parse_reading_lines(lines, sep), meters, broadcast_max_rows=broadcast_max_rows)
+    return attach_meters(parse_reading_lines(lines, sep), meters, broadcast_max_rows=broadcast_max_rows,
+                         meter_row_bound=meter_row_bound)
 
 
 def accepted(routed: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ def _routed(spark: SparkSession, root: str, site_prefix: str = "",
             broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     use_utc(spark)
     lines = readings.under_prefix(read_table(spark, root, "reading_lines", spread_by="line_id"), site_prefix)
-    dim = meters.resolve_meters(read_table(spark, root, "meter_lines"))
-    return readings.route_reading_lines(lines, dim, broadcast_max_rows=broadcast_max_rows)
+    meter_lines = read_table(spark, root, "meter_lines")
+    return readings.route_reading_lines(lines, meters.resolve_meters(meter_lines),
+                                        broadcast_max_rows=broadcast_max_rows,
+                                        meter_row_bound=meter_lines.count())
 
 
 def resolve_meters(spark: SparkSession, root: str) -> DataFrame:

@@ -68,8 +68,9 @@ def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    meters = resolve_meters(read_table(spark, root, "meter_lines"))
-    return msg.route_messages(read_table(spark, root, "messages", spread_by="arrival_ts"), meters)
+    meter_lines = read_table(spark, root, "meter_lines")
+    return msg.route_messages(read_table(spark, root, "messages", spread_by="arrival_ts"),
+                              resolve_meters(meter_lines), meter_row_bound=meter_lines.count())
 
 
 def route_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -102,8 +102,9 @@ def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root:
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         use_utc(spark)
-        meters = resolve_meters(meter_loader(spark))
-        routed = msg.route_messages(spread_scan(batch, "arrival_ts"), meters).persist()
+        meter_lines = meter_loader(spark)
+        routed = msg.route_messages(spread_scan(batch, "arrival_ts"), resolve_meters(meter_lines),
+                                    meter_row_bound=meter_lines.count()).persist()
         try:
             write_routed_batch(routed, out_root, batch_id)
         finally:
