@@ -3,6 +3,8 @@ regular tables and on the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from meterlake.plans import benchmark, ingest, manifests, expected_sql, expected_sql_names
@@ -19,7 +21,12 @@ for module in (ingest, reports, stream, tables, weather, manifests, benchmark):
             JOBS[name] = job
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+# Table folders to compare on; set METERLAKE_TEST_FOLDERS=sf0.01,odd,sf0.1
+# to include the larger scale.
+FOLDERS = os.environ.get("METERLAKE_TEST_FOLDERS", "sf0.01,odd").split(",")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", expected_sql_names())
 def test_job_matches_expected_sql(spark, name, folder):
     root = data_dir(folder)
