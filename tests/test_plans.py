@@ -84,3 +84,23 @@ def test_report_scans_read_only_needed_columns_and_push_filters(spark):
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_aggregations_are_partial_before_the_shuffle(spark, job, partial):
     assert partial in plan_text(job(spark, data_dir("sf0.001")))
+
+
+def test_bounded_broadcast_check_runs_no_job(spark):
+    from meterlake.operators import meters
+    from meterlake.operators.joins import checked_broadcast
+    from meterlake.sources.tables import read_table
+
+    sc = spark.sparkContext
+    dim = meters.resolve_meters(read_table(spark, data_dir("sf0.001"), "meter_lines"))
+    sc.setJobGroup("bounded-check", "broadcast check with a known bound")
+    try:
+        checked_broadcast(dim, max_rows=1_000, row_bound=50)
+        bounded = list(sc.statusTracker().getJobIdsForGroup("bounded-check"))
+        sc.setJobGroup("counted-check", "broadcast check without a bound")
+        checked_broadcast(dim, max_rows=1_000)
+        counted = list(sc.statusTracker().getJobIdsForGroup("counted-check"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert bounded == []
+    assert counted
