@@ -88,3 +88,19 @@ def test_command_line_runs_a_job(spark, scratch):
     written = spark.read.parquet(out)
     assert written.count() > 0
     assert written.columns[:3] == ["record_name", "sensor_type", "meter_id"]
+
+
+def test_command_line_refuses_an_existing_output(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from meterlake.__main__ import main
+
+    from .conftest import data_dir
+
+    out = f"{scratch}/sites"
+    assert main(["registration_sites", data_dir("sf0.001"), out, "--format", "csv"]) == 0
+    first = sorted(r[0] for r in spark.read.option("header", True).csv(out).collect())
+    with pytest.raises(AnalysisException):
+        main(["registration_sites", data_dir("sf0.001"), out, "--format", "csv"])
+    assert sorted(r[0] for r in spark.read.option("header", True).csv(out).collect()) == first
