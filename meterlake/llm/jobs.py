@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import fresh_dir
+from .chat_format import format_conversations, read_span, read_turns
 from .common import read_table
 from .exact_dedup import exact_duplicates
 from .license_scan import scan_licenses
 from .mixing import mix_sources
+from .packing import pack_documents
 from .simhash import near_duplicates
+from .token_files import read_token_files, write_token_files
+from .toxicity import learn_toxicity, score_toxicity
 
 
 def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +41,60 @@ def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+    @F.pandas_udf("long")
+    def digest(ids: pd.Series, length: pd.Series) -> pd.Series:
+        wide = (np.frombuffer(x, f"<u{len(x) // n}").astype("<u4") for x, n in zip(ids, length))
+        return pd.Series([zlib.crc32(x.tobytes()) for x in wide], dtype="int64")
+
+    return pieces.select("doc_id", "start", "length", digest("ids", "length").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def write_token_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as binary token files and list what the files hold."""
+    folder = fresh_dir(spark, "token-files")
+    write_token_files(read_table(spark, root, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score.  One document in five, by a hash of its
+    id, is held out from learning so that the scores can be judged on it."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out)
+    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what can be read back from the output:
+    all turns, and the text that counts towards the loss."""
+
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def digest(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, spans in zip(formatted, loss):
+            turns = read_turns(text)
+            learned = "".join(read_span(text, s["begin"], s["end"]) for s in spans)
+            whole = "".join(f"{role}\n{said}\n" for role, said in turns)
+            rows.append((len(turns), hashlib.sha256(whole.encode()).hexdigest(),
+                         len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+    return format_conversations(turns).withColumn("read", digest("formatted", "loss")).select(
+        "conv_id", "read.*", F.length("formatted").cast("long").alias("formatted_chars"))
