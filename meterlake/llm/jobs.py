@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .chat_format import format_conversations, read_span, read_turns
 from .common import read_table
+from .embedding_dedup import near_vectors
 from .exact_dedup import exact_duplicates
 from .license_scan import scan_licenses
 from .mixing import mix_sources
 from .packing import pack_documents
+from .repeated_text import remove_repeated_text
 from .simhash import near_duplicates
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, score_toxicity
@@ -75,7 +77,7 @@ def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out)
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -98,3 +100,14 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
 
     return format_conversations(turns).withColumn("read", digest("formatted", "loss")).select(
         "conv_id", "read.*", F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and its group."""
+    return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def strip_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when passages found elsewhere are removed."""
+    return remove_repeated_text(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

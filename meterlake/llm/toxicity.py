@@ -108,18 +108,31 @@ def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(toxic_words, ordinary, tuple(w))
 
 
-def learn_toxicity(labelled: DataFrame, fit_rows: int = 6000, fit_chars: int = 20_000) -> ToxicityModel:
-    """Fit on a sample of ``labelled`` (``doc_id``, ``text``, ``toxic``): at most
-    ``fit_rows`` documents of at most ``fit_chars`` characters, picked by a hash
-    of their ids so that reruns agree.  Rows without text or label are left out."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000,
+                   fit_chars: int = 20_000) -> ToxicityModel:
+    """Fit on a sample of at most ``fit_rows`` rows of ``labels`` (``doc_id``,
+    ``toxic``), picked by a hash of the id so that reruns agree, with their texts in
+    ``docs`` (``doc_id``, ``text``).  Sampled documents without text or of more than
+    ``fit_chars`` characters are left out, which bounds what the driver holds."""
+    sample = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").orderBy(
+        F.xxhash64("doc_id", F.lit(3)), "toxic").limit(fit_rows)
     rows = (
-        labelled.where(F.col("toxic").isNotNull() & (F.length("text") <= fit_chars))
-        .select(F.xxhash64("doc_id", F.lit(3)).alias("draw"), F.col("text").cast("binary").alias("text"), "toxic")
-        .orderBy("draw", "text").limit(fit_rows).collect()
+        docs.where(F.length("text") <= fit_chars).select("doc_id", F.col("text").cast("binary").alias("text"))
+        .join(F.broadcast(sample), "doc_id").collect()
     )
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return fit_toxicity([bytes(r["text"]) for r in rows], [r["toxic"] for r in rows])
 
 
+def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    x = np.zeros((len(texts), 4))
+    x[:, 0] = 1
+    if model.toxic:
+        for i, text in enumerate(texts.cast(pa.binary())):
+            x[i, 1:] = savings(text.as_py() or b"", model.toxic, model.ordinary)
+    return 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id``, ``text``), from 0
     to 1, read from the whole text.  Null counts as empty; empty texts save
@@ -128,13 +141,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for i in range(0, batch.num_rows, 512):
-                part = batch.slice(i, 512)
-                x = np.array([(1.0, *(savings(t.as_py() or b"", model.toxic, model.ordinary) if model.toxic else (0, 0, 0)))
-                              for t in part.column(1)])
-                p = 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
-                yield pa.record_batch([part.column(0), pa.array(p)], names=["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(_scores(batch.column(1), model))],
+                                  names=["doc_id", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         score, f"doc_id {id_type}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``least_score``, with all
+    their columns, chosen where they lie without a shuffle."""
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), model) < least_score))
+
+    return docs.mapInArrow(keep, docs.schema)
