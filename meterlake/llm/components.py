@@ -41,6 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a plain shuffle and adaptive execution can split the partition of a node
     with very many links.  Links from a node to itself only name the node.
     """
+    links = stored(links)
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     pairs = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
