@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 200
-GRAM = 32                       # bytes hashed for an anchor
+GRAM = 64                       # bytes hashed for an anchor
 SPAN = LENGTH - GRAM + 1        # grams in a string of LENGTH bytes
-WIDE = 8                        # bytes in one symbol of a transform; divides LENGTH
+WIDE = 40                       # bytes in one symbol of a transform; a multiple of 8 that divides LENGTH
 SHARD = 1 << 18                 # bytes of text per shard
 MERGED = 1 << 21                # bytes of text merged at once, anchors kept whole
 ANCHOR_BUCKETS = 1024
@@ -178,28 +178,40 @@ def merge_transforms(shards: list[np.ndarray], passes: int) -> tuple[np.ndarray,
 
 
 def _rotations(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every rotation of every text with its end mark: the WIDE bytes it
-    begins with, the rotation WIDE further back, and the texts' starts."""
+    """For every rotation of every text with its end mark: the symbol it begins
+    with, as a number in the order of these WIDE bytes, the rotation WIDE further
+    back, and the texts' starts."""
     lengths = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(lengths) - lengths
     # UTF-8 has no byte 255, so bytes move up by one and zero marks the end.
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)
-    at, own, size = np.arange(len(data)), np.repeat(starts, lengths), np.repeat(lengths, lengths)
+    own, size = np.repeat(starts, lengths), np.repeat(lengths, lengths)
+    inside = np.arange(len(data)) - own
+
+    def later(k: int) -> np.ndarray:
+        place = inside + k
+        return own + np.where((place >= size) | (place < 0), place % size, place)
+
     head = np.zeros(len(data), dtype=np.uint64)
-    for k in range(WIDE):
-        head = (head << np.uint64(8)) | data[own + (at - own + k) % size]
-    return head, own + (at - own - WIDE) % size, starts
+    for k in range(8):
+        head = (head << np.uint64(8)) | data[later(k)]
+    eight = symbol = np.unique(head, return_inverse=True)[1].astype(np.uint64)
+    known = 8
+    while known < WIDE:
+        more, step = (symbol, known) if 2 * known <= WIDE else (eight, 8)
+        symbol = np.unique((symbol << np.uint64(32)) | more[later(known)], return_inverse=True)[1].astype(np.uint64)
+        known += step
+    return symbol.astype(np.uint32), later(-WIDE), starts
 
 
 def repeated_starts(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
     """For distinct ``texts`` that occur ``counts`` times each: at which positions a
     string of LENGTH bytes starts that starts elsewhere too."""
-    heads, back, starts = _rotations(texts)
-    symbols = np.unique(heads, return_inverse=True)[1].astype(np.uint32)
+    symbols, back, starts = _rotations(texts)
     before = symbols[back]
-    ends = np.append(starts[1:], len(heads))
-    shard_of = starts // max(SHARD, -(-len(heads) // 60_000))
-    cuts = np.append(starts[np.flatnonzero(np.append(True, shard_of[1:] != shard_of[:-1]))], len(heads))
+    ends = np.append(starts[1:], len(symbols))
+    shard_of = starts // max(SHARD, -(-len(symbols) // 60_000))
+    cuts = np.append(starts[np.flatnonzero(np.append(True, shard_of[1:] != shard_of[:-1]))], len(symbols))
     shards, places = [], []
     for a, b in zip(cuts, cuts[1:]):
         # Sort the shard's rotations fully: all its symbols, last one first.
@@ -211,11 +223,11 @@ def repeated_starts(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
         shards.append(before[order])
         places.append(order)
     interleave, blocks = merge_transforms(shards, LENGTH // WIDE)
-    block_at = np.empty(len(heads), dtype=np.int64)
+    block_at = np.empty(len(symbols), dtype=np.int64)
     block_at[np.concatenate(places)] = blocks[np.argsort(interleave, kind="stable")]
     owner = np.repeat(np.arange(len(texts)), ends - starts)
-    whole = np.arange(len(heads)) + LENGTH < ends[owner]
-    times = np.bincount(block_at[whole], weights=np.array(counts)[owner[whole]], minlength=len(heads))
+    whole = np.arange(len(symbols)) + LENGTH < ends[owner]
+    times = np.bincount(block_at[whole], weights=np.array(counts)[owner[whole]], minlength=len(symbols))
     twice = whole & (times[block_at] > 1)
     return [np.flatnonzero(twice[a:b]) for a, b in zip(starts, ends)]
 
