@@ -18,6 +18,7 @@ digits.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -25,8 +26,11 @@ from pyspark.sql import SparkSession
 from meterlake.plans import jobs
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def _typed(job, params: dict[str, str]) -> dict:
+    """Parameters as the job's annotations want them; text stays text."""
+    kinds = {name: str(p.annotation) for name, p in inspect.signature(job).parameters.items()}
+    numbers = {"int": int, "float": float}
+    return {k: numbers.get(kinds.get(k, "").split(" |")[0], str)(v) for k, v in params.items()}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"meterlake-{args.job}").getOrCreate()
-    result = jobs()[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
+    result = jobs()[args.job](spark, args.root, **_typed(jobs()[args.job], params))
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -8,8 +8,6 @@ extended table adds nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,45 +38,26 @@ def insert_ignore(new_rows: DataFrame, stored: DataFrame, keys: list[str], order
 
 
 def within_bounds_of(stored: DataFrame, new_rows: DataFrame, col: str) -> DataFrame:
-    """``stored`` restricted to the ``[min, max]`` range of ``col`` in
-    ``new_rows``.
+    """``stored`` restricted to the ``[min, max]`` range of the timestamp
+    ``col`` in ``new_rows``; see :func:`within_time_range`.
 
-    The two bounds are computed with one small aggregate and become literal
-    filters, so the Parquet scan of the stored table skips files and row
-    groups outside the range (a table laid out by time skips almost all of
-    them).  ``new_rows`` may be any superset of the rows to be added, for
-    example all well-formed lines before the meter lookup.
+    ``new_rows`` may be any superset of the rows to be added, for example
+    all well-formed lines before the meter lookup.
     """
-    lo, hi = new_rows.agg(F.min(col), F.max(col)).first()
-    if lo is None:
-        return stored.limit(0)
-    return stored.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+    micros = F.unix_micros(F.col(col))
+    return within_time_range(stored, col, new_rows.agg(F.min(micros), F.max(micros)).first())
 
 
 def within_time_range(stored: DataFrame, col: str, bounds) -> DataFrame:
-    """``stored`` restricted to ``lo <= col < hi + 1 second`` for text bounds
-    ``(lo, hi)`` in ``yyyy-MM-dd HH:mm:ss`` form (see
-    ``readings.time_range_of_lines``); no rows when ``bounds`` is None.
+    """``stored`` restricted to the ``(lo, hi)`` of ``bounds``, both included
+    and in microseconds since 1970; no rows without bounds.
 
-    A bound that names no real time (an impossible date sorts beyond all
-    real ones) is left out, which keeps the filter a superset.  The bounds
-    become literal filters that the Parquet scan uses to skip files and row
-    groups.
+    The bounds become literal filters, so the Parquet scan skips files and row
+    groups outside them.  They stay integers on their way through the driver,
+    because its local clock repeats an hour each autumn and Python's times end
+    with year 9999.
     """
-    if bounds is None:
+    if bounds is None or bounds[0] is None:
         return stored.limit(0)
-    lo, hi = (_real_time(b) for b in bounds)
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) < F.lit(hi + dt.timedelta(seconds=1)))
-    return stored.where(cond)
-
-
-def _real_time(text: str):
-    """The UTC time named by ``yyyy-MM-dd HH:mm:ss`` text, or None."""
-    try:
-        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
-    except ValueError:
-        return None
+    lo, hi = (F.timestamp_micros(F.lit(b).cast("long")) for b in bounds)
+    return stored.where(F.col(col).between(lo, hi))

@@ -24,7 +24,9 @@ MANIFEST_BANNER = "TsvHttpData-1.0"
 def listed_blobs(pages: DataFrame) -> DataFrame:
     """Every ``Blob`` of every page: ``page_id``, ``pos`` (position on its
     page), ``url``, ``size_text`` and ``md5`` (XML entities decoded)."""
-    parsed = pages.select("page_id", F.from_xml("body", LISTING_SCHEMA, _XML_OPTIONS).alias("_p"))
+    # The parser reads the first element only; whole pages end with its closing tag.
+    whole = pages.where(F.col("body").rlike("</EnumerationResults\\s*>\\s*\\z"))
+    parsed = whole.select("page_id", F.from_xml("body", LISTING_SCHEMA, _XML_OPTIONS).alias("_p"))
     blobs = parsed.select("page_id", F.posexplode("_p.Blobs.Blob").alias("pos", "_b"))
     return blobs.select(
         "page_id", "pos",
@@ -56,16 +58,17 @@ def manifest_lines(manifest: DataFrame) -> DataFrame:
 
 def url_path(url, prefix: str = DEFAULT_URL_PREFIX) -> F.Column:
     """The object path of a URL: the text after ``prefix``, percent-decoded
-    as UTF-8 (a literal ``+`` stays a plus sign)."""
+    as UTF-8 (a literal ``+`` stays a plus sign).  Text with a malformed percent
+    sequence stays as it is."""
     rest = F.when(url.startswith(prefix), F.substring(url, len(prefix) + 1, 1 << 30)).otherwise(url)
-    return F.try_url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(rest, F.lit("+"), F.lit("%2B"))), rest)
 
 
 def source_objects(pages: DataFrame, prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
     """One row per object path in the listing: ``path, size, md5``; an empty
     MD5 is null.  A path listed more than once keeps its latest listing."""
     blobs = listed_blobs(pages).withColumn("size", _size(F.col("size_text")))
-    blobs = blobs.where(F.col("url").isNotNull() & F.col("size").isNotNull()).select(
+    blobs = blobs.where((F.col("url") != "") & F.col("size").isNotNull()).select(
         url_path(F.col("url"), prefix).alias("path"), "size",
         F.when(F.col("md5") != "", F.col("md5")).alias("md5"), "page_id", "pos",
     )

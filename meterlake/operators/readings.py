@@ -147,21 +147,9 @@ def under_prefix(lines: DataFrame, site_prefix: str = "") -> DataFrame:
     return lines.where(F.col("path").startswith(site_prefix))
 
 
-_SECOND_PREFIX = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-
-
 def time_range_of_lines(lines: DataFrame, sep: str = ",", line_col: str = "line"):
-    """``(lo, hi)`` timestamps that enclose the time of every well-formed
-    line, or None when no line has a time.
-
-    The first 19 characters of a well-formed time are fixed-width
-    ``yyyy-MM-dd HH:mm:ss``, whose text order is time order, so the text
-    minimum and maximum of that prefix bound all times (one second is added
-    to the maximum for fractions).  One cheap pass, no parsing.
-    """
-    first = F.substring_index(F.col(line_col), sep, 1)
-    prefix = F.when(first.rlike(_SECOND_PREFIX), F.substring(first, 1, 19))
-    lo, hi = lines.select(prefix.alias("_p")).agg(F.min("_p"), F.max("_p")).first()
-    if lo is None:
-        return None
-    return lo, hi
+    """``(lo, hi)`` in microseconds since 1970 over the times of all lines that
+    begin with a real one, or None when none does."""
+    time = F.unix_micros(parse_utc_timestamp(F.substring_index(F.col(line_col), sep, 1)))
+    lo, hi = lines.agg(F.min(time), F.max(time)).first()
+    return None if lo is None else (lo, hi)

@@ -199,3 +199,21 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 3_600) -> DataFrame
     micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     gap_s = ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
     return pairs.withColumn("gap_s", gap_s).where(micros > F.lit(min_gap_seconds * 1_000_000))
+
+
+def scaled_daily_totals(readings: DataFrame) -> DataFrame:
+    """Daily consumption per site, type and unit with each row's multiplier
+    applied, for billing.
+
+    A multiplier of -1 marks one that could not be read: such rows add nothing
+    and are counted in ``unscaled_readings``; a group of only such rows has a
+    null total.
+    """
+    known = F.col("multiplier") != -1
+    return readings.groupBy(
+        "record_number", "sensor_type", "unit", F.to_date("datetime").alias("day")
+    ).agg(
+        F.sum(F.when(known, F.col("consumption") * F.col("multiplier"))).alias("total_consumption"),
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(~known, 1)).alias("unscaled_readings"),
+    )

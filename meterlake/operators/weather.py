@@ -86,10 +86,20 @@ def _get(v: Column, key: str, dtype: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", dtype)
 
 
+_END = "end of the weather document"
+
+
 def _parsed(docs: DataFrame, *cols: str) -> DataFrame:
     """``cols`` plus ``_v``, the body parsed once into a VARIANT (null when
-    the body is not JSON)."""
-    return docs.select(*cols, F.try_parse_json(F.col("body")).alias("_v"))
+    the body is not one JSON value).
+
+    The parser ignores what follows a complete value.  Inside a list that ends
+    with a mark, text after the value moves or removes the mark.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(F.col("_l"), "$[1]", "string") == _END
+    return docs.select(*cols, listed.alias("_l")).select(
+        *cols, F.when(whole, F.try_variant_get(F.col("_l"), "$[0]", "variant")).alias("_v"))
 
 
 def _is_object(v: Column) -> Column:
@@ -209,12 +219,11 @@ def archive_keys(docs: DataFrame) -> DataFrame:
     latest = keyed.groupBy("archive_key").agg(
         F.max_by(F.struct("doc_id", "body"), F.col("doc_id")).alias("_d")
     )
-    pattern = "^(.*)-([0-9]{8})"
     return latest.select(
         "archive_key", "_d.doc_id",
-        F.when(F.col("archive_key").rlike(pattern),
-               F.regexp_extract("archive_key", pattern, 1)).alias("site"),
-        F.try_to_date(F.regexp_extract("archive_key", pattern, 2), "yyyyMMdd").alias("day"),
+        F.when(F.col("archive_key").contains("-"),
+               F.regexp_extract("archive_key", "(?s)^(.*)-", 1)).alias("site"),
+        F.try_to_date(F.regexp_extract("archive_key", "-([0-9]{8})[^-]*\\z", 1), "yyyyMMdd").alias("day"),
         "_d.body",
     )
 
@@ -231,7 +240,10 @@ def coordinate_text(x: Column) -> Column:
     """A double as the shortest decimal text that reads back to it, with no
     exponent: ``51.2211`` gives ``51.2211``, ``1.0E-4`` gives ``0.0001``."""
     s = x.cast("string")
+    # Negative exponents mean values below 0.001, which leave room for all digits.
     plain = F.when(
+        s.contains("E-"), s.try_cast("decimal(38,37)").cast("string")
+    ).when(
         s.contains("E"), s.try_cast("decimal(38,18)").cast("string")
     ).otherwise(s)
     stripped = F.regexp_replace(plain, "(\\.[0-9]*?)0+\\z", "$1")

@@ -66,7 +66,8 @@ def bench_generated_q3(spark: SparkSession, root: str, pattern: str = "havenkaai
     readings and totals strictly inside ``(lo, hi)``."""
     use_utc(spark)
     lo_ts = F.lit(lo or generate.DEFAULT_START).cast("timestamp")
-    hi_ts = F.lit(hi).cast("timestamp") if hi else shift_seconds(lo_ts, 7 * 86_400)
+    hi_ts = F.lit(hi).cast("timestamp") if hi else shift_seconds(
+        F.lit(generate.DEFAULT_START).cast("timestamp"), 7 * 86_400)
     table = _stored(spark, generate_benchmark_wide(spark, root), "bench-wide")
     kept = table.where(
         (F.col("datetime") > lo_ts)

@@ -5,11 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import reports
-from meterlake.session import use_utc
+from meterlake.session import path_exists, use_utc
 from meterlake.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
@@ -86,17 +85,17 @@ def deliver_daily_alerts(spark: SparkSession, readings: DataFrame, target: str,
     """Store the alert list of the run day under ``<target>/run_day=<date>/``.
 
     A day's list is written once: when it is already there, a second run
-    on the same day delivers nothing new and leaves it as it is.
+    on the same day delivers nothing new and leaves it as it is.  A run that
+    died while writing left no success mark; the next one writes a new attempt.
     """
     use_utc(spark)
     run_day = dt.datetime.fromisoformat(as_of.replace(" UTC", "")).date()
-    out = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
-    try:
-        spark.read.parquet(out).limit(0).collect()
-        return out
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    day = f"{target.rstrip('/')}/run_day={run_day.isoformat()}"
+    attempt = 0
+    while path_exists(spark, out := f"{day}/attempt={attempt}"):
+        if path_exists(spark, f"{out}/_SUCCESS"):
+            return out
+        attempt += 1
     reports.stale_meters(readings, as_of, days).coalesce(1).write.mode("errorifexists").parquet(out)
     return out
 
@@ -105,3 +104,8 @@ def meter_reading_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 3_
     """Gaps longer than ``min_gap_seconds`` between consecutive readings of
     each meter, for follow-up before billing."""
     return reports.reading_gaps(_readings(spark, root), min_gap_seconds)
+
+
+def site_consumption_with_multiplier(spark: SparkSession, root: str) -> DataFrame:
+    """Daily consumption per site and unit as billed: with the meters' multipliers."""
+    return reports.scaled_daily_totals(_readings(spark, root))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
-from meterlake.session import stable_dir, use_utc
+from meterlake.session import file_listing, path_exists, stable_dir, use_utc
 from meterlake.sources.tables import read_table, table_glob, table_path
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 from meterlake.streaming import ingest, last_seen
@@ -17,23 +17,46 @@ from meterlake.streaming import ingest, last_seen
 ENRICHED_READING_COLUMNS = ["datetime", "consumption", "meter_id", *ATTRIBUTE_COLUMNS]
 
 
+# Bounds a micro-batch when a large backlog has landed.
+FILES_PER_BATCH = 256
+
+
 def _meter_loader(root: str):
     path = table_path(root, "meter_lines")
     return lambda spark: spark.read.parquet(path)
 
 
+def _current_output(spark: SparkSession, base: str, table: str) -> str:
+    """The newest output folder under ``base`` whose input files are all still
+    there unchanged, or the next one.  Each run notes the files it starts with."""
+    files, turn = file_listing(spark, table), 0
+    while path_exists(spark, f"{base}/{turn + 1}"):
+        turn += 1
+    noted = f"{base}/{turn}/inputs"
+    if path_exists(spark, noted):
+        seen = {r["value"] for r in spark.read.text(noted).collect()}
+        if seen == files:
+            return f"{base}/{turn}"
+        if not seen <= files:
+            noted = f"{base}/{turn + 1}/inputs"
+    spark.createDataFrame([(f,) for f in sorted(files)], "value string").coalesce(1).write.mode("append").text(noted)
+    return noted.removesuffix("/inputs")
+
+
 def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Run the ingest stream over the ``messages`` table until everything
     that has landed is processed; returns the folder holding ``tables/``
     and ``checkpoint/``.
 
     The folder is fixed per input root, so a second run restarts from the
-    checkpoint and only processes messages that arrived since.
+    checkpoint and only processes files that arrived since.  When a file it has
+    read was changed or removed, the stream starts over in a new folder.
     """
     use_utc(spark)
     key = f"{os.path.abspath(root)}|layout={ingest.OUTPUT_LAYOUT_VERSION}"
-    out = out or stable_dir(spark, "stream-ingest", key)
-    stream = ingest.file_message_stream(spark, table_glob(root, "messages"))
+    out = out or _current_output(spark, stable_dir(spark, "stream-ingest", key), table_path(root, "messages"))
+    stream = ingest.file_message_stream(spark, table_glob(root, "messages"),
+                                        max_files_per_trigger=FILES_PER_BATCH)
     query = ingest.start_ingest_stream(stream, _meter_loader(root), f"{out}/tables",
                                        f"{out}/checkpoint")
     query.awaitTermination()
@@ -69,7 +92,7 @@ def stream_last_seen_by_meter(spark: SparkSession, root: str) -> DataFrame:
 def _routed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     meter_lines = read_table(spark, root, "meter_lines")
-    return msg.route_messages(read_table(spark, root, "messages", spread_by="arrival_ts"),
+    return msg.route_messages(read_table(spark, root, "messages"),
                               resolve_meters(meter_lines), meter_row_bound=meter_lines.count())
 
 

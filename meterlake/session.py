@@ -21,6 +21,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    return use_micros(spark)
+
+
+def use_micros(spark: SparkSession) -> SparkSession:
+    """Write Parquet timestamps as microseconds, which carry the min/max
+    statistics that let a time filter skip files and row groups."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 
@@ -66,3 +73,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" in root:
         return f"{root}/{name}"
     return os.path.join(root, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def file_listing(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and modification time of the files at ``path``: itself, or
+    those in the folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return {f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files}

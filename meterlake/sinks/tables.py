@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.session import use_micros
+
 # Separator for single-column text exports written through the CSV writer.
 # It never occurs in the data, so the writer neither splits nor quotes.
 _UNUSED_SEP = "\u0001"
@@ -12,6 +14,7 @@ _UNUSED_SEP = "\u0001"
 
 def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Append rows; the table is created on first use.  A rerun appends again."""
+    use_micros(df.sparkSession)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,12 +23,14 @@ def append_table(df: DataFrame, target: str, partition_by: list[str] | None = No
 
 def replace_table(df: DataFrame, target: str) -> None:
     """Truncate and load: the target holds exactly ``df`` afterwards."""
+    use_micros(df.sparkSession)
     df.write.mode("overwrite").parquet(target)
 
 
 def copy_table(df: DataFrame, target: str) -> None:
     """Create ``target`` with the source's schema and rows; fails when the
     target already exists."""
+    use_micros(df.sparkSession)
     df.write.mode("errorifexists").parquet(target)
 
 
@@ -39,15 +44,10 @@ def cluster_by_time(df: DataFrame, target: str, time_col: str = "datetime",
     lets the range split rows that share one time, so a time stamp held by
     many rows does not end up in one task.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    try:
-        keys = [time_col] + ([tie_breaker] if tie_breaker and tie_breaker in df.columns else [])
-        ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-        ranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
+    use_micros(df.sparkSession)
+    keys = [time_col] + ([tie_breaker] if tie_breaker and tie_breaker in df.columns else [])
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
 
 
 def write_text_with_header(lines: DataFrame, target: str, header: str,

@@ -32,7 +32,6 @@ from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS, MESSAGE_SCHEMA, WIDE_SCHEMA
 from meterlake.session import use_utc
-from meterlake.sources.tables import spread_scan
 
 SINKS = ("enriched", "unknown_meter", "malformed")
 
@@ -103,7 +102,7 @@ def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root:
         spark = batch.sparkSession
         use_utc(spark)
         meter_lines = meter_loader(spark)
-        routed = msg.route_messages(spread_scan(batch, "arrival_ts"), resolve_meters(meter_lines),
+        routed = msg.route_messages(batch, resolve_meters(meter_lines),
                                     meter_row_bound=meter_lines.count()).persist()
         try:
             write_routed_batch(routed, out_root, batch_id)

@@ -161,7 +161,7 @@ def test_reading_gaps_bridge_days_and_ignore_repeats(spark):
     assert got == [("A", "2024-01-01 22:30:00", 95_400), ("A", "2024-01-03 01:59:59", 3_601)]
 
 
-def test_time_range_filter_is_a_superset_and_skips_impossible_bounds(spark):
+def test_time_range_filter_keeps_what_new_lines_can_touch(spark):
     from meterlake.operators.readings import time_range_of_lines
 
     from .rows import reading_lines_df
@@ -171,14 +171,12 @@ def test_time_range_filter_is_a_superset_and_skips_impossible_bounds(spark):
         "2024-13-27 25:00:00,1,M1",
     ])
     bounds = time_range_of_lines(lines)
-    assert bounds == ("2024-01-03 00:00:00", "2024-13-27 25:00:00")
+    assert tuple(bounds) == (1_704_240_000_000_000, 1_704_449_700_999_999)
     stored = wide_rows(spark, [
         ("2024-01-02 23:59:59.999999", 1.0, "A", "S", "heat", "kwh", None),
         ("2024-01-03 00:00:00", 2.0, "A", "S", "heat", "kwh", None),
         ("2024-02-01 00:00:00", 3.0, "A", "S", "heat", "kwh", None),
     ])
     kept = keyed.within_time_range(stored, "datetime", bounds)
-    assert sorted(r["consumption"] for r in kept.collect()) == [2.0, 3.0]
-    tight = keyed.within_time_range(stored, "datetime", ("2024-01-03 00:00:00", "2024-01-05 10:15:00"))
-    assert sorted(r["consumption"] for r in tight.collect()) == [2.0]
+    assert sorted(r["consumption"] for r in kept.collect()) == [2.0]
     assert keyed.within_time_range(stored, "datetime", None).count() == 0
