@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 LENGTH = 200
 GRAM = 64                       # bytes hashed for an anchor
 SPAN = LENGTH - GRAM + 1        # grams in a string of LENGTH bytes
-WIDE = 40                       # bytes in one symbol of a transform; a multiple of 8 that divides LENGTH
-SHARD = 1 << 18                 # bytes of text per shard
-MERGED = 1 << 21                # bytes of text merged at once, anchors kept whole
-ANCHOR_BUCKETS = 1024
+WIDE = 50                       # bytes in one symbol of a transform; at least 8, divides LENGTH
+BLOCK = 1 << 18                 # bytes of text hashed at once; longer texts are read in blocks
+SHARD = 1 << 15                 # bytes of text per shard
+MERGED = 1 << 18                # bytes of text merged at once, anchors kept whole
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -48,15 +48,14 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     if len(data) < LENGTH:
         return empty.view(np.uint64), empty, empty
     h = _gram_hashes(data)
-    bits = max(1, int(len(h)).bit_length())
-    # Of equal hashes the leftmost wins: positions fill the lowest bits.
-    v = (h >> np.uint64(bits) << np.uint64(bits)) | np.arange(len(h), dtype=np.uint64)
+    # Of equal upper halves the leftmost wins: positions fill the lower half.
+    v = (h >> np.uint64(32) << np.uint64(32)) | np.arange(len(h), dtype=np.uint64)
     # Minimum over SPAN neighbours from minima within blocks of that size.
     blocks = np.concatenate([v, np.full(-len(v) % SPAN, np.iinfo(np.uint64).max)]).reshape(-1, SPAN)
     to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     from_start = np.minimum.accumulate(blocks, axis=1).ravel()
     n = len(v) - SPAN + 1
-    place = (np.minimum(to_end[:n], from_start[SPAN - 1:SPAN - 1 + n]) & np.uint64((1 << bits) - 1)).astype(np.int64)
+    place = (np.minimum(to_end[:n], from_start[SPAN - 1:SPAN - 1 + n]) & np.uint64((1 << 32) - 1)).astype(np.int64)
     starts = np.arange(n)
     crossing = np.searchsorted(ends, starts, side="right") != np.searchsorted(ends, starts + LENGTH - 1, side="right")
     place[crossing] = -1
@@ -66,42 +65,51 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return h[place[first[real]]], first[real], count[real]
 
 
-def _text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return anchored_runs(np.frombuffer(text, np.uint8), np.array([len(text)]))
-
+def _emit_anchors(buckets: int):
+    """Every run's anchor, row and place (first start, then 8 bits for the number
+    of starts), packed by bucket of anchors."""
+
+    def packed(held):
+        rows, offsets, parts = zip(*held)
+        ends = np.cumsum([len(p) for p in parts])
+        anchors, first, count = anchored_runs(np.frombuffer(b"".join(parts), np.uint8), ends)
+        text = np.searchsorted(ends, first, side="right")
+        begin = np.array(offsets) - np.append(0, ends[:-1])
+        place = (first + begin[text]) << 8 | count
+        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        found, at = np.unique(bucket[order], return_index=True)
+        runs = np.column_stack([anchors.view(np.int64), np.array(rows)[text], place])[order]
+        return pa.record_batch(
+            [pa.array(found), pa.array([runs[a:b].tobytes() for a, b in zip(at, np.append(at[1:], len(order)))],
+                                       pa.binary())], names=["bucket", "runs"])
+
+    def emit(batches):
+        held, size = [], 0
+        for batch in batches:
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = memoryview(text.as_buffer())
+                for at in range(0, len(text) - LENGTH + 1, BLOCK):
+                    held.append((row, at, text[at:at + BLOCK + LENGTH - 1]))
+                    size += len(held[-1][2])
+                    if size >= BLOCK:
+                        yield packed(held)
+                        held, size = [], 0
+        if held:
+            yield packed(held)
 
-def _emit_anchors(batches):
-    """Anchors of all texts with their rows, packed by bucket."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, 512):
-            part = batch.slice(i, 512)
-            texts = [t.as_buffer() for t in part.column(1)]
-            ends = np.cumsum([t.size for t in texts])
-            anchors, first, _ = anchored_runs(np.frombuffer(b"".join(texts), np.uint8), ends)
-            if not len(anchors):
-                continue
-            rows = part.column(0).to_numpy(zero_copy_only=False)[np.searchsorted(ends, first, side="right")]
-            bucket = (anchors % np.uint64(ANCHOR_BUCKETS)).astype(np.uint16)
-            order = np.argsort(bucket, kind="stable")
-            found, at = np.unique(bucket[order], return_index=True)
-            cut = np.append(at, len(order))
-            packed = np.column_stack([anchors[order], rows[order].view(np.uint64)])
-            yield pa.record_batch(
-                [pa.array(found.astype(np.int64)), pa.array([packed[a:b].tobytes() for a, b in zip(cut, cut[1:])])],
-                names=["bucket", "anchors"])
+    return emit
 
 
 def _repeated_anchors(batches):
-    """``row, anchor`` of every anchor that occurs more than once."""
+    """The runs whose anchor occurs more than once."""
 
     def repeated(parts):
-        anchors, rows = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2).T
-        order = np.argsort(anchors)
-        a = anchors[order]
-        same = a[1:] == a[:-1]
-        twice = np.append(False, same) | np.append(same, False)
-        return pa.record_batch([pa.array(rows[order][twice].view(np.int64)), pa.array(a[twice].view(np.int64))],
-                               names=["row", "anchor"])
+        runs = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 3)
+        runs = runs[np.argsort(runs[:, 0])]
+        same = runs[1:, 0] == runs[:-1, 0]
+        anchor, row, place = runs[np.append(False, same) | np.append(same, False)].T
+        return pa.record_batch([pa.array(row), pa.array(anchor), pa.array(place)], names=["row", "anchor", "place"])
 
     bucket, parts = None, []
     for batch in batches:
@@ -115,34 +123,34 @@ def _repeated_anchors(batches):
         yield repeated(parts)
 
 
-def _pieces(with_text: bool):
-    """The text around each repeated anchor: a run's starts and the bytes that
-    their strings reach."""
+def _piece(text: bytes, place: int) -> bytes:
+    """The bytes that the strings of a run reach."""
+    return text[place >> 8:(place >> 8) + (place & 255) + LENGTH - 1]
 
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for row, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-                anchors, first, count = _text_runs(text)
-                for k in np.flatnonzero(np.isin(anchors.view(np.int64), wanted)):
-                    piece = text[first[k]:first[k] + count[k] + LENGTH - 1]
-                    rows.append((anchors[k].view(np.int64), hashlib.blake2b(piece, digest_size=16).digest(), row,
-                                 first[k], piece if with_text else None))
-                if len(rows) > 20_000:
-                    yield table(rows)
-                    rows = []
-            if rows:
-                yield table(rows)
-
-    def table(rows):
-        anchor, digest, row, start, piece = zip(*rows)
-        columns = [pa.array(anchor, pa.int64()), pa.array(digest, pa.binary())]
-        if with_text:
-            return pa.record_batch([*columns, pa.array(piece, pa.binary())], names=["anchor", "piece", "content"])
-        return pa.record_batch([*columns, pa.array(row, pa.int64()), pa.array(start, pa.int64())],
-                               names=["anchor", "piece", "row", "start"])
-
-    return cut
+
+def _name_pieces(batches):
+    """A digest of the text around each repeated anchor."""
+    for batch in batches:
+        row, text, runs = batch.column("row"), batch.column("text"), batch.column("runs")
+        size = runs.value_lengths().to_numpy()
+        anchor, place = (runs.flatten().field(k) for k in (0, 1))
+        at, digests, places = 0, [], place.to_pylist()
+        for t, n in zip(text.to_pylist(), size):
+            digests += [hashlib.blake2b(_piece(t, p), digest_size=16).digest() for p in places[at:at + n]]
+            at += n
+        yield pa.record_batch([anchor, pa.array(digests, pa.binary()), pa.array(np.repeat(row.to_numpy(), size)), place],
+                              names=["anchor", "piece", "row", "place"])
+
+
+def _fetch_pieces(batches):
+    """The bytes of the chosen pieces."""
+    for batch in batches:
+        rows = [(k["anchor"], k["piece"], k["n"], _piece(text, k["place"]))
+                for text, kinds in zip(batch.column("text").to_pylist(), batch.column("kinds").to_pylist())
+                for k in kinds]
+        anchor, piece, n, content = zip(*rows) if rows else ((),) * 4
+        yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(piece, pa.binary()), pa.array(n, pa.int64()),
+                               pa.array(content, pa.binary())], names=["anchor", "piece", "n", "content"])
 
 
 def _by_symbol(symbols: np.ndarray) -> np.ndarray:
@@ -189,18 +197,18 @@ def _rotations(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.arange(len(data)) - own
 
     def later(k: int) -> np.ndarray:
+        """The position ``k`` further on in each rotation, for ``k`` below any text's length."""
         place = inside + k
-        return own + np.where((place >= size) | (place < 0), place % size, place)
+        return own + place + np.where(place >= size, -size, np.where(place < 0, size, 0))
 
-    head = np.zeros(len(data), dtype=np.uint64)
-    for k in range(8):
-        head = (head << np.uint64(8)) | data[later(k)]
-    eight = symbol = np.unique(head, return_inverse=True)[1].astype(np.uint64)
-    known = 8
+    symbol, known = data.astype(np.uint64), 1
     while known < WIDE:
-        more, step = (symbol, known) if 2 * known <= WIDE else (eight, 8)
-        symbol = np.unique((symbol << np.uint64(32)) | more[later(known)], return_inverse=True)[1].astype(np.uint64)
+        # Two symbols side by side, or overlapping, name up to twice as many bytes.
+        step = min(known, WIDE - known)
+        symbol = (symbol << np.uint64(min(32, 8 * known))) | symbol[later(step)]
         known += step
+        if known >= 8:
+            symbol = np.unique(symbol, return_inverse=True)[1].astype(np.uint64)
     return symbol.astype(np.uint32), later(-WIDE), starts
 
 
@@ -214,10 +222,9 @@ def repeated_starts(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
     cuts = np.append(starts[np.flatnonzero(np.append(True, shard_of[1:] != shard_of[:-1]))], len(symbols))
     shards, places = [], []
     for a, b in zip(cuts, cuts[1:]):
-        # Sort the shard's rotations fully: all its symbols, last one first.
+        # Sort the shard's rotations by their first LENGTH bytes, last symbol first.
         order, blocks = np.arange(a, b), np.zeros(b - a, dtype=np.int64)
-        longest = int((ends - starts)[(starts >= a) & (starts < b)].max())
-        for _ in range(-(-longest // WIDE)):
+        for _ in range(LENGTH // WIDE):
             moved, blocks = _refine(before[order], blocks)
             order = back[order][moved]
         shards.append(before[order])
@@ -233,36 +240,27 @@ def repeated_starts(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
 
 
 def _compare_pieces(batches):
-    """Repeated starts of the distinct pieces, anchor by anchor, as runs."""
-    held, size = [], 0
+    """For every piece, the runs of bytes that its repeated strings cover.  Pieces
+    come anchor by anchor, so that those which can share a string meet."""
+
+    def compared(held):
+        _, pieces, counts, contents = zip(*held)
+        spans = []
+        for at in repeated_starts(contents, counts):
+            gap = np.flatnonzero(np.diff(at) > 1)
+            first, last = (at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)]) if len(at) else (at, at)
+            spans.append([{"begin": a, "end": b + LENGTH} for a, b in zip(first.tolist(), last.tolist())])
+        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        return pa.record_batch([pa.array(pieces, pa.binary()), pa.array(spans, kind)], names=["piece", "spans"])
 
-    def compared(rows):
-        several = {}
-        for anchor, *_ in rows:
-            several[anchor] = several.get(anchor, 0) + 1
-        # A piece alone with its anchor may still repeat itself.
-        merge = [r for r in rows if several[r[0]] > 1 or r[3] == 1]
-        found = dict(zip((r[1] for r in merge), repeated_starts([r[2] for r in merge], [r[3] for r in merge])
-                         if merge else ()))
-        out = []
-        for _, piece, content, n in rows:
-            at = found[piece] if piece in found else np.arange(len(content) - LENGTH + 1)
-            if len(at):
-                gap = np.flatnonzero(np.diff(at) > 1)
-                out += [(piece, a, b + LENGTH) for a, b in zip(at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)])]
-        piece, begin, end = zip(*out) if out else ((), (), ())
-        return pa.record_batch([pa.array(piece, pa.binary()), pa.array(begin, pa.int64()), pa.array(end, pa.int64())],
-                               names=["piece", "begin", "end"])
-
-    last = None
+    held, size = [], 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > MERGED and row[0] != last:
+            if size > MERGED and row[0] != held[-1][0]:
                 yield compared(held)
                 held, size = [], 0
-            last = row[0]
             held.append(row)
-            size += len(row[2])
+            size += len(row[3])
     if held:
         yield compared(held)
 
@@ -298,28 +296,43 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     removed runs.  Texts shorter than LENGTH stay whole.  Of repeated rows each
     is a copy of the other.  An empty table gives no rows.
 
-    Equal pieces are counted before the shuffle, so a passage that many documents
-    share is compared once; where it lies is joined back on narrow rows.
+    Equal pieces are counted by their digests, so a passage that many documents
+    share is compared once, and not at all where no other text has its anchor.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    buckets = max(1024, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # Rows with equal id and text lose the same bytes, so they can share a key.
-    rows = docs.select(F.xxhash64("doc_id", content).alias("row"), "doc_id", content.alias("text"))
-    anchors = (
-        rows.select("row", "text").mapInArrow(_emit_anchors, "bucket long, anchors binary")
+    rows = docs.select(F.xxhash64("doc_id", content).alias("row"), content.alias("text"), "doc_id")
+    runs = (
+        rows.select("row", "text").mapInArrow(_emit_anchors(buckets), "bucket long, runs binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_repeated_anchors, "row long, anchor long")
-        .groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+        .mapInArrow(_repeated_anchors, "row long, anchor long, place long")
+        .groupBy("row").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
+    )
+    # All three joins with the texts read this one shuffle.
+    texts = rows.repartition("row")
+    pieces = texts.join(runs, "row").mapInArrow(_name_pieces, "anchor long, piece binary, row long, place long")
+    kinds = pieces.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("at"))
+    several = kinds.groupBy("anchor").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a <> b")
+    chosen = (
+        kinds.join(several, "anchor", "left_semi").groupBy(F.col("at.row").alias("row"))
+        .agg(F.collect_list(F.struct("anchor", "piece", "n", F.col("at.place").alias("place"))).alias("kinds"))
     )
-    around = rows.join(anchors, "row").select("row", "text", "anchors")
-    where = around.mapInArrow(_pieces(False), "anchor long, piece binary, row long, start long")
     compared = (
-        around.mapInArrow(_pieces(True), "anchor long, piece binary, content binary")
-        .groupBy("anchor", "piece").agg(F.first("content").alias("content"), F.count(F.lit(1)).alias("n"))
+        texts.join(chosen, "row").mapInArrow(_fetch_pieces, "anchor long, piece binary, n long, content binary")
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_compare_pieces, "piece binary, begin long, end long")
+        .mapInArrow(_compare_pieces, "piece binary, spans array<struct<begin:long,end:long>>")
+    )
+    # A piece that was not compared is the only one with its anchor: all of it repeats.
+    start, count = F.shiftright("place", 8), F.col("place").bitwiseAND(255)
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), (count + LENGTH - 1).alias("end")))
+    spans = (
+        pieces.select("piece", "row", "place").join(compared, "piece", "left")
+        .select("row", start.alias("start"), F.explode(F.coalesce("spans", whole)).alias("span"))
+        .groupBy("row").agg(F.collect_set(F.struct(
+            (F.col("start") + F.col("span.begin")).alias("begin"),
+            (F.col("start") + F.col("span.end")).alias("end"))).alias("spans"))
     )
-    spans = where.join(compared, "piece").groupBy("row").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("spans"))
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
