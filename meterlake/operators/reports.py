@@ -9,6 +9,8 @@ partial row per task, not its readings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -201,19 +203,64 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 3_600) -> DataFrame
     return pairs.withColumn("gap_s", gap_s).where(micros > F.lit(min_gap_seconds * 1_000_000))
 
 
-def scaled_daily_totals(readings: DataFrame) -> DataFrame:
+def scaled_daily_totals(readings: DataFrame, day: Column | None = None) -> DataFrame:
     """Daily consumption per site, type and unit with each row's multiplier
     applied, for billing.
 
     A multiplier of -1 marks one that could not be read: such rows add nothing
     and are counted in ``unscaled_readings``; a group of only such rows has a
-    null total.
+    null total.  ``day`` is the UTC date unless another one is given.
     """
+    day = utc_date(F.col("datetime")) if day is None else day
     known = F.col("multiplier") != -1
     return readings.groupBy(
-        "record_number", "sensor_type", "unit", F.to_date("datetime").alias("day")
+        "record_number", "sensor_type", "unit", day.alias("day")
     ).agg(
         F.sum(F.when(known, F.col("consumption") * F.col("multiplier"))).alias("total_consumption"),
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(~known, 1)).alias("unscaled_readings"),
     )
+
+
+def weekly_forecast(readings: DataFrame, cutoff: dt.date, weekday_weight: float = 0.5) -> DataFrame:
+    """Expected consumption per site, type and unit on the seven days from
+    ``cutoff`` on, for groups with readings on at least 7 of the 28 days before.
+
+    A day's forecast lies between the group's mean daily total and its mean on
+    the same weekday, ``weekday_weight`` of the way.  Only the 28 days are read.
+    """
+    site = ["record_number", "sensor_type", "unit"]
+    start, end = (F.lit(f"{d} 00:00:00").cast("timestamp") for d in (cutoff - dt.timedelta(28), cutoff))
+    history = readings.where((F.col("datetime") >= start) & (F.col("datetime") < end))
+    totals = history.groupBy(*site, utc_date(F.col("datetime")).alias("day")).agg(F.sum("consumption").alias("total"))
+    finite = F.when(F.abs("total") < float("inf"), F.col("total"))
+    weekday = F.pmod(F.datediff("day", F.lit(cutoff)), F.lit(7))
+    groups = totals.groupBy(*site).agg(
+        F.count(F.lit(1)).alias("days"), F.coalesce(F.avg(finite), F.lit(0.0)).alias("mean"),
+        F.array(*[F.avg(F.when(weekday == n, finite)) for n in range(7)]).alias("same_weekday"),
+    )
+    ahead = groups.where("days >= 7").select(*site, "mean", F.posexplode("same_weekday").alias("n", "same"))
+    step = F.coalesce(F.col("same"), F.col("mean")) - F.col("mean")
+    return ahead.select(*site, F.date_add(F.lit(cutoff), F.col("n")).alias("day"),
+                        (F.col("mean") + weekday_weight * step).alias("forecast"))
+
+
+def unusual_days(readings: DataFrame, factor: float = 3, window: int = 28, min_days: int = 7) -> DataFrame:
+    """Days on which a meter's total exceeds ``factor`` times its usual total: the
+    median over its days with readings among the ``window`` days before.
+
+    At least ``min_days`` such days are needed.  A reading stored twice with the
+    same value counts once.  The window holds one row per meter and day.
+    """
+    meter = ["record_name", "sensor_type", "meter_id", "unit"]
+    totals = (
+        readings.select(*meter, "datetime", "consumption").distinct()
+        .groupBy(*meter, utc_date(F.col("datetime")).alias("day")).agg(F.sum("consumption").alias("total"))
+    )
+    before = Window.partitionBy(*meter).orderBy(F.unix_date("day")).rangeBetween(-window, -1)
+    return (
+        totals.withColumn("usual", F.percentile("total", F.lit(0.5)).over(before))
+        .withColumn("earlier_days", F.count(F.lit(1)).over(before))
+        .where((F.col("earlier_days") >= min_days) & (F.col("total") > factor * F.col("usual")))
+        .select(*meter, "day", "total", "usual", "earlier_days")
+    )

@@ -151,6 +151,21 @@ def _field_value(v: Column, key: str, name: str, dtype: str) -> Column:
     return value.alias(name)
 
 
+def weather_hours(docs: DataFrame, *keep: str) -> DataFrame:
+    """One typed row per usable hourly entry, with the columns ``keep`` of its
+    document, the entry's ``hour_index`` and the first daily entry's values.
+    Times are epoch seconds."""
+    parsed = _parsed(docs, *keep)
+    daily = _first_daily(F.col("_v"))
+    pairs = F.transform(_hours(F.col("_v")), lambda h: F.struct(h.alias("h"), daily.alias("d")))
+    exploded = parsed.select(*keep, F.posexplode(pairs).alias("hour_index", "_p"))
+    h, d = F.col("_p.h"), F.col("_p.d")
+    return exploded.where(_hour_ok(h) & _daily_ok(d)).select(
+        *keep, F.col("hour_index").cast("int").alias("hour_index"),
+        *[_field_value(h, k, n, t) for k, n, t, _ in HOURLY_FIELDS],
+        *[_field_value(d, k, n, t) for k, n, t, _ in DAILY_FIELDS])
+
+
 def flatten_weather(docs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One 29-field row per hourly entry of every readable document, with the
     document's first daily entry copied onto it.
@@ -161,16 +176,7 @@ def flatten_weather(docs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     JSON object has no hourly array and so gives no rows.  Each body is
     parsed once; every hour is exploded together with the daily entry.
     """
-    parsed = _parsed(docs, "doc_id")
-    daily = _first_daily(F.col("_v"))
-    pairs = F.transform(_hours(F.col("_v")), lambda h: F.struct(h.alias("h"), daily.alias("d")))
-    exploded = parsed.select("doc_id", F.posexplode(pairs).alias("hour_index", "_p"))
-    h, d = F.col("_p.h"), F.col("_p.d")
-    kept = exploded.where(_hour_ok(h) & _daily_ok(d))
-    cols = [F.col("doc_id"), F.col("hour_index").cast("int").alias("hour_index")]
-    cols += [_field_value(h, k, n, t) for k, n, t, _ in HOURLY_FIELDS]
-    cols += [_field_value(d, k, n, t) for k, n, t, _ in DAILY_FIELDS]
-    flat = kept.select(*cols)
+    flat = weather_hours(docs, "doc_id")
     flat = flat.withColumn("hourly_timestamp", local_time(F.col("hourly_time"), tz))
     flat = flat.withColumn("daily_date", local_time(F.col("daily_time"), tz))
     return flat.select(*FLAT_COLUMNS)

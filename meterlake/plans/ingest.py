@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import keyed, meters, readings, reports
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
-from meterlake.session import checkpoint_root, use_utc
+from meterlake.session import checkpoint_root, fresh_dir, path_exists, use_utc
 from meterlake.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
@@ -159,3 +161,46 @@ def read_meter_snapshot(spark: SparkSession, target_root: str) -> DataFrame:
     newest = versions.agg(F.max("v")).first()[0]
     current = spark.read.text(f"{target_root.rstrip('/')}/v={newest}")
     return number_lines(current).select(F.col("line_id").alias("line_no"), "line")
+
+
+def nightly_ingest_run(spark: SparkSession, root: str, run_at: str = DEFAULT_AS_OF, target: str | None = None,
+                       quarantine: str | None = None, meter_files: str | None = None) -> DataFrame:
+    """The nightly run: publish the meter file, ingest the reading files through
+    it, append what is not stored yet, set the rest aside, and report per site folder.
+
+    New readings go to the reading table ``target``, rejected lines to
+    ``quarantine`` and the meter file to ``meter_files``; each is a new work
+    folder unless named.  Readings in ``root`` or ``target`` count as stored, so
+    a second run with the same ``target`` adds nothing.
+    """
+    from meterlake.sinks.tables import append_table
+
+    use_utc(spark)
+    work = fresh_dir(spark, "nightly")
+    target, quarantine = target or f"{work}/readings", quarantine or f"{work}/rejects"
+    meter_files = meter_files or f"{work}/meters"
+    version = f"{time.time_ns() // 1_000_000:015d}"
+    publish_meter_snapshot(spark, read_table(spark, root, "meter_lines"), meter_files, version, run_at)
+    published = read_meter_snapshot(spark, meter_files)
+
+    lines = read_table(spark, root, "reading_lines")
+    routed = readings.route_reading_lines(lines, meters.resolve_meters(published), meter_row_bound=published.count())
+    keys = ["datetime", "meter_id"]
+    stored = read_table(spark, root, "meter_readings").select(*keys)
+    if path_exists(spark, target):
+        stored = stored.unionByName(spark.read.parquet(target).select(*keys))
+    stored = keyed.within_time_range(stored, "datetime", readings.time_range_of_lines(lines))
+    rows = routed.where("reason IS NULL").select("path", *readings.accepted(routed).columns)
+    new = keyed.insert_ignore(rows, stored, keys, "line_id").checkpoint()
+    append_table(new.drop("path", "line_id"), target)
+    append_table(readings.rejected(routed), quarantine)
+
+    folder = F.substring_index("path", "/", 1).alias("site_folder")
+    unknown = F.when(F.col("reason") == "unknown_meter", F.col("meter_id"))
+    seen = routed.groupBy(folder).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected"),
+        F.countDistinct(unknown).alias("unknown_meters"))
+    added = F.coalesce("added", F.lit(0))
+    return seen.join(new.groupBy(folder).agg(F.count(F.lit(1)).alias("added")), "site_folder", "left").select(
+        "site_folder", "lines", added.alias("added"), (F.col("lines") - F.col("rejected") - added).alias("known"),
+        "rejected", "unknown_meters")

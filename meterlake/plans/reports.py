@@ -109,3 +109,14 @@ def meter_reading_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 3_
 def site_consumption_with_multiplier(spark: SparkSession, root: str) -> DataFrame:
     """Daily consumption per site and unit as billed: with the meters' multipliers."""
     return reports.scaled_daily_totals(_readings(spark, root))
+
+
+def forecast_site_consumption(spark: SparkSession, root: str, cutoff: str = "2024-03-25") -> DataFrame:
+    """Expected daily consumption per site for the week from ``cutoff`` on."""
+    return reports.weekly_forecast(_readings(spark, root), dt.date.fromisoformat(cutoff))
+
+
+def unusual_consumption_days(spark: SparkSession, root: str, factor: float = 3, window: int = 28,
+                             min_days: int = 7) -> DataFrame:
+    """Days on which a meter used far more than usual, for the analysts' alerts."""
+    return reports.unusual_days(_readings(spark, root), factor, window, min_days)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators import keyed
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
-from meterlake.session import file_listing, path_exists, stable_dir, use_utc
+from meterlake.session import checkpoint_root, file_listing, path_exists, stable_dir, use_utc
 from meterlake.sources.tables import read_table, table_glob, table_path
 from meterlake.schemas import ATTRIBUTE_COLUMNS
-from meterlake.streaming import ingest, last_seen
+from meterlake.sinks.tables import append_table
+from meterlake.streaming import broker, ingest, last_seen
 
 ENRICHED_READING_COLUMNS = ["datetime", "consumption", "meter_id", *ATTRIBUTE_COLUMNS]
 
@@ -147,3 +149,38 @@ def stream_route_mismatches(spark: SparkSession, root: str) -> DataFrame:
     out = run_ingest_stream(spark, root)
     return msg.route_mismatches(stored_routes(spark, f"{out}/tables"),
                                 _routed(spark, root).select("msg_seq", "route"))
+
+
+def _new_readings(messages: DataFrame, meter_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = msg.mergeable_readings(messages, resolve_meters(meter_lines), meter_lines.count())
+    near = keyed.within_bounds_of(stored, msg.parse_messages(messages), "datetime")
+    return keyed.insert_ignore(rows, near, ["datetime", "meter_id"], "msg_seq")
+
+
+def merge_stream_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed readings that the reading table lacks, including those whose
+    meter was listed only after they arrived."""
+    use_utc(spark)
+    return _new_readings(*(read_table(spark, root, t) for t in ("messages", "meter_lines", "meter_readings")))
+
+
+def merge_stream_job(spark: SparkSession, messages: DataFrame, meter_lines: DataFrame, target: str) -> int:
+    """Append to the reading table ``target`` the streamed readings it lacks;
+    returns how many.  A rerun adds none."""
+    use_utc(spark)
+    checkpoint_root(spark)
+    new = _new_readings(messages, meter_lines, spark.read.parquet(target)).drop("msg_seq", "recovered").checkpoint()
+    append_table(new, target)
+    return new.count()
+
+
+def stream_ingest_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Every broker record once, with its route, as stored by the stream."""
+    use_utc(spark)
+    base = stable_dir(spark, "broker-ingest", os.path.abspath(root))
+    out = _current_output(spark, base, table_path(root, "broker_records"))
+    records = (spark.readStream.schema(broker.RECORD_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+               .option("pathGlobFilter", "*.parquet").parquet(table_glob(root, "broker_records")))
+    broker.start_broker_ingest(records, _meter_loader(root), f"{out}/records", f"{out}/checkpoint").awaitTermination()
+    return broker.read_records(spark, f"{out}/records").select(
+        "broker_partition", "broker_offset", "arrival_ts", "day", "route", "reason", "datetime", "consumption", "meter_id")

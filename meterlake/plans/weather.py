@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import weather
+from meterlake.operators import site_weather, weather
 from meterlake.session import use_utc
 from meterlake.sinks.tables import write_json_lines, write_text_lines
 from meterlake.sources.tables import read_table
@@ -80,3 +80,15 @@ def write_compacted_docs(spark: SparkSession, docs: DataFrame, target: str,
     total = compacted.count()
     files = max(1, -(-total // docs_per_file))
     write_text_lines(compacted.repartition(files).select("json"), target, docs_per_file)
+
+
+def weather_per_reading_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's hourly consumption with the weather of that hour."""
+    docs = _docs(spark, root)
+    return site_weather.hourly_consumption_with_weather(read_table(spark, root, "meter_readings"), docs)
+
+
+def site_energy_signature(spark: SparkSession, root: str) -> DataFrame:
+    """How each site's daily consumption depends on outdoor temperature."""
+    docs = _docs(spark, root)
+    return site_weather.energy_signature(read_table(spark, root, "meter_readings"), docs)
