@@ -1,13 +1,16 @@
 """Near-duplicate embeddings by a refined neighbour graph.
 
-Random cuts of the space give every vector its first neighbours.  Rounds of
-neighbour-of-neighbour comparisons improve the lists.  Pairs at or above the
-threshold are links; the lists of linked vectors are then enlarged to their whole
-group, so a vector with more links than its list holds loses none of them.
+Equal vectors are one vector with a count.  Random cuts of the space give every
+vector its first neighbours.  Rounds of neighbour-of-neighbour comparisons improve
+the lists.  Pairs at or above the threshold are links and join vectors to groups.
+A list full of links may hide others, so it is enlarged: the search goes on with
+as many neighbours outside the vector's own group, until no groups are joined.
+All pairs within a group are then compared to count the links.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +25,7 @@ NEIGHBOURS = 6
 CUTS = 4            # independent random cuts of the space
 CELL = 1000         # vectors aimed at per cell of a cut
 TILE = 1024         # vectors compared with one another at once
-AROUND = 24         # list members compared around one vector, nearest first
+AROUND = 24         # list members compared around one vector, inside and outside its group each
 
 
 def _unit_vectors(batches):
@@ -43,23 +46,26 @@ def _unit_vectors(batches):
                               names=["vec_id", "kind", "unit"])
 
 
-def _cell_codes(bits: dict[str, int]):
-    """Rows per cut with the signs of the vector's products with random vectors."""
+def _cell_codes(bits: dict[str, int], seed: int):
+    """Rows per cut with the signs of the vector's products with random vectors,
+    for the kinds in ``bits``."""
 
     def cut(batches):
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = []
-            for vec_id, kind, unit in zip(*(c.to_pylist() for c in batch.columns)):
+            for vec_id, joined, kind, unit in zip(*(c.to_pylist() for c in batch.columns)):
+                if kind not in bits:
+                    continue
                 x = np.frombuffer(unit)
                 if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng(len(x)).standard_normal((CUTS, 62, len(x)))
+                    planes[len(x)] = np.random.default_rng((len(x), seed)).standard_normal((CUTS, 62, len(x)))
                 n = bits[kind]
                 signs = planes[len(x)][:, :n] @ x > 0
-                rows += [(vec_id, f"{kind}/{c}/{s.tobytes().hex()}", unit) for c, s in enumerate(signs)]
-            ids, cells, units = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(cells, pa.string()),
-                                   pa.array(units, pa.binary())], names=["vec_id", "cell", "unit"])
+                rows += [(vec_id, joined, f"{kind}/{c}/{s.tobytes().hex()}", unit) for c, s in enumerate(signs)]
+            ids, groups, cells, units = zip(*rows) if rows else ((), (), (), ())
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(groups, pa.int64()), pa.array(cells, pa.string()),
+                                   pa.array(units, pa.binary())], names=["vec_id", "joined", "cell", "unit"])
 
     return cut
 
@@ -83,65 +89,131 @@ def _matrix(units: tuple[bytes, ...]) -> np.ndarray:
     return np.frombuffer(b"".join(units)).reshape(len(units), -1)
 
 
-_EDGES = "u long, v long, cosine double"
+_EDGES = "u long, v long, cosine double, inside boolean"
 
 
-def _edge_batches(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _edge_batches(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    names = ["u", "v", "cosine", "inside"]
     held, n = [], 0
     for edges in found:
         held.append(edges)
         n += len(edges[0])
         if n > 50_000:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names=["u", "v", "cosine"])
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names=names)
             held, n = [], 0
     if n:
-        yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names=["u", "v", "cosine"])
+        yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*held)], names=names)
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector its ``k`` nearest others here."""
+def _nearest(ids: np.ndarray, groups: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each vector its nearest others here, outside its group and inside."""
     cosines = units @ units.T
     np.fill_diagonal(cosines, -2)
-    k = min(k, len(ids) - 1)
-    best = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), int)
-    rows = np.repeat(np.arange(len(ids)), k)
-    return ids[rows], ids[best.ravel()], cosines[rows, best.ravel()]
+    same = groups[:, None] == groups
+    k = min(NEIGHBOURS, len(ids) - 1)
+    for inside in (False, True) if k else ():
+        if inside and same.sum() == len(ids):
+            break  # every vector is its own group
+        near = np.where(same == inside, cosines, -2)
+        best = np.argpartition(-near, k - 1, axis=1)[:, :k].ravel()
+        rows = np.repeat(np.arange(len(ids)), k)
+        real = near[rows, best] > -2
+        rows, best = rows[real], best[real]
+        yield ids[rows], ids[best], cosines[rows, best], np.full(len(rows), inside)
 
 
-def _compare_cells(batches):
-    return _edge_batches(_nearest(np.array(ids), _matrix(units), NEIGHBOURS)
-                         for _, ids, units in _groups(batches, TILE))
+def _compare(most: int | None = None):
+    """Compare the vectors of each run of equal keys with one another."""
 
+    def compare(batches):
+        return _edge_batches(
+            edges for _, ids, groups, units in _groups(batches, most)
+            for edges in _nearest(np.array(ids), np.array(groups), _matrix(units)))
 
-def _compare_around(batches):
-    """Compare the nearest list members around each vector with one another."""
-    return _edge_batches(_nearest(np.array(ids[:AROUND]), _matrix(units[:AROUND]), NEIGHBOURS)
-                         for _, _, ids, units in _groups(batches) if len(ids) > 1)
+    return compare
+
+
+def _nearest_first(edges: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest neighbours of each vector, outside its group and inside."""
+    nearest = Window.partitionBy("u", "inside").orderBy(F.col("cosine").desc(), "v")
+    return edges.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= most).drop("place")
 
 
 def _best(edges: DataFrame) -> DataFrame:
-    nearest = Window.partitionBy("u").orderBy(F.col("cosine").desc(), "v")
-    return (
-        edges.groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
-        .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEIGHBOURS).drop("place")
-    )
+    return _nearest_first(edges.groupBy("u", "v", "inside").agg(F.max("cosine").alias("cosine")), NEIGHBOURS)
+
+
+def _neighbours(rows: DataFrame, bits: dict[str, int], seed: int, threshold: float, most_rounds: int) -> DataFrame:
+    """Neighbour lists ``u, v, cosine, inside`` of ``rows`` (``vec_id, joined, kind,
+    unit``), where ``joined`` names the group that a vector belongs to so far."""
+    cells = rows.mapInArrow(_cell_codes(bits, seed), "vec_id long, joined long, cell string, unit binary")
+    # A crowded cell is dealt to several tasks, by parts of about a tile.
+    parts = F.broadcast(cells.groupBy("cell").count().where(F.col("count") > 2 * TILE).select(
+        F.col("cell").alias("crowded"), F.ceil(F.col("count") / TILE).alias("parts")))
+    part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
+    graph = stored(_best(
+        cells.join(parts, F.col("cell") == F.col("crowded"), "left")
+        .select(F.xxhash64("cell", part).alias("cell"), "vec_id", "joined", "unit")
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(TILE), _EDGES)))
+
+    new_link = (F.col("cosine") >= threshold) & ~F.col("inside")
+    links = graph.where(new_link).count()
+    for _ in range(most_rounds):
+        members = graph.unionByName(
+            graph.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine", "inside")).distinct()
+        compared = (
+            _nearest_first(members, AROUND).join(rows, F.col("v") == F.col("vec_id")).select("u", "v", "joined", "unit")
+            .repartition("u").sortWithinPartitions("u").mapInArrow(_compare(), _EDGES))
+        graph = stored(_best(graph.unionByName(compared)))
+        now = graph.where(new_link).count()
+        if now - links <= links / 1000:
+            break
+        links = now
+    return graph
+
+
+def _joined_groups(single: DataFrame, threshold: float, most_rounds: int) -> DataFrame:
+    """``node, component`` of every vector in ``single`` (``vec_id, kind, unit``,
+    no two equal) that has links."""
+    rows = single.select("vec_id", F.col("vec_id").alias("joined"), "kind", "unit")
+    links = groups = None
+    for seed in itertools.count():
+        # One number per label, which bounds this list; a label in one group is done.
+        sizes = {r["kind"]: r["n"] for r in rows.groupBy("kind").agg(
+            F.count(F.lit(1)).alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"))
+            .where("low < high").collect()}
+        if not sizes and groups is not None:
+            return groups
+        bits = {kind: min(62, max(0, int(np.ceil(np.log2(n / CELL))))) for kind, n in sizes.items()}
+        graph = _neighbours(rows, bits, seed, threshold, most_rounds)
+        found = graph.where((F.col("cosine") >= threshold) & ~F.col("inside"))
+        new = found.select(F.col("u").alias("a"), F.col("v").alias("b"))
+        if groups is not None and new.isEmpty():
+            return groups
+        links = new if links is None else links.unionByName(new)
+        groups = stored(connected_components(links))
+        # Only between two vectors whose lists are full of links can one be missing.
+        full = found.groupBy("u").count().where(F.col("count") >= NEIGHBOURS).select("u")
+        rows = stored(rows.drop("joined").join(full, F.col("vec_id") == F.col("u"), "left_semi")
+                      .join(groups, F.col("vec_id") == F.col("node"))
+                      .select("vec_id", F.col("component").alias("joined"), "kind", "unit"))
 
 
 def _count_links(threshold: float):
     """Links of each vector within one pair of tiles of its group."""
 
     def count(batches):
-        for _, ids, tiles, units in _groups(batches):
-            ids, tiles, x = np.array(ids), np.array(tiles), _matrix(units)
+        for _, ids, tiles, copies, units in _groups(batches):
+            ids, tiles, copies, x = np.array(ids), np.array(tiles), np.array(copies), _matrix(units)
             n = np.zeros(len(ids), dtype=np.int64)
             first, second = (np.flatnonzero(tiles == t) for t in (tiles.min(), tiles.max()))
             for i in range(0, len(first), TILE):
                 near = x[first[i:i + TILE]] @ x[second].T >= threshold
-                n[first[i:i + TILE]] += near.sum(1)
-                if tiles.min() != tiles.max():
-                    n[second] += near.sum(0)
-            if tiles.min() == tiles.max():
-                n -= 1  # each vector met itself
+                if tiles.min() == tiles.max():
+                    near[np.arange(len(near)), np.arange(i, i + len(near))] = False  # each vector met itself
+                else:
+                    n[second] += copies[first[i:i + TILE]] @ near
+                n[first[i:i + TILE]] += near @ copies[second]
             yield pa.record_batch([pa.array(ids), pa.array(n)], names=["vec_id", "n"])
 
     return count
@@ -162,49 +234,27 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, most_rounds: int =
     """
     rows = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
                   .where("vec_id is not null").mapInArrow(_unit_vectors, "vec_id long, kind string, unit binary"))
-    # One number per label, which bounds this list.
-    sizes = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
-    bits = {kind: min(62, max(0, int(np.ceil(np.log2(n / CELL))))) for kind, n in sizes.items()}
-    cells = rows.mapInArrow(_cell_codes(bits), "vec_id long, cell string, unit binary")
-    # A crowded cell is dealt to several tasks, by parts of about a tile.
-    parts = F.broadcast(cells.groupBy("cell").count().where(F.col("count") > 2 * TILE).select(
-        F.col("cell").alias("crowded"), F.ceil(F.col("count") / TILE).alias("parts")))
-    part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
-    graph = stored(_best(
-        cells.join(parts, F.col("cell") == F.col("crowded"), "left")
-        .select(F.xxhash64("cell", part).alias("cell"), "vec_id", "unit")
-        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells, _EDGES)))
-
-    links = graph.where(F.col("cosine") >= threshold).count()
-    for _ in range(most_rounds):
-        members = graph.unionByName(graph.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine")).distinct()
-        near = Window.partitionBy("u").orderBy(F.col("cosine").desc(), "v")
-        around = members.withColumn("place", F.row_number().over(near)).where(F.col("place") <= AROUND)
-        compared = (
-            around.join(rows, F.col("v") == F.col("vec_id")).select("u", "place", "v", "unit")
-            .repartition("u").sortWithinPartitions("u", "place").mapInArrow(_compare_around, _EDGES))
-        graph = stored(_best(graph.unionByName(compared)))
-        now = graph.where(F.col("cosine") >= threshold).count()
-        if now - links <= links / 1000:
-            break
-        links = now
-
-    groups = stored(connected_components(
-        graph.where(F.col("cosine") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))))
+    single = stored(rows.groupBy("kind", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+    groups = _joined_groups(single, threshold, most_rounds)
     tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
     own = F.pmod(F.xxhash64("node"), F.col("tiles"))
     counted = (
         groups.join(tiles, "component").select("component", "node", own.alias("tile"),
                                                F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .join(rows, F.col("node") == F.col("vec_id"))
+        .join(single, F.col("node") == F.col("vec_id"))
         .select(F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"),
-                "vec_id", "tile", "unit")
+                "vec_id", "tile", "copies", "unit")
         .repartition("pair").sortWithinPartitions("pair")
         .mapInArrow(_count_links(threshold), "vec_id long, n long")
-        .groupBy(F.col("vec_id").alias("linked")).agg(F.sum("n").alias("n_links")))
-    named = groups.join(counted, F.col("node") == F.col("linked")).select("node", "component", "n_links")
+        .groupBy(F.col("vec_id").alias("linked")).agg(F.sum("n").alias("others")))
+    # Stored, so that adaptive execution can split the rows of a vector with very many copies.
+    named = stored(
+        single.join(groups, F.col("vec_id") == F.col("node"), "left").join(counted, F.col("node") == F.col("linked"), "left")
+        .select("kind", "unit", F.coalesce("component", "vec_id").alias("component"),
+                (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = rows.join(named, ["kind", "unit"]).select(F.col("vec_id").alias("node"), "component", "n_links")
     return (
-        vectors.select("vec_id").join(named, F.col("vec_id") == F.col("node"), "left")
+        vectors.select("vec_id").join(found, F.col("vec_id") == F.col("node"), "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -212,6 +212,38 @@ def test_vectors_match_brute_force(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def brute_force_links(data: list[tuple], threshold: float = 0.93) -> dict[int, tuple[int, int]]:
+    """Links and component of each ``(vec_id, embedding, label)`` by comparing all pairs."""
+    x = np.array([v for _, v, _ in data])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    kinds = np.array([k for *_, k in data])
+    near = (x @ x.T >= threshold) & (kinds[:, None] == kinds)
+    ids = np.array([i for i, *_ in data])
+    group = ids
+    while True:
+        low = np.where(near, group, ids.max()).min(1)
+        if (low == group).all():
+            return {int(i): (int(n) - 1, int(g)) for i, n, g in zip(ids, near.sum(1), group)}
+        group = low
+
+
+def vector_links(spark, data: list[tuple]) -> dict[int, tuple[int, int]]:
+    df = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
+    return {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df).collect()}
+
+
+def test_tight_groups_near_each_other_are_one_component(spark):
+    draw = np.random.default_rng(6)
+    data = []
+    for label in range(20):
+        a, b = np.linalg.qr(draw.standard_normal((16, 2)))[0].T
+        for centre in (a, 0.95 * a + np.sqrt(1 - 0.95 ** 2) * b):
+            data += [(len(data) + i, (centre + draw.standard_normal(16) * 0.002).tolist(), label) for i in range(9)]
+    want = brute_force_links(data)
+    assert set(want.values()) == {(17, 18 * label) for label in range(20)}
+    assert vector_links(spark, data) == want
+
+
 def test_toxicity_is_learnt_from_labels(spark, none):
     bad = ["worthlessly", "scoundrels", "abominable"]  # made-up marks of the toxic class
     texts = [prose(80, i) + (f" {bad[i // 12 % 3]} " * 2 + prose(40, i + 999) if i % 4 == 0 else "") for i in range(900)]
