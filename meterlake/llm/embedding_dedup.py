@@ -25,6 +25,7 @@ NEIGHBOURS = 6
 CUTS = 4            # independent random cuts of the space
 CELL = 1000         # vectors aimed at per cell of a cut
 TILE = 1024         # vectors compared with one another at once
+SHARED = 32         # vectors of a crowded cell that all its parts hold
 AROUND = 24         # list members compared around one vector, inside and outside its group each
 
 
@@ -147,14 +148,19 @@ def _neighbours(rows: DataFrame, bits: dict[str, int], seed: int, threshold: flo
     """Neighbour lists ``u, v, cosine, inside`` of ``rows`` (``vec_id, joined, kind,
     unit``), where ``joined`` names the group that a vector belongs to so far."""
     cells = rows.mapInArrow(_cell_codes(bits, seed), "vec_id long, joined long, cell string, unit binary")
-    # A crowded cell is dealt to several tasks, by parts of about a tile.
-    parts = F.broadcast(cells.groupBy("cell").count().where(F.col("count") > 2 * TILE).select(
-        F.col("cell").alias("crowded"), F.ceil(F.col("count") / TILE).alias("parts")))
-    part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
+    # A crowded cell is dealt to several tasks, by parts of about a tile.  The cell's
+    # name, which differs between cuts, seeds the deal; a few vectors are in all parts.
+    crowds = F.broadcast(cells.groupBy("cell").count().where(F.col("count") > 2 * TILE).select(
+        F.col("cell").alias("crowded"), "count", F.ceil(F.col("count") / TILE).alias("parts")))
+    part = (
+        F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long")))
+        .when(F.pmod(F.xxhash64("vec_id", "cell", F.lit(1)), "count") < SHARED, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("vec_id", "cell"), "parts"))))
     graph = stored(_best(
-        cells.join(parts, F.col("cell") == F.col("crowded"), "left")
-        .select(F.xxhash64("cell", part).alias("cell"), "vec_id", "joined", "unit")
-        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(TILE), _EDGES)))
+        cells.join(crowds, F.col("cell") == F.col("crowded"), "left")
+        .select("cell", F.explode(part).alias("part"), "vec_id", "joined", "unit")
+        .select(F.xxhash64("cell", "part").alias("cell"), "vec_id", "joined", "unit")
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(3 * TILE), _EDGES)))
 
     new_link = (F.col("cosine") >= threshold) & ~F.col("inside")
     links = graph.where(new_link).count()

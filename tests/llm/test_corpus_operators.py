@@ -244,6 +244,13 @@ def test_tight_groups_near_each_other_are_one_component(spark):
     assert vector_links(spark, data) == want
 
 
+def test_thousands_of_near_and_equal_vectors_are_one_component(spark):
+    draw = np.random.default_rng(7)
+    centre = draw.standard_normal(16)
+    data = [(i, (centre + draw.standard_normal(16) * 0.01 * (i % 2)).tolist(), 1) for i in range(9000)]
+    assert set(vector_links(spark, data).values()) == {(8999, 0)}
+
+
 def test_toxicity_is_learnt_from_labels(spark, none):
     bad = ["worthlessly", "scoundrels", "abominable"]  # made-up marks of the toxic class
     texts = [prose(80, i) + (f" {bad[i // 12 % 3]} " * 2 + prose(40, i + 999) if i % 4 == 0 else "") for i in range(900)]
