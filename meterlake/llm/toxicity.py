@@ -87,15 +87,19 @@ def _dictionaries(texts: list[bytes], toxic: np.ndarray) -> tuple[bytes, bytes]:
     return toxic_words + shared, ordinary + shared
 
 
-def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
-    """A model from labelled texts.  Two thirds build the dictionaries, the rest
-    calibrates.  With fewer than ten documents of either class there is nothing
-    to learn and every text gets the share of toxic documents as its score."""
+def fit_toxicity(texts: list[bytes], toxic: list[int], counts: tuple[int, int] | None = None) -> ToxicityModel:
+    """A model from labelled texts.  Two thirds of each class build the dictionaries,
+    the rest calibrates.  ``counts`` are the ordinary and toxic documents that the
+    texts were drawn from, if not in these shares; scores hold for those.  With fewer
+    than ten documents of either class there is nothing to learn and every text gets
+    the share of toxic documents as its score."""
     labels = np.array(toxic, dtype=bool)
+    ordinary_docs, toxic_docs = counts or (int((~labels).sum()), int(labels.sum()))
     if min(labels.sum(), (~labels).sum()) < 10:
-        rate = (labels.sum() + 0.5) / (len(labels) + 2)
-        return ToxicityModel(b"", b"", (math.log(rate / (1 - rate)), 0.0, 0.0, 0.0))
-    later = np.arange(len(texts)) % 3 == 2
+        return ToxicityModel(b"", b"", (math.log((toxic_docs + 0.5) / (ordinary_docs + 1.5)), 0.0, 0.0, 0.0))
+    later = np.zeros(len(texts), dtype=bool)
+    for label in (False, True):
+        later[np.flatnonzero(labels == label)[2::3]] = True
     toxic_words, ordinary = _dictionaries([t for t, x in zip(texts, later) if not x], labels[~later])
     x = np.array([(1.0, *savings(t, toxic_words, ordinary)) for t, x in zip(texts, later) if x])
     y, w = labels[later].astype(float), np.zeros(4)
@@ -105,23 +109,29 @@ def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
         w = w + np.clip(step, -5, 5)
         if abs(step).max() < 1e-6:
             break
+    w[0] += math.log(toxic_docs / ordinary_docs) - math.log(y.sum() / (1 - y).sum())
     return ToxicityModel(toxic_words, ordinary, tuple(w))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000,
                    fit_chars: int = 20_000) -> ToxicityModel:
     """Fit on a sample of at most ``fit_rows`` rows of ``labels`` (``doc_id``,
-    ``toxic``), picked by a hash of the id so that reruns agree, with their texts in
-    ``docs`` (``doc_id``, ``text``).  Sampled documents without text or of more than
-    ``fit_chars`` characters are left out, which bounds what the driver holds."""
-    sample = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").orderBy(
-        F.xxhash64("doc_id", F.lit(3)), "toxic").limit(fit_rows)
+    ``toxic``), half of them for each class so that a rare one is learnt too, picked by
+    a hash of the id so that reruns agree, with their texts in ``docs`` (``doc_id``,
+    ``text``).  Sampled documents without text or of more than ``fit_chars``
+    characters are left out, which bounds what the driver holds."""
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("boolean").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    ordinary, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", F.lit(3))).limit(fit_rows // 2)
+                       for label in (False, True))
+    sample = ordinary.union(toxic)
     rows = (
         docs.where(F.length("text") <= fit_chars).select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(F.broadcast(sample), "doc_id").collect()
     )
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit_toxicity([bytes(r["text"]) for r in rows], [r["toxic"] for r in rows])
+    return fit_toxicity([bytes(r["text"]) for r in rows], [r["toxic"] for r in rows],
+                        (counts.get(False, 0), counts.get(True, 0)))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:

@@ -265,6 +265,17 @@ def test_toxicity_is_learnt_from_labels(spark, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_rare_toxic_labels_are_learnt(spark):
+    mark = " worthlessly abominable scoundrels "  # made-up marks of the toxic class
+    texts = [prose(60, i) + (mark * 2 + prose(20, i + 9999) if i % 100 == 0 else "") for i in range(8000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(6000)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels, fit_rows=600)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
+    found = [i for i in range(6000, 8000) if scores[i] >= 0.5]
+    assert len(set(found) & set(range(6000, 8000, 100))) >= 18 and len(found) <= 22
+
+
 def test_repeated_passages_go_and_nothing_else(spark, docs, none):
     shared, other = prose(60, 50), prose(45, 51)
     texts = [prose(80, 60) + shared + prose(30, 61), shared, "x" + shared[5:] + prose(50, 62) + other, other + other,
