@@ -18,7 +18,17 @@ STEP = 2      # shingles between the starts of a text's windows
 BANDS = 2
 ROWS = 2      # MinHash values per band
 
-# Public short notices by which texts name their licence.
+
+
+def _gnu_header(name: str, version: str, thing: str = "This program") -> str:
+    """The standard header of the GNU licences, up to its disclaimer of warranty."""
+    return (f"{thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version.")
+
+
+# Public notices by which texts name their licence: short ones, standard headers
+# (named -header) and passages that open the licence itself (named -text).
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -34,6 +44,40 @@ NOTICES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files, to deal in the Software without restriction",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "agpl-3.0-header": _gnu_header("Affero General Public License", "3"),
+    "agpl-3.0-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds "
+                     "of works, specifically designed to ensure cooperation with the community in the case of network "
+                     "server software.",
+    "apache-2.0-text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS "
+                       "FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "cc0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+               "neighboring rights to this software to the public domain worldwide.",
+    "cc0-1.0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and "
+                    "Related Rights (defined below) upon the creator and subsequent owner(s)",
+    "epl-1.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse "
+                      "Public License v1.0 which accompanies this distribution",
+    "epl-2.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse "
+                      "Public License 2.0 which is available at",
+    "epl-text": "THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE "
+                "(\"AGREEMENT\"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S "
+                "ACCEPTANCE OF THIS AGREEMENT.",
+    "gpl-2.0-header": _gnu_header("General Public License", "2"),
+    "gpl-2.0-text": "The licenses for most software are designed to take away your freedom to share and change it. By "
+                    "contrast, the GNU General Public License is intended to guarantee your freedom to share and "
+                    "change free software",
+    "gpl-3.0-header": _gnu_header("General Public License", "3"),
+    "gpl-3.0-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works. "
+                    "The licenses for most software and other practical works are designed to take away your freedom "
+                    "to share and change the works.",
+    "lgpl-2.1-header": _gnu_header("Lesser General Public License", "2.1", "This library"),
+    "lgpl-2.1-text": "This is the first released version of the Lesser GPL. It also counts as the successor of the GNU "
+                     "Library Public License, version 2, hence the version number 2.1.",
+    "lgpl-3.0-header": _gnu_header("Lesser General Public License", "3"),
+    "lgpl-3.0-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+                     "version 3 of the GNU General Public License, supplemented by the additional permissions listed "
+                     "below.",
+    "mpl-2.0-text": "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or "
+                    "legal entity that creates, contributes to the creation of, or owns Covered Software.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 

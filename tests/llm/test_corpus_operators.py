@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import chat_format, packing, repeated_text, simhash, toxicity
 from meterlake.llm.embedding_dedup import audit_recall, near_vectors
 from meterlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from meterlake.llm.license_scan import scan_licenses
+from meterlake.llm.license_scan import NOTICES, scan_licenses
 from meterlake.llm.mixing import mix_sources, mixed_documents
 from meterlake.llm.token_files import read_token_files, write_token_files
 from meterlake.llm.tokens import TextEncoder
@@ -133,6 +133,23 @@ def test_license_notices_are_found_with_small_changes(spark, none):
     assert scan_licenses(none).count() == 0
 
 
+def test_every_notice_is_found_under_its_own_name(spark):
+    header = """ * This program is free software; you can redistribute it and/or modify
+     * it under the terms of the GNU {} as published by
+     * the Free Software Foundation; either version {} of the License, or
+     * (at your option) any later version."""
+    texts = {"gpl-2.0-header": header.format("General Public License", 2),
+             "gpl-3.0-header": header.format("General Public License", 3),
+             "lgpl-3.0-header": header.format("Lesser General Public License", 3),
+             "agpl-3.0-header": header.format("Affero General Public License", 3)}
+    cases = [*texts.items(), *NOTICES.items()]
+    df = spark.createDataFrame([(i, f"{prose(40, i)} {t} {prose(40, i + 99)}") for i, (_, t) in enumerate(cases)],
+                               "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in scan_licenses(df).collect()) == [
+        (i, name) for i, (name, _) in enumerate(cases)]
+    assert {"cc0-1.0", "epl-2.0-header", "gpl-3.0-text", "lgpl-2.1-header"} <= NOTICES.keys()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_encoding_equals_whole_texts(name):
     encoder = TextEncoder(vocabulary(name))
