@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,21 @@ def free_name(df: DataFrame, base: str) -> str:
     while base in taken:
         base += "_"
     return base
+
+
+def byte_table(letters: set[int]) -> bytes:
+    """A table for ``bytes.translate`` that lower-cases A-Z and turns every byte
+    that is not in ``letters`` then into a space."""
+    lower = bytes(range(256)).lower()
+    return bytes(b if b in letters else 32 for b in lower)
+
+
+def word_lists(text: bytes, table: bytes, piece: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of ``text`` after ``table`` of :func:`byte_table`, in lists for
+    about ``piece`` bytes of text, so that a very long text needs little memory."""
+    text, at = text.translate(table), 0
+    while at < len(text):
+        end = text.find(b" ", at + piece)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end

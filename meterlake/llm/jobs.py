@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .chat_format import format_conversations, read_span, read_turns
 from .common import read_table
+from .decontaminate import with_leaks
 from .embedding_dedup import near_vectors
 from .exact_dedup import exact_duplicates
 from .license_scan import scan_licenses
@@ -21,8 +22,10 @@ from .mixing import mix_sources
 from .packing import pack_documents
 from .repeated_text import remove_repeated_text
 from .simhash import near_duplicates
+from .spelling import group_spellings
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, score_toxicity
+from .whitening import fit_whitening, usable_vectors, whiten
 
 
 def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +114,39 @@ def strip_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when passages found elsewhere are removed."""
     return remove_repeated_text(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def describe_whitening(vectors: DataFrame, components: int = 16) -> DataFrame:
+    """Whitened components of integer ``vectors`` (``vec_id, embedding``), one row
+    for each, with what the fit rests on: the number ``n`` of different vectors, the
+    vector's squared distance from their mean times ``n`` squared (exact; null beyond
+    a long), the component's share of the variance and the audit of the whole fit."""
+    usable = usable_vectors(vectors)
+    fitted = fit_whitening(usable, components)
+    if fitted is None:
+        return vectors.sparkSession.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    model, error = fitted
+    n = F.lit(model.n).cast("long")
+    from_mean = F.zip_with("embedding", F.lit([int(s) for s in model.sums]).cast("array<long>"),
+                           lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whiten(usable, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def group_spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every common word of ``docs`` with its more usual spelling, if it has one."""
+    return group_spellings(docs)
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and
+    in which items."""
+    found = with_leaks(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    names = F.array_sort(F.transform("leaks.item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "leaks.n_words", "leaks.n_hit", F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"))
