@@ -27,7 +27,11 @@ SEQUENCE_TOKENS = 2048
 
 def pack_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """Patterns ``(lengths, how many packs hold them)`` for a histogram of
-    lengths from 1 to ``size``."""
+    lengths from 1 to ``size``.
+
+    Where no pack has room for a length, so many are opened as its pieces fill, or
+    as all tokens still to place need beyond the room that is left.
+    """
     by_room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     rooms: list[int] = []
     done = []
@@ -40,14 +44,19 @@ def pack_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tu
             heapq.heappush(rooms, -room)
         by_room[room].append((pattern, n))
 
+    # Tokens still to place, less the room in open packs.
+    homeless = sum(length * n for length, n in counts.items())
     for length in sorted(counts, reverse=True):
         left = counts[length]
         while left:
             while rooms and not by_room[-rooms[0]]:
                 heapq.heappop(rooms)
             if not rooms or -rooms[0] < length:
-                put(size - length, (length,), left)
-                break
+                opened = min(left, max(-(-left // (size // length)), -(-homeless // size)))
+                put(size - length, (length,), opened)
+                left -= opened
+                homeless -= opened * size
+                continue
             room = -rooms[0]
             pattern, n = by_room[room].pop()
             if n > left:

@@ -22,7 +22,8 @@ class TextEncoder:
 
     Running text repeats its words, so ids are remembered by word (up to
     ``most_words``; common words are met, and kept, early).  Words are encoded
-    by the tokenizers library, special-token strings in a text as ordinary text.
+    by the tokenizers library.  A text that spells a special token goes to the
+    library whole, which gives that token's id.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000):
@@ -30,7 +31,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.model = self.tokenizer.model
@@ -89,8 +90,11 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        whole = text
         if self.fold:
             text = text.encode().lower().decode()  # A-Z only
+        if any(mark in whole or mark in text for mark in self.special):
+            return self._fresh([whole])[0]
         units = _UNIT_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
         ids = list(map(self.known.get, units))
         ids[0] = self._fresh([units[0]])[0] if units[0] else b""

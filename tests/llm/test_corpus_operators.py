@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meterlake.llm import chat_format, packing, repeated_text, simhash, toxicity
 from meterlake.llm.embedding_dedup import audit_recall, near_vectors
@@ -152,16 +153,23 @@ def test_every_notice_is_found_under_its_own_name(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_encoding_equals_whole_texts(name):
-    encoder = TextEncoder(vocabulary(name))
+    encoder, plain = TextEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
     texts = ["", " ", "a  b", " a", "a ", "x\n y", "x \ny", "don't stop, now...  ok?! ", "Größe İstanbul ΑΣ Σ. e\u0301a",
-             "<|endoftext|> a<|endoftext|>", "12 345,6 7.", "\u00a0 a\u2003 b", "日本 語 テスト", "a\x1c b", prose(200, 8)]
+             "<|endoftext|> a<|endoftext|>", "<|EndOfText|> <|endoftext |>", "12 345,6 7.", "\u00a0 a\u2003 b", "日本 語 テスト", "a\x1c b", prose(200, 8)]
     for text in texts * 2:
-        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids, text
 
 
 def test_packed_pieces_cover_every_document(docs, rows, none):
     got = packing.pack_documents(docs, vocabulary("word_bpe_49k.json")).toPandas()
+    plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    want = Counter()
+    for doc_id, text, *_ in rows:
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
+        want.update((doc_id, at, len(ids), tuple(ids[at:at + 2048])) for at in range(0, len(ids), 2048))
+    assert want == Counter((None if np.isnan(r.doc_id) else int(r.doc_id), r.start, r.doc_tokens,
+                            tuple(np.frombuffer(r.ids, "<u2").tolist())) for r in got.itertuples())
     assert (got.length == got.ids.map(len) // 2).all() and got.length.max() <= 2048
     for _, sequence in got.groupby("sequence_id"):
         ends = sequence.sort_values("offset")
@@ -182,6 +190,14 @@ def test_patterns_hold_each_length_as_often_as_counted():
     assert held == counts
 
 
+@pytest.mark.parametrize("counts, padding", [({60: 1000}, 0.03), ({300: 5000, 40: 100}, 0.12), ({1: 10**9}, 0.001),
+                                             ({n: 5000 // n + 1 for n in range(1, 300)}, 0.01)])
+def test_short_pieces_fill_their_packs(counts, padding):
+    packs = packing.pack_lengths(counts)
+    used = sum(length * n for length, n in counts.items())
+    assert used == sum(sum(lengths) * n for lengths, n in packs) > (1 - padding) * 2048 * sum(n for _, n in packs)
+
+
 def test_token_files_round_trip(spark, docs, rows, none, scratch):
     name = vocabulary("byte_bpe_50k.json")
     write_token_files(docs, f"{scratch}/all", name, 2)
