@@ -3,7 +3,7 @@
 A listing page is an XML ``EnumerationResults`` document with one ``Blob``
 element per object (``Url``, ``Properties/Content-Length``,
 ``Properties/Content-MD5``).  Pages are parsed with ``from_xml``; a page
-that is not well-formed parses to nothing.
+that is not well-formed, or has more than this element, gives nothing.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A page inside an element of our own: all its root elements, and the text between them.
 LISTING_SCHEMA = (
-    "Blobs STRUCT<Blob: ARRAY<STRUCT<Name: STRING, Url: STRING, "
-    "Properties: STRUCT<`Content-Length`: STRING, `Content-MD5`: STRING>>>>"
+    "EnumerationResults ARRAY<STRUCT<Blobs: STRUCT<Blob: ARRAY<STRUCT<Name: STRING, Url: STRING, "
+    "Properties: STRUCT<`Content-Length`: STRING, `Content-MD5`: STRING>>>>>>, others ARRAY<STRING>, between STRING"
 )
 # Keep values exactly as listed: no trimming of surrounding blanks.
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "wildcardColName": "others", "valueTag": "between"}
+_XML_DECLARATION = "\\A\ufeff?<\\?xml\\s[^>]*\\?>"
 DEFAULT_URL_PREFIX = "https://store.example.net/meterdata/"
 MANIFEST_BANNER = "TsvHttpData-1.0"
 
@@ -24,10 +26,13 @@ MANIFEST_BANNER = "TsvHttpData-1.0"
 def listed_blobs(pages: DataFrame) -> DataFrame:
     """Every ``Blob`` of every page: ``page_id``, ``pos`` (position on its
     page), ``url``, ``size_text`` and ``md5`` (XML entities decoded)."""
-    # The parser reads the first element only; whole pages end with its closing tag.
-    whole = pages.where(F.col("body").rlike("</EnumerationResults\\s*>\\s*\\z"))
-    parsed = whole.select("page_id", F.from_xml("body", LISTING_SCHEMA, _XML_OPTIONS).alias("_p"))
-    blobs = parsed.select("page_id", F.posexplode("_p.Blobs.Blob").alias("pos", "_b"))
+    # The parser reads the first element only, so the whole page becomes one.
+    one = F.concat(F.lit("<listing-page>"), F.regexp_replace("body", _XML_DECLARATION, ""), F.lit("</listing-page>"))
+    parsed = pages.select("page_id", F.from_xml(one, LISTING_SCHEMA, _XML_OPTIONS).alias("_p"))
+    single = parsed.where(
+        (F.size("_p.EnumerationResults") == 1) & F.col("_p.others").isNull()
+        & (F.trim(F.translate(F.coalesce("_p.between", F.lit("")), "\t\r\n", "   ")) == ""))
+    blobs = single.select("page_id", F.posexplode(F.col("_p.EnumerationResults")[0]["Blobs"]["Blob"]).alias("pos", "_b"))
     return blobs.select(
         "page_id", "pos",
         F.col("_b.Url").alias("url"),

@@ -94,8 +94,10 @@ def _parsed(docs: DataFrame, *cols: str) -> DataFrame:
     the body is not one JSON value).
 
     The parser ignores what follows a complete value.  Inside a list that ends
-    with a mark, text after the value moves or removes the mark.
+    with a mark, text after the value moves or removes the mark.  Of a key that an
+    object repeats, the last value counts, as in most JSON readers.
     """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
     whole = F.try_variant_get(F.col("_l"), "$[1]", "string") == _END
     return docs.select(*cols, listed.alias("_l")).select(
@@ -244,7 +246,8 @@ def compact_docs(docs: DataFrame) -> DataFrame:
 
 def coordinate_text(x: Column) -> Column:
     """A double as the shortest decimal text that reads back to it, with no
-    exponent: ``51.2211`` gives ``51.2211``, ``1.0E-4`` gives ``0.0001``."""
+    exponent and at least one digit after the point: ``51.2211`` gives ``51.2211``,
+    ``1.0E-4`` gives ``0.0001`` and ``4`` gives ``4.0``."""
     s = x.cast("string")
     # Negative exponents mean values below 0.001, which leave room for all digits.
     plain = F.when(
@@ -252,8 +255,7 @@ def coordinate_text(x: Column) -> Column:
     ).when(
         s.contains("E"), s.try_cast("decimal(38,18)").cast("string")
     ).otherwise(s)
-    stripped = F.regexp_replace(plain, "(\\.[0-9]*?)0+\\z", "$1")
-    return F.regexp_replace(stripped, "\\.\\z", "")
+    return F.regexp_replace(plain, "(\\.[0-9]+?)0+\\z", "$1")
 
 
 def backfill_plan(sites: DataFrame, start, as_of, tz: str = DEFAULT_TZ) -> DataFrame:

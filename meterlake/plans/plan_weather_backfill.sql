@@ -1,7 +1,7 @@
 WITH plan AS (
     SELECT site, CAST(d AS DATE) AS day,
            CAST(epoch(timezone('Europe/Brussels', d)) AS BIGINT) AS epoch_s,
-           concat_ws(',', regexp_replace(CAST(latitude AS VARCHAR), '\.0$', ''), regexp_replace(CAST(longitude AS VARCHAR), '\.0$', ''),
+           concat_ws(',', CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR),
                      CAST(CAST(epoch(timezone('Europe/Brussels', d)) AS BIGINT) AS VARCHAR)) AS request_key
     FROM (SELECT DISTINCT site, latitude, longitude FROM site_locations
           WHERE latitude IS NOT NULL AND longitude IS NOT NULL) s,

@@ -81,6 +81,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str, holding: str = "") -> list[str]:
+    """Names of the folders in ``path``, in ascending order; with ``holding``, of those
+    that hold a file or folder of that name.  There are none where ``path`` does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(target) if f.isDirectory()]
+    return sorted(n for n in names if not holding or path_exists(spark, f"{path}/{n}/{holding}"))
+
+
 def file_listing(spark: SparkSession, path: str) -> set[str]:
     """Name, size and modification time of the files at ``path``: itself, or
     those in the folder."""

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import checked_broadcast
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -49,46 +47,28 @@ def spread_scan(df: DataFrame, order_by: str) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """Raw lines of every text file matching ``glob``, as
-    ``(line_id, path, line)``, where ``line_id`` numbers the lines
-    0, 1, ... in file order (files ordered by path)."""
-    return number_lines(spark.read.text(glob))
-
-
-# An offsets row is a file path and three longs (about 150 bytes), so a
-# million rows stay near 150 MB; that covers a million 128 MB splits.
-OFFSETS_BROADCAST_MAX_ROWS = 1_000_000
+    """Raw lines of every text file matching ``glob``, as ``(line_id, path, line)``;
+    ``line_id`` orders the lines by file, then by position."""
+    return place_lines(spark.read.text(glob))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan in (path, position) order.
+def place_lines(text: DataFrame) -> DataFrame:
+    """Give every line of a text scan its place: file, split and row.
 
-    Rows of one file split are consecutive within their task, so their
-    ``monotonically_increasing_id`` values are consecutive too.  The line
-    number is the count of lines in all earlier splits plus the offset
-    within the split; only the per-split counts (one row per split) are
-    combined in a single place, never the lines themselves.  The offsets
-    are broadcast when their row count is within the broadcast bound.
+    Rows of one split are read by one task in file order, so their
+    ``monotonically_increasing_id`` grows with their position.  The place is a
+    struct, which compares field by field; "the first line wins" needs no line
+    counts, and the text is read once.
     """
-    scanned = text.select(
+    return text.select(
+        F.struct(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_id"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    splits = scanned.groupBy("path", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
-    )
-    ordered = Window.orderBy("path", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "path", "_block", "_first_id",
-        F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_before"),
-    )
-    numbered = scanned.join(checked_broadcast(offsets, OFFSETS_BROADCAST_MAX_ROWS), ["path", "_block"])
-    return numbered.select(
-        (F.col("_before") + F.col("_id") - F.col("_first_id")).cast("long").alias("line_id"),
-        "path", "line",
-    )
 
 
 def scan_reading_files(spark: SparkSession, root: str, site_prefix: str = "") -> DataFrame:

@@ -146,7 +146,7 @@ def test_backfill_plan_days_and_keys(spark):
         ("S1", "2024-03-30"), ("S1", "2024-03-31"), ("S3", "2024-03-30"), ("S3", "2024-03-31")]
     assert plan[1]["epoch_s"] == 1711839600
     assert plan[1]["request_key"] == "51.2211,4.4013,1711839600"
-    assert plan[2]["request_key"].startswith("0.0001,4,")
+    assert plan[2]["request_key"].startswith("0.0001,4.0,")
     assert weather.backfill_plan(sites, "2024-04-01", "2024-04-01").count() == 0
 
 

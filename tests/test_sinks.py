@@ -117,8 +117,8 @@ def test_meter_snapshot_keeps_first_line_wins(spark, scratch):
     ingest.publish_meter_snapshot(spark, meter_file.where("line_no < 5"), f"{scratch}/meters", "0000")
     copy = ingest.read_meter_snapshot(spark, f"{scratch}/meters")
     expected = ingest.snapshot_meter_file(spark, data_dir(ROOT)).orderBy("line_no")
-    assert [r["line"] for r in copy.where("line_no > 0").orderBy("line_no").collect()] == [
-        r["line"] for r in expected.collect()]
+    assert {f.split("/")[-2] for f in copy.inputFiles()} == {"v=0001"}
+    assert [r["line"] for r in copy.orderBy("line_no").collect()] == [header, *(r["line"] for r in expected.collect())]
     from meterlake.operators.meters import resolve_meters
     original = resolve_meters(meter_file).drop("line_no", "published_at")
     again = resolve_meters(copy).drop("line_no")

@@ -24,7 +24,8 @@ def test_line_numbers_follow_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_id = sorted(rows, key=lambda r: r["line_id"])
-    assert [r["line_id"] for r in by_id] == list(range(len(rows)))
+    assert len({r["line_id"] for r in by_id}) == len(rows)
+    assert len({r["line_id"]["split"] for r in by_id}) > 5
     expected = [line for name in sorted(files) for line in files[name]]
     assert [r["line"] for r in by_id] == expected
 
@@ -50,7 +51,8 @@ def test_raw_meter_file_resolves_like_the_table(spark, scratch):
              meter_line("M1", f2="Second"), "", meter_line("M2")]
     write_files(scratch, {"meters.csv": lines})
     scanned = scan_meter_file(spark, f"{scratch}/meters.csv")
-    assert [r["line_no"] for r in scanned.orderBy("line_no").collect()] == list(range(5))
+    assert [r["line"] for r in scanned.orderBy("line_no").collect()] == lines
+    assert "Aggregate" not in scanned._jdf.queryExecution().executedPlan().toString()
     dim = {r["meter_id"]: r["meter_name"] for r in resolve_meters(scanned).collect()}
     assert dim == {"M1": "First", "M2": "Main meter"}
     comma = [line.replace(";", ",") for line in lines]
@@ -75,6 +77,18 @@ def test_weather_files_are_one_document_each(spark, scratch):
     assert reasons == {"wx_hist_S-1-20240101.json": "no_daily", "wx_hist_S-1-20240102.json": "not_json"}
 
 
+def test_the_later_fetch_of_a_weather_document_is_archived(spark, scratch):
+    from meterlake.operators import weather
+    from meterlake.sources.files import scan_weather_files
+
+    # Made-up documents: the same day fetched three times, not in the order of the names.
+    for folder, written in (("b", 1_700_000_000), ("a", 1_700_000_900), ("c", 1_700_000_300)):
+        write_files(scratch, {f"{folder}/wx_hist_S-1-20240101.json": [f'{{"fetch": "{folder}"}}']})
+        os.utime(f"{scratch}/{folder}/wx_hist_S-1-20240101.json", (written, written))
+    kept = weather.archive_keys(scan_weather_files(spark, f"{scratch}/*/*.json")).collect()
+    assert [r["body"].strip() for r in kept] == ['{"fetch": "a"}']
+
+
 def test_command_line_runs_a_job(spark, scratch):
     from meterlake.__main__ import main
     from meterlake.plans import jobs

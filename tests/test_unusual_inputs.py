@@ -47,9 +47,9 @@ def docs(spark, bodies, names=None):
 
 
 def test_only_one_whole_json_object_is_readable(spark):
-    bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", '{"a":', ""]
+    bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", '{"a":', "", '{"a":1,"a":2}']
     got = {r["doc_id"]: r["readable"] for r in weather.parse_docs(docs(spark, bodies)).collect()}
-    assert [bool(got[i]) for i in range(len(bodies))] == [True, True] + [False] * 6
+    assert [bool(got[i]) for i in range(len(bodies))] == [True, True] + [False] * 6 + [True]
 
 
 def test_archive_site_ends_at_the_last_dash(spark):
@@ -78,9 +78,9 @@ def listing(*blobs, tail=""):
 def test_listing_pages_end_with_their_root(spark):
     prefix = manifests.DEFAULT_URL_PREFIX
     pages = spark.createDataFrame(
-        [(i, listing((f"{prefix}p{i}", 1), tail=t)) for i, t in enumerate(["", "\n ", "text", "<a/>"])],
+        [(i, listing((f"{prefix}p{i}", 1), tail=t)) for i, t in enumerate(["", "\n ", "text", "<a/>", "<!-- end -->", listing()])],
         "page_id long, body string")
-    assert sorted(r["page_id"] for r in manifests.build_manifest(pages).collect()) == [0, 1]
+    assert sorted(r["page_id"] for r in manifests.build_manifest(pages).collect()) == [0, 1, 4]
 
 
 def test_undecodable_urls_stay_apart_and_empty_ones_go(spark):
