@@ -29,12 +29,12 @@ def insert_ignore(new_rows: DataFrame, stored: DataFrame, keys: list[str], order
     """New rows whose key is not in ``stored``, one per key.
 
     The stored side is reduced to its distinct keys first, so repeated
-    appends of one key never pile up on the join's build side.
+    appends of one key never pile up on the join's build side.  Joined before they
+    are reduced, the new rows are shuffled once; into the buckets of ``stored``, if
+    it has any by these keys, which then is not shuffled at all.
     """
     stored_keys = stored.select(*keys).distinct()
-    return first_per_key(new_rows, keys, order_col).join(stored_keys, keys, "left_anti").select(
-        *new_rows.columns
-    )
+    return first_per_key(new_rows.join(stored_keys, keys, "left_anti"), keys, order_col).select(*new_rows.columns)
 
 
 def within_bounds_of(stored: DataFrame, new_rows: DataFrame, col: str) -> DataFrame:

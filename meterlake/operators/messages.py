@@ -169,10 +169,10 @@ def route_mismatches(stream_routes: DataFrame, batch_routes: DataFrame) -> DataF
 
 
 def mergeable_readings(messages: DataFrame, meters: DataFrame, meter_row_bound: int | None = None) -> DataFrame:
-    """Every well-formed message whose meter is listed by now, as a wide row with
+    """The reading of every well-formed message whose meter is listed by now, with
     ``msg_seq``; ``recovered`` when the meter was only listed after it arrived."""
     parsed = parse_messages(messages).withColumn("_now", F.timestamp_micros(F.lit((1 << 63) - 1)))
-    joined = attach_meters(parsed, meters, visible_at="_now", meter_row_bound=meter_row_bound)
+    joined = attach_meters(parsed, meters, visible_at="_now", meter_row_bound=meter_row_bound, attributes=[])
     return joined.where("reason IS NULL").select(
         "msg_seq", (F.col("listed_at") > F.col("arrival_ts")).alias("recovered"),
-        "datetime", "consumption", "meter_id", *ATTRIBUTE_COLUMNS)
+        "datetime", "consumption", "meter_id")

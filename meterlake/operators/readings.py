@@ -76,6 +76,7 @@ def attach_meters(
     visible_at: str | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     meter_row_bound: int | None = None,
+    attributes: list[str] = ATTRIBUTE_COLUMNS,
 ) -> DataFrame:
     """Left-join parsed rows to their meter row on the exact id (``_key``).
 
@@ -86,9 +87,9 @@ def attach_meters(
     meter does not count get ``reason = 'unknown_meter'``; attributes are
     kept only for rows that are accepted.  ``meter_row_bound`` (for example
     the meter file's line count) lets the broadcast check skip counting the
-    dimension.
+    dimension.  Without ``attributes`` the rows only learn whether their meter counts.
     """
-    keep = ["meter_id", *ATTRIBUTE_COLUMNS]
+    keep = ["meter_id", *attributes]
     if visible_at is not None:
         keep.append("published_at")
     dim = meters.select(*keep).withColumnRenamed("meter_id", "_mid").withColumn("_known", F.lit(True))
@@ -103,7 +104,7 @@ def attach_meters(
     out = joined.withColumn("reason", reason)
     kept = [c for c in parsed.columns if c not in ("_key", "reason")]
     extra = ["listed_at"] if visible_at is not None else []
-    attrs = [f"CASE WHEN reason IS NULL THEN {a} END AS {a}" for a in ATTRIBUTE_COLUMNS]
+    attrs = [f"CASE WHEN reason IS NULL THEN {a} END AS {a}" for a in attributes]
     return out.selectExpr(*kept, "reason", *extra, *attrs)
 
 
@@ -121,6 +122,18 @@ def route_reading_lines(
                          meter_row_bound=meter_row_bound)
 
 
+def with_attributes(rows: DataFrame, meters: DataFrame, meter_row_bound: int | None = None) -> DataFrame:
+    """Readings with their meter's attributes, for keyed loads: few rows are left
+    when these are attached.  Readings of unknown meters go."""
+    dim = checked_broadcast(meters.select("meter_id", *ATTRIBUTE_COLUMNS), row_bound=meter_row_bound)
+    return rows.join(dim, "meter_id").select(*rows.columns, *ATTRIBUTE_COLUMNS)
+
+
+def well_formed(lines: DataFrame) -> DataFrame:
+    """``line_id, datetime, consumption, meter_id`` of the well-formed lines."""
+    return parse_reading_lines(lines).where("reason IS NULL").select("line_id", "datetime", "consumption", "meter_id")
+
+
 def accepted(routed: DataFrame) -> DataFrame:
     """Accepted rows as ``line_id`` plus the 30 wide columns."""
     return routed.where(F.col("reason").isNull()).select(

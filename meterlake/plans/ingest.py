@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import keyed, meters, readings, reports
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
+from meterlake.schemas import NARROW_COLUMNS
 from meterlake.session import checkpoint_root, folder_names, fresh_dir, path_exists, use_utc
 from meterlake.sources.files import scan_meter_file
 from meterlake.sources.tables import read_table
@@ -66,8 +67,14 @@ def batch_ingest_keyed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     bounds = readings.time_range_of_lines(read_table(spark, root, "reading_lines"))
     stored = keyed.within_time_range(read_table(spark, root, "meter_readings"), "datetime", bounds)
-    rows = readings.accepted(_routed(spark, root))
-    return keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id")
+    return _new_readings(read_table(spark, root, "reading_lines"), read_table(spark, root, "meter_lines"), stored)
+
+
+def _new_readings(lines: DataFrame, meter_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Accepted lines whose key ``stored`` lacks, one per key, as wide rows.  Keys are
+    compared first; a key's lines share their meter, so attributes can come last."""
+    new = keyed.insert_ignore(readings.well_formed(lines), stored, ["datetime", "meter_id"], "line_id")
+    return readings.with_attributes(new, meters.resolve_meters(meter_lines), meter_lines.count())
 
 
 def quiet_meters_from_lines(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -113,19 +120,17 @@ def keyed_ingest_job(spark: SparkSession, reading_lines: DataFrame, meter_lines:
     """Append to ``target`` only readings whose key it does not hold yet;
     returns how many were added.  A rerun adds none.
 
-    The accepted rows are fixed once with a reliable checkpoint; only the
-    stored rows within their time range are read for the anti join, and the
-    new rows are fixed again before the target grows.
+    Only the stored rows within the lines' time range are read for the anti join,
+    without a shuffle if ``target`` is in buckets by key.  The new rows are fixed with
+    a reliable checkpoint before the target grows.
     """
-    from meterlake.sinks.tables import append_table
+    from meterlake.sinks.tables import append_table, read_readings
 
     use_utc(spark)
     checkpoint_root(spark)
-    dim = meters.resolve_meters(meter_lines)
-    rows = readings.accepted(readings.route_reading_lines(reading_lines, dim)).checkpoint(eager=True)
-    stored = keyed.within_bounds_of(spark.read.parquet(target), rows, "datetime")
-    new = keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id").drop("line_id")
-    new = new.checkpoint(eager=True)
+    bounds = readings.time_range_of_lines(reading_lines)
+    stored = keyed.within_time_range(read_readings(spark, target), "datetime", bounds)
+    new = _new_readings(reading_lines, meter_lines, stored).drop("line_id").checkpoint()
     append_table(new, target)
     return new.count()
 
@@ -172,9 +177,10 @@ def nightly_ingest_run(spark: SparkSession, root: str, run_at: str = DEFAULT_AS_
     folder unless named.  Readings in ``root`` or ``target`` count as stored, so
     a second run with the same ``target`` adds nothing.
     """
-    from meterlake.sinks.tables import append_table
+    from meterlake.sinks.tables import append_table, read_readings
 
     use_utc(spark)
+    checkpoint_root(spark)
     work = fresh_dir(spark, "nightly")
     target, quarantine = target or f"{work}/readings", quarantine or f"{work}/rejects"
     meter_files = meter_files or f"{work}/meters"
@@ -182,16 +188,17 @@ def nightly_ingest_run(spark: SparkSession, root: str, run_at: str = DEFAULT_AS_
     publish_meter_snapshot(spark, read_table(spark, root, "meter_lines"), meter_files, version, run_at)
     published = read_meter_snapshot(spark, meter_files)
 
-    lines = read_table(spark, root, "reading_lines")
-    routed = readings.route_reading_lines(lines, meters.resolve_meters(published), meter_row_bound=published.count())
+    dim, bound = meters.resolve_meters(published), published.count()
+    # Parsed once, for the time range, the new rows, the rejects and the report.
+    parsed = readings.parse_reading_lines(read_table(spark, root, "reading_lines"))
+    routed = readings.attach_meters(parsed, dim, meter_row_bound=bound, attributes=[]).checkpoint()
+    rows = routed.where("reason IS NULL").select("line_id", "path", *NARROW_COLUMNS)
     keys = ["datetime", "meter_id"]
     stored = read_table(spark, root, "meter_readings").select(*keys)
     if path_exists(spark, target):
-        stored = stored.unionByName(spark.read.parquet(target).select(*keys))
-    stored = keyed.within_time_range(stored, "datetime", readings.time_range_of_lines(lines))
-    rows = routed.where("reason IS NULL").select("path", *readings.accepted(routed).columns)
-    new = keyed.insert_ignore(rows, stored, keys, "line_id").checkpoint()
-    append_table(new.drop("path", "line_id"), target)
+        stored = stored.unionByName(read_readings(spark, target).select(*keys))
+    new = keyed.insert_ignore(rows, keyed.within_bounds_of(stored, rows, "datetime"), keys, "line_id").checkpoint()
+    append_table(readings.with_attributes(new.select(*NARROW_COLUMNS), dim, bound), target)
     append_table(readings.rejected(routed), quarantine)
 
     folder = F.substring_index("path", "/", 1).alias("site_folder")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import facts, keyed, reports
 from meterlake.schemas import NARROW_COLUMNS, WIDE_FILE_FIELDS
-from meterlake.session import fresh_dir, use_utc
-from meterlake.sinks.tables import cluster_by_time, copy_table, replace_table, write_text_with_header
+from meterlake.session import checkpoint_root, fresh_dir, use_utc
+from meterlake.sinks.buckets import BUCKET_BYTES, create_bucketed_table
+from meterlake.sinks.tables import (
+    append_table, cluster_by_time, copy_table, read_readings, replace_table, write_text_with_header)
 from meterlake.sources.tables import read_table
 
 
@@ -30,8 +32,15 @@ def keyed_load_wide_csv(spark: SparkSession, root: str, path_glob: str = "bench/
     is not stored yet; one per key (smallest ``line_id``).  Only stored rows
     within the new rows' time range are read."""
     rows = facts.trim_text_columns(load_wide_facts(spark, root, path_glob))
-    stored = keyed.within_bounds_of(read_table(spark, root, "meter_readings"), rows, "datetime")
-    return keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id")
+    return _new_facts(rows, read_table(spark, root, "meter_readings"))
+
+
+def _new_facts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that a keyed load adds to ``stored``.  Only keys and line numbers
+    are compared; the other columns join the lines that are new."""
+    keys = ["datetime", "meter_id"]
+    new = keyed.insert_ignore(rows.select("line_id", *keys), keyed.within_bounds_of(stored, rows, "datetime"), keys, "line_id")
+    return rows.join(new.select("line_id"), "line_id", "left_semi")
 
 
 def load_facts_job(spark: SparkSession, fact_lines: DataFrame, target: str, *, wide: bool,
@@ -67,6 +76,16 @@ def index_readings_by_time(spark: SparkSession, root: str, target: str | None =
     return spark.read.parquet(target)
 
 
+def bucket_readings_by_key(spark: SparkSession, root: str, target: str | None = None,
+                           bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write the reading table in buckets by (datetime, meter_id) and return it; keyed
+    loads into it compare keys without shuffling what is stored."""
+    use_utc(spark)
+    target = target or fresh_dir(spark, "readings-by-key")
+    create_bucketed_table(read_table(spark, root, "meter_readings"), target, ["datetime", "meter_id"], bucket_bytes)
+    return read_readings(spark, target)
+
+
 def duplicate_reading_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys (datetime, meter_id) stored more than once and how their values differ."""
     use_utc(spark)
@@ -89,15 +108,10 @@ def keyed_load_job(spark: SparkSession, fact_lines: DataFrame, target: str,
                    path_glob: str = "bench/wide_*") -> int:
     """Append to ``target`` the trimmed wide export rows whose key it does
     not hold yet; returns how many were added.  A rerun adds none."""
-    from meterlake.session import checkpoint_root
-    from meterlake.sinks.tables import append_table
-
     use_utc(spark)
     checkpoint_root(spark)
     parsed = facts.parse_wide_facts(fact_lines, path_glob)
-    rows = facts.trim_text_columns(facts.loaded(parsed, facts.WIDE_LOAD_COLUMNS)).checkpoint(eager=True)
-    stored = keyed.within_bounds_of(spark.read.parquet(target), rows, "datetime")
-    new = keyed.insert_ignore(rows, stored, ["datetime", "meter_id"], "line_id").drop("line_id")
-    new = new.checkpoint(eager=True)
+    rows = facts.trim_text_columns(facts.loaded(parsed, facts.WIDE_LOAD_COLUMNS))
+    new = _new_facts(rows, read_readings(spark, target)).drop("line_id").checkpoint()
     append_table(new, target)
     return new.count()

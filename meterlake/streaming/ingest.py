@@ -16,22 +16,24 @@ Each micro-batch
 replaces that batch's own folder, a replay neither loses nor duplicates
 rows.  The checkpoint records which input has been processed, so a
 restarted query resumes where it stopped.
+
+``close_days`` merges the many small files of days that are over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
 from meterlake.schemas import ATTRIBUTE_COLUMNS, MESSAGE_SCHEMA, WIDE_SCHEMA
-from meterlake.session import use_utc
+from meterlake.session import folder_names, path_exists, use_utc
 
 SINKS = ("enriched", "unknown_meter", "malformed")
 
@@ -51,26 +53,6 @@ def file_message_stream(spark: SparkSession, source_dir: str, *, glob: str = "*.
     return reader.parquet(source_dir)
 
 
-def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                         max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Messages from a Kafka topic: the offset is ``msg_seq``, the broker
-    timestamp (publish time) is ``arrival_ts`` and the UTF-8 value the
-    payload.  Needs the Kafka connector on the classpath."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(
-        F.col("offset").alias("msg_seq"),
-        F.col("timestamp").alias("arrival_ts"),
-        F.col("value").cast("string").alias("payload"),
-    )
-
-
 def _sink_frames(routed: DataFrame) -> dict[str, DataFrame]:
     return {
         "enriched": msg.enriched_rows(routed),
@@ -148,14 +130,93 @@ _SINK_SCHEMAS = {
 }
 
 
+class ClosedDays(NamedTuple):
+    """Which days have been merged: ``days`` (``day, run, upto``) names the merging run
+    that holds a day and the last batch in it.  All days of batches before
+    ``first_open`` are merged."""
+
+    days: DataFrame | None
+    first_open: int
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers in folder names such as ``batch_id=12``, ascending."""
+    return sorted(int(name.partition("=")[2]) for name in folder_names(spark, path) if "=" in name)
+
+
+def _newest_complete(spark: SparkSession, path: str, name: str) -> int:
+    return next((n for n in reversed(_numbers(spark, path)) if path_exists(spark, f"{path}/{name}={n}/_SUCCESS")), -1)
+
+
+def closed_days(spark: SparkSession, out_root: str) -> ClosedDays:
+    run = _newest_complete(spark, f"{out_root}/closed/days", "run")
+    if run < 0:
+        return ClosedDays(None, 0)
+    days = spark.read.schema("day date, run long, upto long, first_open long").parquet(f"{out_root}/closed/days/run={run}")
+    rows = days.collect()  # one for each day
+    return ClosedDays(spark.createDataFrame([tuple(r)[:3] for r in rows], "day date, run long, upto long"),
+                      max(r["first_open"] for r in rows))
+
+
+def _open_rows(spark: SparkSession, out_root: str, sink: str, closed: ClosedDays) -> DataFrame:
+    """Rows of a sink that no merging run holds yet."""
+    path = f"{out_root}/{sink}"
+    folders = [f"{path}/batch_id={n}" for n in _numbers(spark, path) if n >= closed.first_open]
+    if not folders:
+        return spark.createDataFrame([], _SINK_SCHEMAS[sink])
+    rows = spark.read.schema(_SINK_SCHEMAS[sink]).option("basePath", path).parquet(*folders)
+    if closed.days is None:
+        return rows
+    days = closed.days
+    return rows.join(F.broadcast(days), (rows["day"] == days["day"]) & (rows["batch_id"] <= days["upto"]), "left_anti")
+
+
+def _read_sink(spark: SparkSession, out_root: str, sink: str, closed: ClosedDays) -> DataFrame:
+    rows = _open_rows(spark, out_root, sink, closed)
+    if closed.days is None:
+        return rows
+    path = f"{out_root}/closed/{sink}"
+    runs = [r["run"] for r in closed.days.select("run").distinct().collect()]
+    schema = T.StructType([*_SINK_SCHEMAS[sink].fields, T.StructField("run", T.LongType())])
+    merged = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/run={r}" for r in runs])
+    return rows.unionByName(merged.join(F.broadcast(closed.days.select("day", "run")), ["day", "run"], "left_semi").drop("run"))
+
+
 def read_sink(spark: SparkSession, out_root: str, sink: str) -> DataFrame:
     """What a sink holds, with its ``batch_id`` and ``day`` partition columns.
     A sink that has received nothing reads as empty."""
-    schema = _SINK_SCHEMAS[sink]
-    path = f"{out_root}/{sink}"
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return _read_sink(spark, out_root, sink, closed_days(spark, out_root))
+
+
+def close_days(spark: SparkSession, out_root: str, before: str) -> int:
+    """Merge the arrival days before the date ``before`` into one set of files for each
+    day and sink; returns how many days were merged.
+
+    Every micro-batch adds a folder for each of its days, so that a day has thousands of
+    small files when it ends.  A run writes the merged files of all sinks first and then
+    the list of days that hold from now on.  Readers go by the newest complete list, so
+    they see a day either as it was or merged.  A day that got late batches since is
+    merged again.  Nothing is deleted; batches without open days are no longer listed.
+    """
+    use_utc(spark)
+    closed = closed_days(spark, out_root)
+    upto = _newest_complete(spark, f"{out_root}/last_seen", "batch_id")  # written last by a batch
+    left = None
+    for sink in SINKS:
+        days = _open_rows(spark, out_root, sink, closed).where(F.col("batch_id") <= upto).groupBy("day").agg(
+            F.min("batch_id").alias("first"))
+        left = days if left is None else left.unionByName(days)
+    found = left.groupBy("day").agg(F.min("first").alias("first")).withColumn("past", F.col("day") < F.lit(before).cast("date")).collect()
+    due = [r["day"] for r in found if r["past"]]
+    if not due:
+        return 0
+    run = max([-1, *_numbers(spark, f"{out_root}/closed/days"), *_numbers(spark, f"{out_root}/closed/{SINKS[0]}")]) + 1
+    for sink in SINKS:
+        rows = _read_sink(spark, out_root, sink, closed).where(F.col("day").isin(due) & (F.col("batch_id") <= upto))
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out_root}/closed/{sink}/run={run}")
+    first_open = min([upto + 1, *(r["first"] for r in found if not r["past"])])
+    days = {r["day"]: (r["run"], r["upto"]) for r in closed.days.collect()} if closed.days else {}
+    days |= {day: (run, upto) for day in due}
+    spark.createDataFrame([(d, *held, first_open) for d, held in sorted(days.items())], "day date, run long, upto long, first_open long") \
+        .coalesce(1).write.parquet(f"{out_root}/closed/days/run={run}")
+    return len(due)

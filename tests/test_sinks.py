@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import facts, manifests
 from meterlake.plans import ingest, reports, tables, weather
-from meterlake.sinks.tables import cluster_by_time, copy_table
+from meterlake.sinks.tables import cluster_by_time, copy_table, read_readings
 from meterlake.sources.tables import read_table
 from meterlake.schemas import WIDE_COLUMNS
 
@@ -234,3 +234,49 @@ def test_shuffle_join_fallback_gives_the_same_rows(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     missing, extra = multiset_diff(broadcast, shuffled)
     assert not missing and not extra
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keyed_loads_do_not_shuffle_a_table_in_buckets(spark, scratch):
+    from meterlake.operators import keyed, readings
+
+    root, target = data_dir(ROOT), f"{scratch}/by-key"
+    made = tables.bucket_readings_by_key(spark, root, target, bucket_bytes=100_000)
+    missing, extra = multiset_diff(spark_rows(read_table(spark, root, "meter_readings")), spark_rows(made))
+    assert not missing and not extra
+    lines, meter_file = read_table(spark, root, "reading_lines"), read_table(spark, root, "meter_lines")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = keyed.insert_ignore(readings.well_formed(lines), read_readings(spark, target), ["datetime", "meter_id"], "line_id")
+        plan = plan_of(new)
+        assert plan.count("Exchange hashpartitioning") == 1 and "street_address" not in plan, plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    added = ingest.keyed_ingest_job(spark, lines, meter_file, target)
+    assert added == ingest.batch_ingest_keyed(spark, root).count() > 0
+    assert ingest.keyed_ingest_job(spark, lines, meter_file, target) == 0
+    assert read_readings(spark, target).count() == read_table(spark, root, "meter_readings").count() + added
+
+
+def test_time_layout_has_files_of_a_target_size_and_skips_by_meter(spark, scratch):
+    df = read_table(spark, data_dir(ROOT), "meter_readings")
+    sizes = {}
+    for file_bytes in (60_000, 240_000):
+        cluster_by_time(df, f"{scratch}/{file_bytes}", file_bytes=file_bytes)
+        sizes[file_bytes] = [os.path.getsize(p) for p in glob.glob(f"{scratch}/{file_bytes}/*.parquet")]
+    assert len(sizes[60_000]) > 2 * len(sizes[240_000]) > 2
+    # A meter that no file names, though it lies between those that they do.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ids = sorted(r[0] for r in df.select("meter_id").distinct().collect())
+        for meter, found in ((ids[len(ids) // 2] + "-", 0), (ids[len(ids) // 2], 1)):
+            asked = spark.read.parquet(f"{scratch}/240000").where(F.col("meter_id") == meter)
+            asked.collect()
+            scan = asked._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert min(scan.metrics().apply("numOutputRows").value(), 1) == found
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -112,3 +112,46 @@ def test_redelivered_records_change_nothing(spark, scratch):
     got = broker.read_records(spark, f"{scratch}/records").orderBy("broker_partition", "broker_offset").collect()
     assert [(r.broker_partition, r.broker_offset, r.route) for r in got] == [
         (0, 7, "enriched"), (0, 8, "enriched"), (1, 7, "malformed"), (1, 9, "enriched")]
+
+
+def test_a_batch_reads_only_stored_offsets_near_its_own(spark, scratch):
+    meters = meter_lines_df(spark, [meter_line("A")])
+    at, good, far = ts("2024-01-05 01:00:00"), "2024-01-05 00:00:00;1.0;A", 9_000_000_000
+    frame = lambda *keys: spark.createDataFrame([(i, p, o, at, good) for i, (p, o) in enumerate(keys)], broker.RECORD_SCHEMA)
+    out = f"{scratch}/broker"
+    for number, keys in enumerate([[(0, 5), (1, far)], [(0, 3_000_005), (1, far + 1)], [(0, 6)]]):
+        broker.store_batch(frame(*keys), number, meters, out)
+    near = broker.stored_before(frame((0, 5), (0, 7), (1, far + 2)), 9, out)
+    assert {tuple(r) for r in near.collect()} == {(0, 5), (0, 6), (1, far), (1, far + 1)}
+    assert not [f for f in near.inputFiles() if "range=3/" in f]
+    assert broker.stored_before(frame((1, 5), (2, far)), 9, out).inputFiles() == []
+    broker.store_batch(frame((0, 5), (1, far), (0, 3_000_005), (2, 5)), 3, meters, out)
+    assert broker.read_records(spark, out).count() == 6
+
+
+def test_kafka_rows_are_broker_records(spark, scratch):
+    # Made-up rows in the shape of the Kafka source.
+    rows = spark.createDataFrame(
+        [(b"k", b"2024-01-05 00:00:00;1.0;A", "readings", p, o, ts("2024-01-05 01:00:00"), 0) for p, o in ((0, 7), (1, 7), (1, 7))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records = broker.kafka_records(rows)
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in broker.RECORD_SCHEMA]
+    broker.store_batch(records, 0, meter_lines_df(spark, [meter_line("A")]), f"{scratch}/broker")
+    got = broker.read_records(spark, f"{scratch}/broker").select("broker_partition", "broker_offset", "route").collect()
+    assert sorted(map(tuple, got)) == [(0, 7, "enriched"), (1, 7, "enriched")]
+
+
+def test_live_run_adds_each_reading_once(spark, scratch):
+    root, good = f"{scratch}/tables", "2024-01-05 00:{:02d}:00;1.0;{}"
+    meter_lines_df(spark, [meter_line("A"), meter_line("B")], ["2023-12-01 00:00:00", "2024-01-05 10:00:00"]).write.parquet(f"{root}/meter_lines.parquet")
+    wide_rows(spark, [("2024-01-05 00:01:00", 9.0, "A", "1", "heat", "kwh", None)]).write.parquet(f"{root}/meter_readings.parquet")
+    sent = [(0, 5, 1, good.format(0, "A")), (0, 5, 1, good.format(0, "A")), (0, 7, 1, good.format(1, "A")), (1, 5, 1, good.format(0, "A")),
+            (1, 6, 5, good.format(2, "B")), (1, 7, 6, good.format(2, "B")), (1, 9, 6, "broken")]
+    rows = [(i, p, o, ts(f"2024-01-0{5 + (d == 6)} {12 if d == 5 else 1:02d}:00:00"), text) for i, (p, o, d, text) in enumerate(sent)]
+    spark.createDataFrame(rows, broker.RECORD_SCHEMA).write.parquet(f"{root}/broker_records.parquet")
+    runs = [sorted(map(tuple, stream.live_ingest_run(spark, root, f"{scratch}/new", f"{scratch}/aside").collect())) for _ in range(2)]
+    # B is listed during 5 January and so is in the file published the next midnight.
+    assert runs[0] == [(0, 3, 2, 1, 1, 0, 0, 1), (1, 4, 4, 1, 1, 1, 1, 1)]
+    assert runs[1] == [(0, 3, 2, 0, 2, 0, 0, 1), (1, 4, 4, 0, 2, 1, 1, 1)]
+    assert spark.read.parquet(f"{scratch}/new").count() == 2
+    assert spark.read.parquet(f"{scratch}/aside/malformed").first()["payload"] == "broken"

@@ -213,3 +213,26 @@ def test_route_mismatches_flag_stream_and_batch_disagreement(spark, scratch):
     assert got == [(1, "unknown_meter", "enriched")]
     same = msg_ops.route_messages(batch, resolve_meters(before)).select("msg_seq", "route")
     assert msg_ops.route_mismatches(stored_routes(spark, out), same).count() == 0
+
+
+def test_closed_days_are_merged_once_and_read_the_same(spark, scratch):
+    out = f"{scratch}/tables"
+    process = ingest.batch_processor(lambda s: meter_lines_df(s, [meter_line("M1")]), out)
+    texts = [f"{T};1.5;M1", f"{T};1.5;MX", "broken"]
+    send = lambda n, *days: process(messages_df(spark, [(f"{d} 11:00:0{i}", t) for d in days for i, t in enumerate(texts)], 100 * n), n)
+    held = lambda: {s: sorted(map(tuple, ingest.read_sink(spark, out, s).select("msg_seq", "batch_id", "day").collect())) for s in ingest.SINKS}
+    assert ingest.close_days(spark, out, "2024-01-06") == 0
+    for n, days in enumerate((["2024-01-05"], ["2024-01-05"], ["2024-01-05", "2024-01-06"], ["2024-01-06"])):
+        send(n, *days)
+    before = held()
+    assert ingest.close_days(spark, out, "2024-01-06") == 1 and ingest.close_days(spark, out, "2024-01-06") == 0
+    assert held() == before
+    files = ingest.read_sink(spark, out, "enriched").where("day = '2024-01-05'").inputFiles()
+    assert len([f for f in files if "day=2024-01-05" in f and "/closed/" in f]) == 1
+    assert not [f for f in files if "batch_id=0/" in f or "batch_id=1/" in f]
+    # A late batch of a merged day, and a run that died before it listed its days.
+    send(4, "2024-01-05")
+    ingest.read_sink(spark, out, "enriched").limit(1).write.parquet(f"{out}/closed/enriched/run=1")
+    after = held()
+    assert {s: len(rows) for s, rows in after.items()} == {s: len(rows) + 1 for s, rows in before.items()}
+    assert ingest.close_days(spark, out, "2024-01-07") == 2 and held() == after
