@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import field, split_fields
 from meterlake.functions.numbers import INTEGER_PATTERN
+from meterlake.operators.common import lookup_key
 from meterlake.operators.joins import checked_broadcast
 from meterlake.schemas import (
     METER_COLUMNS,
@@ -99,9 +100,8 @@ def meter_file_rejects(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
 
     ``header`` when the first field is ``MeterId``; ``field_count`` when the
     split does not give 28 fields; ``duplicate_meter`` when an earlier
-    valid line has the same meter id.  Invalid lines have no join key; the
-    first-line table is broadcast when its size allows, so they are never
-    gathered in one shuffle partition.
+    valid line has the same meter id.  Invalid lines get join keys of their own, so a
+    shuffle join never gathers them in one partition.
     """
     split = split_meter_lines(meter_lines, sep)
     first_lines = (
@@ -110,7 +110,8 @@ def meter_file_rejects(meter_lines: DataFrame, sep: str = ";") -> DataFrame:
         .groupBy("_id")
         .agg(F.min("line_no").alias("_first"))
     )
-    with_id = split.withColumn("_id", F.when(F.col("valid"), field(F.col("_f"), 0)))
+    own = lookup_key(F.when(~F.col("valid"), F.lit("invalid")), field(F.col("_f"), 0), F.col("line_no"))
+    with_id = split.withColumn("_id", own)
     joined = with_id.join(checked_broadcast(first_lines), "_id", "left")
     reason = (
         F.when(field(F.col("_f"), 0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))

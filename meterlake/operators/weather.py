@@ -215,22 +215,29 @@ def unreadable_docs(docs: DataFrame) -> DataFrame:
     return out.where((F.col("kept") == 0) | (F.col("kept") < F.col("hours")))
 
 
+def archive_key(file_name: Column) -> Column:
+    """The third ``_`` token of a file name; null for names with fewer."""
+    return F.get(F.split(file_name, "_", -1), 2)
+
+
+def site_of(key: Column) -> Column:
+    """What stands before the last dash of an archive key; null without one."""
+    return F.when(key.contains("-"), F.regexp_extract(key, "(?s)^(.*)-", 1))
+
+
 def archive_keys(docs: DataFrame) -> DataFrame:
     """Readable documents keyed by the third ``_`` token of their file name:
     ``archive_key``, ``doc_id``, ``site``, ``day``, ``body``.  When several
     share a key the largest ``doc_id`` (the latest fetch) wins."""
     readable = parse_docs(docs).where("readable")
-    tokens = F.split(F.col("file_name"), "_", -1)
-    keyed = readable.where(F.size(tokens) >= 3).select(
-        F.get(tokens, 2).alias("archive_key"), "doc_id", "body"
-    )
+    keyed = readable.select(archive_key(F.col("file_name")).alias("archive_key"), "doc_id", "body").where(
+        "archive_key IS NOT NULL")
     latest = keyed.groupBy("archive_key").agg(
         F.max_by(F.struct("doc_id", "body"), F.col("doc_id")).alias("_d")
     )
     return latest.select(
         "archive_key", "_d.doc_id",
-        F.when(F.col("archive_key").contains("-"),
-               F.regexp_extract("archive_key", "(?s)^(.*)-", 1)).alias("site"),
+        site_of(F.col("archive_key")).alias("site"),
         F.try_to_date(F.regexp_extract("archive_key", "-([0-9]{8})[^-]*\\z", 1), "yyyyMMdd").alias("day"),
         "_d.body",
     )

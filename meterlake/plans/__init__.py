@@ -40,3 +40,13 @@ def jobs() -> dict:
                     and sig.return_annotation in ("DataFrame", "'DataFrame'")):
                 found[name] = fn
     return found
+
+
+def writers() -> dict:
+    """Every job that writes to a target, by name: ``name(spark, root, target, **parameters)``."""
+    import inspect
+
+    from meterlake.plans import writing as module
+
+    return {name: fn for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if list(inspect.signature(fn).parameters)[:3] == ["spark", "root", "target"]}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import keyed, meters, readings, reports
 from meterlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from meterlake.schemas import NARROW_COLUMNS
-from meterlake.session import checkpoint_root, folder_names, fresh_dir, path_exists, use_utc
+from meterlake.session import checkpoint_root, fresh_dir, newest_version, path_exists, use_utc
 from meterlake.sources.files import scan_meter_file
 from meterlake.sources.tables import read_table
 
@@ -159,12 +159,7 @@ def publish_meter_snapshot(spark: SparkSession, meter_lines: DataFrame, target_r
 def read_meter_snapshot(spark: SparkSession, target_root: str) -> DataFrame:
     """Lines of the newest published meter file, header included, as ``(line_no,
     line)``.  Folder names tell which version that is, so no other one is read."""
-    root = target_root.rstrip("/")
-    newest = next((v for v in reversed(folder_names(spark, root))
-                   if v.startswith("v=") and path_exists(spark, f"{root}/{v}/_SUCCESS")), None)
-    if newest is None:
-        raise FileNotFoundError(f"no published meter file in {root}")
-    return scan_meter_file(spark, f"{root}/{newest}")
+    return scan_meter_file(spark, newest_version(spark, target_root.rstrip("/")))
 
 
 def nightly_ingest_run(spark: SparkSession, root: str, run_at: str = DEFAULT_AS_OF, target: str | None = None,

@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.operators import reports
-from meterlake.session import path_exists, use_utc
+from meterlake.operators import billing, reports
+from meterlake.operators.meters import resolve_meters
+from meterlake.session import fresh_dir, path_exists, use_utc
+from meterlake.sinks.tables import replace_table
 from meterlake.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
@@ -120,3 +123,30 @@ def unusual_consumption_days(spark: SparkSession, root: str, factor: float = 3,
                              min_days: int = 7) -> DataFrame:
     """Days on which a meter used far more than usual, for the analysts' alerts."""
     return reports.unusual_days(_readings(spark, root), factor, window, min_days)
+
+
+def site_peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's highest quarter-hour electricity demand per month."""
+    return billing.peak_demand(_readings(spark, root))
+
+
+def compare_with_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's consumption per square metre and its rank among similar buildings."""
+    return billing.compare_with_peers(_readings(spark, root), resolve_meters(read_table(spark, root, "meter_lines")))
+
+
+def monthly_billing_run(spark: SparkSession, root: str, before: str = "2024-04-01", target: str | None = None) -> DataFrame:
+    """The monthly billing run: what each account used per month until the day ``before``.
+
+    Replaces three tables in ``target``, a new work folder unless named: ``bills``;
+    ``unreadable``, the accounts left out because their multiplier is no number, with
+    their readings; and ``to_read``, the accounts and months that someone must read.
+    """
+    readings = _readings(spark, root)
+    target = target or fresh_dir(spark, "billing")
+    replace_table(billing.monthly_bills(readings, before), f"{target}/bills")
+    bills = spark.read.parquet(f"{target}/bills")
+    replace_table(bills.where("billed IS NULL").select(*billing.ACCOUNT, "month"), f"{target}/to_read")
+    unreadable = readings.where(F.col("multiplier") == billing.UNREADABLE).groupBy(*billing.ACCOUNT)
+    replace_table(unreadable.agg(F.count(F.lit(1)).alias("readings")), f"{target}/unreadable")
+    return bills

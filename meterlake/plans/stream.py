@@ -13,6 +13,7 @@ from meterlake.operators.meters import resolve_meters
 from meterlake.operators.readings import with_attributes
 from meterlake.session import checkpoint_root, file_listing, fresh_dir, path_exists, stable_dir, use_utc
 from meterlake.sources.tables import read_table, table_glob, table_path
+from meterlake.plans.ingest import read_meter_snapshot
 from meterlake.schemas import ATTRIBUTE_COLUMNS
 from meterlake.sinks.tables import append_table, read_readings, replace_table
 from meterlake.streaming import broker, ingest, last_seen
@@ -24,7 +25,12 @@ ENRICHED_READING_COLUMNS = ["datetime", "consumption", "meter_id", *ATTRIBUTE_CO
 FILES_PER_BATCH = 256
 
 
-def _meter_loader(root: str):
+def _meter_loader(root: str, meter_files: str | None = None):
+    """Reads the meter table or, with ``meter_files``, the meter file last published
+    there, whose lines count for all messages that are still to be placed."""
+    if meter_files:
+        since_ever = F.timestamp_seconds(F.lit(0))
+        return lambda spark: read_meter_snapshot(spark, meter_files).withColumn("published_at", since_ever)
     path = table_path(root, "meter_lines")
     return lambda spark: spark.read.parquet(path)
 
@@ -51,29 +57,31 @@ def _current_output(spark: SparkSession, base: str, table: str) -> str:
     return noted.removesuffix("/inputs")
 
 
-def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> str:
+def run_ingest_stream(spark: SparkSession, root: str, out: str | None = None, meter_files: str | None = None) -> str:
     """Run the ingest stream over the ``messages`` table until everything
     that has landed is processed; returns the folder holding ``tables/``
     and ``checkpoint/``.
 
     The folder is fixed per input root, so a second run restarts from the
     checkpoint and only processes files that arrived since.  When a file it has
-    read was changed or removed, the stream starts over in a new folder.
+    read was changed or removed, the stream starts over in a new folder.  Every
+    micro-batch reads the meter file anew (see ``_meter_loader``).
     """
     use_utc(spark)
-    key = f"{_full(root)}|layout={ingest.OUTPUT_LAYOUT_VERSION}"
+    key = f"{_full(root)}|layout={ingest.OUTPUT_LAYOUT_VERSION}" + (f"|{_full(meter_files)}" if meter_files else "")
     out = out or _current_output(spark, stable_dir(spark, "stream-ingest", key), table_path(root, "messages"))
     stream = ingest.file_message_stream(spark, table_glob(root, "messages"),
                                         max_files_per_trigger=FILES_PER_BATCH)
-    query = ingest.start_ingest_stream(stream, _meter_loader(root), f"{out}/tables",
+    query = ingest.start_ingest_stream(stream, _meter_loader(root, meter_files), f"{out}/tables",
                                        f"{out}/checkpoint")
     query.awaitTermination()
     return out
 
 
-def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched messages as stored by the stream, in UTC arrival-day partitions."""
-    out = run_ingest_stream(spark, root)
+def stream_ingest_messages(spark: SparkSession, root: str, meter_files: str | None = None) -> DataFrame:
+    """Enriched messages as stored by the stream, in UTC arrival-day partitions.  With
+    ``meter_files``, meters are looked up in the meter file published there."""
+    out = run_ingest_stream(spark, root, meter_files=meter_files)
     stored = ingest.read_sink(spark, f"{out}/tables", "enriched")
     return stored.select("msg_seq", "arrival_ts", "day", *ENRICHED_READING_COLUMNS)
 

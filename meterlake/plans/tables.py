@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import facts, keyed, reports
-from meterlake.schemas import NARROW_COLUMNS, WIDE_FILE_FIELDS
-from meterlake.session import checkpoint_root, fresh_dir, use_utc
+from meterlake.operators import billing, facts, keyed, reports
+from meterlake.operators.meters import resolve_meters
+from meterlake.schemas import ATTRIBUTE_COLUMNS, NARROW_COLUMNS, WIDE_FILE_FIELDS
+from meterlake.session import checkpoint_root, fresh_dir, newest_version, use_utc
 from meterlake.sinks.buckets import BUCKET_BYTES, create_bucketed_table
 from meterlake.sinks.tables import (
     append_table, cluster_by_time, copy_table, read_readings, replace_table, write_text_with_header)
@@ -115,3 +118,19 @@ def keyed_load_job(spark: SparkSession, fact_lines: DataFrame, target: str,
     new = _new_facts(rows, read_readings(spark, target)).drop("line_id").checkpoint()
     append_table(new, target)
     return new.count()
+
+
+def rebuild_reading_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the reading table with the attributes that the meter file gives by now,
+    each row once, and return it.
+
+    Every run writes a new version ``v=<time>`` under ``target`` (a new work folder
+    unless named), which counts once it is complete; ``newest_version`` names it.
+    """
+    use_utc(spark)
+    target = (target or fresh_dir(spark, "readings-rebuilt")).rstrip("/")
+    meter_lines = read_table(spark, root, "meter_lines")
+    rebuilt = billing.with_current_attributes(
+        read_table(spark, root, "meter_readings"), resolve_meters(meter_lines), ATTRIBUTE_COLUMNS, meter_lines.count())
+    copy_table(rebuilt, f"{target}/v={time.time_ns() // 1_000_000:015d}")
+    return spark.read.parquet(newest_version(spark, target))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators import site_weather, weather
-from meterlake.session import use_utc
-from meterlake.sinks.tables import write_json_lines, write_text_lines
+from meterlake.session import checkpoint_root, fresh_dir, use_utc
+from meterlake.sinks.tables import replace_table, write_json_lines, write_text_lines
 from meterlake.sources.tables import read_table
 
 
@@ -92,3 +93,34 @@ def site_energy_signature(spark: SparkSession, root: str) -> DataFrame:
     """How each site's daily consumption depends on outdoor temperature."""
     docs = _docs(spark, root)
     return site_weather.energy_signature(read_table(spark, root, "meter_readings"), docs)
+
+
+def nightly_weather_run(spark: SparkSession, root: str, start: str = "2023-07-01", as_of: str = "2024-04-01",
+                        target: str | None = None) -> DataFrame:
+    """The nightly weather run: archive the fetched documents, store their hours, set bad
+    ones aside, list the requests still needed, and report per site.
+
+    ``target`` (a new work folder unless named) gets ``archive``, ``hours``,
+    ``quarantine`` and ``requests``; a rerun replaces the same documents and rows.
+    """
+    docs = _docs(spark, root)
+    checkpoint_root(spark)
+    target = target or fresh_dir(spark, "weather")
+    archived = weather.archive_keys(docs).checkpoint()
+    write_weather_archive(spark, docs, f"{target}/archive")
+    replace_table(weather.flatten_weather(archived), f"{target}/hours")
+    replace_table(weather.unreadable_docs(docs), f"{target}/quarantine")
+    replace_table(weather_backfill_missing(spark, root, start, as_of), f"{target}/requests")
+
+    sites = archived.select("site", "doc_id")
+    hours = spark.read.parquet(f"{target}/hours").groupBy("doc_id").agg(F.count(F.lit(1)).alias("hours"))
+    bad = spark.read.parquet(f"{target}/quarantine").select("doc_id", F.lit(1).alias("incomplete"))
+    kept = sites.join(hours, "doc_id", "left").join(bad, "doc_id", "left").groupBy("site").agg(
+        F.count(F.lit(1)).alias("archived"), F.sum("hours").alias("hours"), F.count("incomplete").alias("incomplete"))
+    fetched = weather.parse_docs(docs).select(weather.site_of(weather.archive_key(F.col("file_name"))).alias("site"), "readable").where(
+        "site IS NOT NULL").groupBy("site").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(~F.coalesce("readable", F.lit(False))).alias("unreadable"))
+    asked = spark.read.parquet(f"{target}/requests").groupBy("site").agg(F.count(F.lit(1)).alias("requests"))
+    report = fetched.join(kept, "site", "left").join(asked, "site", "full_outer").na.fill(0)
+    return report.select("site", "documents", "unreadable", (F.col("documents") - F.col("unreadable") - F.col("archived")).alias("replaced"),
+                         "archived", "hours", "incomplete", "requests")

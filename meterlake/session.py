@@ -92,6 +92,14 @@ def folder_names(spark: SparkSession, path: str, holding: str = "") -> list[str]
     return sorted(n for n in names if not holding or path_exists(spark, f"{path}/{n}/{holding}"))
 
 
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete folder ``v=<version>`` in ``path``; versions sort as text."""
+    for name in reversed(folder_names(spark, path)):
+        if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"no complete version in {path}")
+
+
 def file_listing(spark: SparkSession, path: str) -> set[str]:
     """Name, size and modification time of the files at ``path``: itself, or
     those in the folder."""

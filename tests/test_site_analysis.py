@@ -10,7 +10,7 @@ import pytest
 
 from meterlake.operators import reports, site_weather
 from meterlake.operators.weather import DAILY_FIELDS, HOURLY_FIELDS
-from meterlake.plans import ingest, stream
+from meterlake.plans import ingest, stream, weather
 from meterlake.streaming import broker
 
 from .rows import messages_df, meter_line, meter_lines_df, reading_lines_df, ts
@@ -155,3 +155,16 @@ def test_live_run_adds_each_reading_once(spark, scratch):
     assert runs[1] == [(0, 3, 2, 0, 2, 0, 0, 1), (1, 4, 4, 0, 2, 1, 1, 1)]
     assert spark.read.parquet(f"{scratch}/new").count() == 2
     assert spark.read.parquet(f"{scratch}/aside/malformed").first()["payload"] == "broken"
+
+
+def test_nightly_weather_run_accounts_for_every_document(spark, scratch):
+    root, first = f"{scratch}/tables", int(ts("2024-01-05 00:00:00").timestamp())
+    good, short = weather_doc({first: 32.0, first + 3600: 50.0}), json.dumps({"hourly": {"data": []}})
+    docs = [(1, "x_y_S1-20240105", good), (2, "x_y_S1-20240105", good), (3, "x_y_S1-20240106", "{"), (4, "x_y_S2-20240105", short),
+            (5, "nameless", good), (6, "x_y_S3-20240105", "[1]")]
+    docs_df(spark, docs).write.parquet(f"{root}/weather_docs.parquet")
+    spark.createDataFrame([("S1", 51.0, 4.0), ("S4", 50.5, 4.0), ("S5", None, 4.0)], "site string, latitude double, longitude double").write.parquet(
+        f"{root}/site_locations.parquet")
+    runs = [sorted(map(tuple, weather.nightly_weather_run(spark, root, "2024-01-05", "2024-01-07", f"{scratch}/out").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] == [("S1", 3, 1, 1, 1, 2, 0, 1), ("S2", 1, 0, 0, 1, 0, 1, 0), ("S3", 1, 1, 0, 0, 0, 0, 0), ("S4", 0, 0, 0, 0, 0, 0, 2)]
+    assert spark.read.parquet(f"{scratch}/out/hours").count() == 2

@@ -118,3 +118,25 @@ def test_command_line_refuses_an_existing_output(spark, scratch):
     with pytest.raises(AnalysisException):
         main(["registration_sites", data_dir("sf0.001"), out, "--format", "csv"])
     assert sorted(r[0] for r in spark.read.option("header", True).csv(out).collect()) == first
+
+
+def test_command_line_writes_tables(spark, scratch, capsys):
+    import json
+
+    from meterlake.__main__ import main
+    from meterlake.plans import ingest, jobs, writers
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    assert not writers().keys() & jobs().keys() and len(writers()) >= 13
+    spark.read.parquet(f"{root}/meter_readings.parquet").write.parquet(f"{scratch}/readings")
+    added = []
+    for _ in range(2):
+        assert main(["append_new_readings", root, f"{scratch}/readings"]) == 0
+        added.append(json.loads(capsys.readouterr().out.splitlines()[-1])["added"])
+    assert added == [ingest.batch_ingest_keyed(spark, root).count(), 0]
+    assert main(["publish_meter_file", root, f"{scratch}/meters", "--param", "version=0007"]) == 0
+    assert ingest.read_meter_snapshot(spark, f"{scratch}/meters").count() > 1
+    for name in ("export_transfer_manifest", "archive_weather", "deliver_alerts", "reload_narrow_facts"):
+        assert main([name, root, f"{scratch}/{name}"]) == 0 and os.listdir(f"{scratch}/{name}")

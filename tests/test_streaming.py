@@ -236,3 +236,18 @@ def test_closed_days_are_merged_once_and_read_the_same(spark, scratch):
     after = held()
     assert {s: len(rows) for s, rows in after.items()} == {s: len(rows) + 1 for s, rows in before.items()}
     assert ingest.close_days(spark, out, "2024-01-07") == 2 and held() == after
+
+
+def test_stream_follows_the_published_meter_file(spark, scratch):
+    from meterlake.plans import stream
+    from meterlake.plans.ingest import publish_meter_snapshot
+
+    root, files = f"{scratch}/in", f"{scratch}/published"
+    publish_meter_snapshot(spark, meter_lines_df(spark, [meter_line("M1")]), files, "0001")
+    messages_df(spark, [("2024-01-05 11:00:00", f"{T};1.5;M2"), ("2024-01-05 11:00:00", f"{T};1.5;M1")]).coalesce(1).write.mode(
+        "overwrite").parquet(f"{root}/messages.parquet")
+    assert [r["msg_seq"] for r in stream.stream_ingest_messages(spark, root, files).collect()] == [1]
+    publish_meter_snapshot(spark, meter_lines_df(spark, [meter_line("M1"), meter_line("M2")]), files, "0002")
+    messages_df(spark, [("2024-01-05 12:00:00", f"{T};1.5;M2")], first_seq=2).coalesce(1).write.mode("append").parquet(
+        f"{root}/messages.parquet")
+    assert sorted(r["msg_seq"] for r in stream.stream_ingest_messages(spark, root, files).collect()) == [1, 2]
