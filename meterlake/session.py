@@ -101,8 +101,9 @@ def newest_version(spark: SparkSession, path: str) -> str:
 
 
 def file_listing(spark: SparkSession, path: str) -> set[str]:
-    """Name, size and modification time of the files at ``path``: itself, or
-    those in the folder."""
+    """Name, size and modification time of the data files at ``path``: itself, or
+    those in the folder, without the marks that writers leave and renew there."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
-    return {f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files}
+    return {f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files
+            if f.getPath().getName()[0] not in "_."}
