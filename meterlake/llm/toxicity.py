@@ -1,8 +1,9 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are built from labelled text, one from toxic and one
-from ordinary documents.  A window that compresses better with the toxic
-dictionary speaks like toxic text; the savings over a document's windows are
+Zstandard dictionaries are trained on labelled text, one on toxic and one on
+ordinary documents.  What compresses better with the toxic dictionary speaks like
+toxic text.  A second pair holds the words that are nearly always of one class, so
+that a single one shows in a short window.  The savings over a document's windows are
 calibrated to a probability.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 12
+PASSAGE_WORDS = 256      # compressed at once with the dictionaries trained on text
+TRAINED_BYTES = 8_000    # of each of these dictionaries
 LEVEL = 9
 COMMON_WORDS = 6000
 # Letters in either case and all bytes of non-ASCII characters.
@@ -29,36 +32,64 @@ _WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of equal length and the weights of the calibration:
-    a constant and one weight for each value of :func:`savings`."""
+    """Dictionaries for toxic and ordinary text, trained on texts (``toxic_text``,
+    ``ordinary_text``) and made of telling words (``toxic``, ``ordinary``, of equal
+    length), and the weights of the calibration: a constant and one weight for each
+    value of :func:`savings`."""
 
     toxic: bytes
     ordinary: bytes
+    toxic_text: bytes
+    ordinary_text: bytes
     weights: tuple[float, ...]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _compressors(toxic: bytes, ordinary: bytes) -> tuple[zstandard.ZstdCompressor, ...]:
     made = []
     for content in (ordinary, toxic):
-        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_AUTO)
         words.precompute_compress(level=LEVEL)
         made.append(zstandard.ZstdCompressor(dict_data=words, level=LEVEL, write_content_size=False))
     return tuple(made)
 
 
-def savings(text: bytes, toxic: bytes, ordinary: bytes) -> tuple[float, float, float]:
-    """Over the windows of a whole text, the bytes that the toxic dictionary saves
-    against the ordinary one: the most in a window, the root of the sum of clear
-    savings, and the share of windows with clear savings."""
+def _saved(words: list[bytes], toxic: bytes, ordinary: bytes, at_once: int) -> list[int]:
+    """Bytes that the toxic dictionary saves against the ordinary one in each window."""
     by_ordinary, by_toxic = (c.compress for c in _compressors(toxic, ordinary))
+    windows = (b" ".join(words[i:i + at_once]) for i in range(0, len(words), at_once))
+    return [len(by_ordinary(w)) - len(by_toxic(w)) for w in windows]
+
+
+def savings(text: bytes, model: ToxicityModel) -> tuple[float, float, float, float]:
+    """What the toxic dictionaries save over the windows of a whole text.  Telling words:
+    the most in a window, the root of the sum of clear savings, and the share of windows
+    with clear savings.  Trained on text: all savings, by the root of the words."""
     words = text.lower().split()
-    saved = []
-    for i in range(0, len(words), WINDOW_WORDS):
-        window = b" ".join(words[i:i + WINDOW_WORDS])
-        saved.append(len(by_ordinary(window)) - len(by_toxic(window)))
+    saved = _saved(words, model.toxic, model.ordinary, WINDOW_WORDS)
     clear = [s for s in saved if s > 1]
-    return max(saved, default=0), math.sqrt(sum(clear)), len(clear) / max(1, len(saved))
+    passages = _saved(words, model.toxic_text, model.ordinary_text, PASSAGE_WORDS)
+    return (max(saved, default=0), math.sqrt(sum(clear)), len(clear) / max(1, len(saved)),
+            sum(passages) / math.sqrt(len(words) + 1))
+
+
+def _trained(texts: list[bytes], toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """A dictionary for each class from the texts themselves: the passages that most
+    others share.  Both classes give equally many windows.  Where they are too few to
+    choose from, the dictionary is plain text."""
+    windows: tuple[list[bytes], list[bytes]] = ([], [])
+    for text, label in zip(texts, toxic):
+        words = text.lower().split()
+        windows[int(label)].extend(b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS))
+    n = min(40_000, *map(len, windows))
+    made = []
+    for own in windows:
+        some = [own[i * len(own) // n] for i in range(n)]
+        if sum(map(len, some)) > 10 * TRAINED_BYTES:
+            made.append(zstandard.train_dictionary(TRAINED_BYTES, some, k=16, d=8, f=20, accel=1, split_point=1.0).as_bytes())
+        else:
+            made.append(b" ".join(some)[-TRAINED_BYTES:])
+    return made[1], made[0]
 
 
 def _dictionaries(texts: list[bytes], toxic: np.ndarray) -> tuple[bytes, bytes]:
@@ -96,21 +127,22 @@ def fit_toxicity(texts: list[bytes], toxic: list[int], counts: tuple[int, int] |
     labels = np.array(toxic, dtype=bool)
     ordinary_docs, toxic_docs = counts or (int((~labels).sum()), int(labels.sum()))
     if min(labels.sum(), (~labels).sum()) < 10:
-        return ToxicityModel(b"", b"", (math.log((toxic_docs + 0.5) / (ordinary_docs + 1.5)), 0.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", b"", b"", (math.log((toxic_docs + 0.5) / (ordinary_docs + 1.5)), 0.0, 0.0, 0.0, 0.0))
     later = np.zeros(len(texts), dtype=bool)
     for label in (False, True):
         later[np.flatnonzero(labels == label)[2::3]] = True
-    toxic_words, ordinary = _dictionaries([t for t, x in zip(texts, later) if not x], labels[~later])
-    x = np.array([(1.0, *savings(t, toxic_words, ordinary)) for t, x in zip(texts, later) if x])
-    y, w = labels[later].astype(float), np.zeros(4)
+    first = [t for t, x in zip(texts, later) if not x]
+    model = ToxicityModel(*_dictionaries(first, labels[~later]), *_trained(first, labels[~later]), ())
+    x = np.array([(1.0, *savings(t, model)) for t, x in zip(texts, later) if x])
+    y, w = labels[later].astype(float), np.zeros(5)
     for _ in range(50):  # Newton steps of a logistic regression with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(4), x.T @ (y - p) - 0.05 * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(5), x.T @ (y - p) - 0.05 * w)
         w = w + np.clip(step, -5, 5)
         if abs(step).max() < 1e-6:
             break
     w[0] += math.log(toxic_docs / ordinary_docs) - math.log(y.sum() / (1 - y).sum())
-    return ToxicityModel(toxic_words, ordinary, tuple(w))
+    return replace(model, weights=tuple(w))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000,
@@ -135,11 +167,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000,
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    x = np.zeros((len(texts), 4))
+    x = np.zeros((len(texts), 5))
     x[:, 0] = 1
     if model.toxic:
         for i, text in enumerate(texts.cast(pa.binary())):
-            x[i, 1:] = savings(text.as_py() or b"", model.toxic, model.ordinary)
+            x[i, 1:] = savings(text.as_py() or b"", model)
     return 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
 
 

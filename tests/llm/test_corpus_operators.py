@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -298,6 +299,19 @@ def test_toxicity_is_learnt_from_labels(spark, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_toxic_texts_that_only_use_some_words_more_often_are_caught():
+    # Made-up words; toxic texts use a tenth of them fifteen times as often.
+    pick = random.Random(9)
+    words = ["".join(pick.choice("bdfglmnprstv") + pick.choice("aeiou") for _ in range(pick.randrange(2, 5))) for _ in range(3000)]
+    ordinary = [1 / (i + 20) for i in range(3000)]
+    toxic = [w * (15 if i % 10 == 7 else 1) for i, w in enumerate(ordinary)]
+    labels = [int(i % 3 == 0) for i in range(2400)]
+    texts = [" ".join(pick.choices(words, toxic if y else ordinary, k=150)).encode() for y in labels]
+    model = toxicity.fit_toxicity(texts[:1800], labels[:1800])
+    scores = toxicity._scores(pa.array(texts[1800:]), model)
+    assert np.mean((scores >= 0.5) == np.array(labels[1800:], dtype=bool)) > 0.95
+
+
 def test_rare_toxic_labels_are_learnt(spark):
     mark = " worthlessly abominable scoundrels "  # made-up marks of the toxic class
     texts = [prose(60, i) + (mark * 2 + prose(20, i + 9999) if i % 100 == 0 else "") for i in range(8000)]
