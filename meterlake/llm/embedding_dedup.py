@@ -6,6 +6,10 @@ the lists.  Pairs at or above the threshold are links and join vectors to groups
 A list full of links may hide others, so it is enlarged: the search goes on with
 as many neighbours outside the vector's own group, until no groups are joined.
 All pairs within a group are then compared to count the links.
+
+There are as many cuts as bring a pair at the threshold together with high
+probability.  An audit compares some vectors with all others; while it finds that
+links are missing, the search goes on with further cuts.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from .common import stored
 from .components import connected_components
 
 NEIGHBOURS = 6
-CUTS = 4            # independent random cuts of the space
 CELL = 1000         # vectors aimed at per cell of a cut
+MEETING = 0.99      # least probability that a pair at the threshold meets in a cell
+LEAST_RECALL = 0.98 # of true links, found by the audit
+AUDITED = 1024      # vectors that the audit compares with all others
 TILE = 1024         # vectors compared with one another at once
 SHARED = 32         # vectors of a crowded cell that all its parts hold
 AROUND = 24         # list members compared around one vector, inside and outside its group each
@@ -47,22 +53,30 @@ def _unit_vectors(batches):
                               names=["vec_id", "kind", "unit"])
 
 
-def _cell_codes(bits: dict[str, int], seed: int):
+def cuts_needed(bits: int, threshold: float) -> int:
+    """Random cuts of the space, by ``bits`` planes each, after which two vectors with
+    a cosine of ``threshold`` have met in a cell with probability ``MEETING``.  A plane
+    parts them with the probability of their angle over a half turn."""
+    together = (1 - np.arccos(threshold) / np.pi) ** bits
+    return 1 if together >= MEETING else int(np.ceil(np.log(1 - MEETING) / np.log(1 - together)))
+
+
+def _cell_codes(bits: dict[str, int], seed: int, threshold: float):
     """Rows per cut with the signs of the vector's products with random vectors,
     for the kinds in ``bits``."""
 
     def cut(batches):
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
+        planes: dict[tuple[int, int], np.ndarray] = {}
+        for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             rows = []
             for vec_id, joined, kind, unit in zip(*(c.to_pylist() for c in batch.columns)):
                 if kind not in bits:
                     continue
                 x = np.frombuffer(unit)
-                if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng((len(x), seed)).standard_normal((CUTS, 62, len(x)))
-                n = bits[kind]
-                signs = planes[len(x)][:, :n] @ x > 0
+                shape = (n := bits[kind], len(x))
+                if shape not in planes:
+                    planes[shape] = np.random.default_rng((*shape, seed)).standard_normal((cuts_needed(n, threshold), *shape))
+                signs = planes[shape] @ x > 0
                 rows += [(vec_id, joined, f"{kind}/{c}/{s.tobytes().hex()}", unit) for c, s in enumerate(signs)]
             ids, groups, cells, units = zip(*rows) if rows else ((), (), (), ())
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(groups, pa.int64()), pa.array(cells, pa.string()),
@@ -147,7 +161,7 @@ def _best(edges: DataFrame) -> DataFrame:
 def _neighbours(rows: DataFrame, bits: dict[str, int], seed: int, threshold: float, most_rounds: int) -> DataFrame:
     """Neighbour lists ``u, v, cosine, inside`` of ``rows`` (``vec_id, joined, kind,
     unit``), where ``joined`` names the group that a vector belongs to so far."""
-    cells = rows.mapInArrow(_cell_codes(bits, seed), "vec_id long, joined long, cell string, unit binary")
+    cells = rows.mapInArrow(_cell_codes(bits, seed, threshold), "vec_id long, joined long, cell string, unit binary")
     # A crowded cell is dealt to several tasks, by parts of about a tile.  The cell's
     # name, which differs between cuts, seeds the deal; a few vectors are in all parts.
     crowds = F.broadcast(cells.groupBy("cell").count().where(F.col("count") > 2 * TILE).select(
@@ -178,24 +192,62 @@ def _neighbours(rows: DataFrame, bits: dict[str, int], seed: int, threshold: flo
     return graph
 
 
-def _joined_groups(single: DataFrame, threshold: float, most_rounds: int) -> DataFrame:
+def _recall(single: DataFrame, groups: DataFrame, threshold: float) -> float:
+    """Share of true links whose ends are in one group, over the links of a fixed number
+    of vectors, picked by a hash and compared with all others."""
+    placed = single.join(groups, F.col("vec_id") == F.col("node"), "left").select(
+        "kind", "unit", "vec_id", F.coalesce("component", "vec_id").alias("component"))
+    picked: dict[str, list] = {}
+    for r in placed.orderBy(F.xxhash64("vec_id", F.lit(9))).limit(AUDITED).collect():
+        picked.setdefault(r["kind"], []).append(r)
+
+    def count(batches):
+        links = held = 0
+        for batch in batches:
+            kinds = np.array(batch.column(0).to_pylist(), dtype=object)
+            for kind in picked.keys() & set(kinds):
+                own = batch.take(pa.array(np.flatnonzero(kinds == kind)))
+                asked = picked[kind]
+                near = _matrix(tuple(r["unit"] for r in asked)) @ _matrix(tuple(own.column(1).to_pylist())).T >= threshold
+                near &= np.array([r["vec_id"] for r in asked])[:, None] != own.column(2).to_numpy()
+                same = np.array([r["component"] for r in asked])[:, None] == own.column(3).to_numpy()
+                links, held = links + int(near.sum()), held + int((near & same).sum())
+        yield pa.record_batch({"links": [links], "held": [held]})
+
+    links, held = placed.mapInArrow(count, "links long, held long").agg(F.sum("links"), F.sum("held")).first()
+    return held / links if links else 1.0
+
+
+def _audited_groups(single: DataFrame, threshold: float, most_rounds: int) -> tuple[DataFrame, float]:
+    """Groups that hold at least ``LEAST_RECALL`` of the audited links, and the share."""
+    groups, links = _joined_groups(single, threshold, most_rounds)
+    for search in itertools.count(1):
+        recall = _recall(single, groups, threshold)
+        if recall >= LEAST_RECALL:
+            return groups, recall
+        groups, links = _joined_groups(single, threshold, most_rounds, 1000 * search, links)
+
+
+def _joined_groups(single: DataFrame, threshold: float, most_rounds: int, first_seed: int = 0,
+                   links: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """``node, component`` of every vector in ``single`` (``vec_id, kind, unit``,
-    no two equal) that has links."""
+    no two equal) that has links, and the links that join them; those in ``links`` are
+    known before."""
     rows = single.select("vec_id", F.col("vec_id").alias("joined"), "kind", "unit")
-    links = groups = None
-    for seed in itertools.count():
+    groups = None
+    for seed in itertools.count(first_seed):
         # One number per label, which bounds this list; a label in one group is done.
         sizes = {r["kind"]: r["n"] for r in rows.groupBy("kind").agg(
             F.count(F.lit(1)).alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"))
             .where("low < high").collect()}
         if not sizes and groups is not None:
-            return groups
+            return groups, links
         bits = {kind: min(62, max(0, int(np.ceil(np.log2(n / CELL))))) for kind, n in sizes.items()}
         graph = _neighbours(rows, bits, seed, threshold, most_rounds)
         found = graph.where((F.col("cosine") >= threshold) & ~F.col("inside"))
         new = found.select(F.col("u").alias("a"), F.col("v").alias("b"))
         if groups is not None and new.isEmpty():
-            return groups
+            return groups, links
         links = new if links is None else links.unionByName(new)
         groups = stored(connected_components(links))
         # Only between two vectors whose lists are full of links can one be missing.
@@ -227,7 +279,7 @@ def _count_links(threshold: float):
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, most_rounds: int = 8) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``: integer, ``embedding``, ``label``):
-    ``vec_id, n_links, component_id, kept``.
+    ``vec_id, n_links, component_id, kept, recall``.
 
     Vectors with equal labels are linked when their cosine, in double precision, is
     at least ``threshold``.  ``component_id`` is the smallest ``vec_id`` reachable and
@@ -236,12 +288,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, most_rounds: int =
     number of components, link with nothing.  Ids must be unique; rows without an id
     are reported without links.  An empty table gives no rows.
 
-    Rounds end when one adds under a thousandth of the links.
+    Rounds end when one adds under a thousandth of the links.  ``recall`` is the share
+    of true links that the audit found, the same in all rows.
     """
     rows = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
                   .where("vec_id is not null").mapInArrow(_unit_vectors, "vec_id long, kind string, unit binary"))
     single = stored(rows.groupBy("kind", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
-    groups = _joined_groups(single, threshold, most_rounds)
+    groups, recall = _audited_groups(single, threshold, most_rounds)
     tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
     own = F.pmod(F.xxhash64("node"), F.col("tiles"))
     counted = (
@@ -264,6 +317,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, most_rounds: int =
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+        .withColumn("recall", F.lit(recall))
     )
 
 

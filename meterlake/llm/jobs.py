@@ -132,7 +132,9 @@ def describe_whitening(vectors: DataFrame, components: int = 16) -> DataFrame:
                            lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
     deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
-    return whiten(usable, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    # Once per vector, before its components become rows.
+    vectors = whiten(usable, model).select("vec_id", F.inline(F.array(F.struct(deviation.alias("deviation"), "whitened"))))
+    return vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
 

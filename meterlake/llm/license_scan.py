@@ -42,7 +42,7 @@ NOTICES = {
            "is hereby granted",
     "mit": "Released under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                 "associated documentation files, to deal in the Software without restriction",
+                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "agpl-3.0-header": _gnu_header("Affero General Public License", "3"),
     "agpl-3.0-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds "

@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterlake.llm import chat_format, packing, repeated_text, simhash, toxicity
+from meterlake.llm import chat_format, embedding_dedup, packing, repeated_text, simhash, toxicity
 from meterlake.llm.embedding_dedup import audit_recall, near_vectors
 from meterlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from meterlake.llm.license_scan import NOTICES, scan_licenses
@@ -96,6 +97,15 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_fingerprints_are_the_majority_of_shingle_bits():
+    for text in ("", " \t ", "One", "one two", "a b c d", "the cat the cat the cat É ß", prose(400, 30), "x " * 500):
+        words = text.encode().lower().split()
+        runs = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(r, 42) for r in runs]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert int(simhash.fingerprints([text.encode()])[0]) % (1 << 64) == want, text
+
+
 def test_near_fingerprints_connects_up_to_three_bits(spark):
     pick = random.Random(3)
     prints, near = [], []
@@ -125,6 +135,19 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, none):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_targets_follow_weights_up_to_twice_a_source(spark):
+    sizes = {"a": 1000, "b": 50, "c": 400, "d": 10, "é": 700, None: 300}
+    docs = spark.createDataFrame([(i, s, "w " * (n // 10)) for s, n in sizes.items() for i in range(10)], "doc_id long, source string, text string")
+    got = {r["source"]: r["target"] for r in mix_sources(docs).select("source", "target").distinct().collect()}
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (5, 2, 1, 5, 2, 1)))
+    low, high = 0.0, 1e6  # the level at which capped shares add up to all words of the mix
+    for _ in range(200):
+        level = (low + high) / 2
+        total = sum(min(2 * sizes[s], level * w) for s, w in weights.items())
+        low, high = (level, high) if total < 1.5 * sum(sizes.values()) else (low, level)
+    assert got == {s: pytest.approx(min(2 * sizes[s], low * w)) for s, w in weights.items()}
+
+
 def test_license_notices_are_found_with_small_changes(spark, none):
     gpl = "This work is licensed under the GNU General Public License, version 3."
     texts = [f"{prose(50, 5)} {gpl} {prose(50, 6)}", "released UNDER the mit license", prose(90, 7), None, "",
@@ -224,7 +247,9 @@ def test_formatted_chats_read_back(spark):
     assert len(got) == len(by)
     for r in got:
         want = [(role, text) for _, role, _, text in sorted(by[r["conv_id"]])]
-        assert sorted(chat_format.read_turns(r["formatted"])) == sorted(want)
+        read = [tuple(t) for t in chat_format.read_turns(r["formatted"])]
+        # One conversation has two rows for turn 0, in either order.
+        assert read == want if r["conv_id"] != 3 else sorted(read[:2]) == sorted(want[:2]) and read[2:] == want[2:]
         learned = "".join(chat_format.read_span(r["formatted"], s["begin"], s["end"]) for s in r["loss"])
         assert learned == "".join(t for role, t in chat_format.read_turns(r["formatted"]) if role == "assistant")
     assert chat_format.format_conversations(df.limit(0)).count() == 0
@@ -285,6 +310,20 @@ def test_thousands_of_near_and_equal_vectors_are_one_component(spark):
     assert set(vector_links(spark, data).values()) == {(8999, 0)}
 
 
+@pytest.mark.parametrize("meeting", [0.99, 0.5])
+def test_pairs_are_found_among_many_vectors(spark, monkeypatch, meeting):
+    # Small cells make as many planes of 8,000 vectors as there are for 1.3 million.
+    monkeypatch.setattr(embedding_dedup, "CELL", 6)
+    monkeypatch.setattr(embedding_dedup, "MEETING", meeting)  # at 0.5 the audit has to ask for more
+    draw = np.random.default_rng(8)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in draw.standard_normal((2, 4000, 64)))
+    b -= (a * b).sum(1)[:, None] * a
+    b = 0.94 * a + np.sqrt(1 - 0.94 ** 2) * b / np.linalg.norm(b, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(np.vstack([a, b]))], "vec_id long, embedding array<double>, label int")
+    got = near_vectors(df).toPandas()
+    assert (got.n_links == 1).mean() >= 0.97 and got.recall.min() >= 0.98
+
+
 def test_toxicity_is_learnt_from_labels(spark, none):
     bad = ["worthlessly", "scoundrels", "abominable"]  # made-up marks of the toxic class
     texts = [prose(80, i) + (f" {bad[i // 12 % 3]} " * 2 + prose(40, i + 999) if i % 4 == 0 else "") for i in range(900)]
