@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.reports import scaled_daily_totals
 from meterlake.operators.weather import DEFAULT_TZ, archive_keys, weather_hours
 
 COPIED = ["hourly_temperature", "hourly_apparent_temperature", "hourly_humidity", "hourly_wind_speed", "hourly_summary"]
+EARTH_KM = 6371.0
+SAME_KM = 0.001                 # sites this close to the nearest one count as equally near
+
+
+def latest_site_hours(docs: DataFrame) -> DataFrame:
+    """One row per site and UTC hour (``start``, in epoch seconds) with its weather as
+    ``w``, from the latest fetch that covers the hour."""
+    hours = weather_hours(archive_keys(docs), "doc_id", "site")
+    start = F.col("hourly_time") - F.pmod("hourly_time", F.lit(3600))
+    return hours.groupBy("site", start.alias("start")).agg(
+        F.max_by(F.struct("doc_id", *COPIED), F.struct("doc_id", "hour_index")).alias("w"))
 
 
 def hourly_consumption_with_weather(readings: DataFrame, docs: DataFrame) -> DataFrame:
@@ -22,10 +35,7 @@ def hourly_consumption_with_weather(readings: DataFrame, docs: DataFrame) -> Dat
     used = readings.groupBy(
         "record_number", "sensor_type", "unit", F.date_trunc("hour", "datetime").alias("hour")
     ).agg(F.sum("consumption").alias("consumption"), F.count(F.lit(1)).alias("readings"))
-    hours = weather_hours(archive_keys(docs), "doc_id", "site")
-    start = F.col("hourly_time") - F.pmod("hourly_time", F.lit(3600))
-    weather = hours.groupBy("site", start.alias("start")).agg(
-        F.max_by(F.struct("doc_id", *COPIED), F.struct("doc_id", "hour_index")).alias("w"))
+    weather = latest_site_hours(docs)
     here = (F.col("record_number") == F.col("site")) & (F.unix_seconds("hour") == F.col("start"))
     return used.join(weather, here, "left").select(*used.columns, "w.doc_id", *[f"w.{c}" for c in COPIED])
 
@@ -53,3 +63,65 @@ def energy_signature(readings: DataFrame, docs: DataFrame, tz: str = DEFAULT_TZ,
              (F.max(x) - F.min(x)).alias("span"))
         .where((F.col("days") >= min_days) & (F.col("span") >= min_span)).drop("span")
     )
+
+
+def _cell(point: str, size: float, *shift: Column) -> Column:
+    """The cube of edge ``size`` that holds a point, moved by ``shift`` cubes."""
+    steps = shift or (F.lit(0),) * 3
+    return F.struct(*[(F.floor(F.col(point)[axis] / size) + step).alias(axis) for axis, step in zip("xyz", steps)])
+
+
+def _nearest_within(wanted: DataFrame, sites: DataFrame, weather: DataFrame, reach: float) -> DataFrame:
+    """For the sites and hours ``wanted``, the nearest site with weather for that hour.
+
+    Sites meet in cubes of edge ``reach`` km and their neighbours, so all within
+    ``reach`` are compared.  What is found further away may not be the nearest.
+    """
+    occupied = sites.select(_cell("point", reach).alias("cell")).distinct()
+    around = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    near = sites
+    for axis in "xyz":
+        near = near.withColumn(axis, F.explode(around))
+    near = near.select("site", "point", _cell("point", reach, *map(F.col, "xyz")).alias("cell")).join(occupied, "cell", "left_semi")
+    lenders = weather.select("start", _cell("point", reach).alias("cell"), F.col("site").alias("source_site"),
+                             F.col("point").alias("there"))
+    chord = F.sqrt(sum((F.col("point")[a] - F.col("there")[a]) ** 2 for a in "xyz"))
+    distance = 2 * EARTH_KM * F.asin(F.least(chord / (2 * EARTH_KM), F.lit(1.0)))
+    pairs = wanted.join(near, "site").join(lenders, ["start", "cell"]).select(
+        "site", "start", "source_site", distance.alias("distance_km"))
+    nearest = F.min("distance_km").over(Window.partitionBy("site", "start"))
+    return pairs.withColumn("nearest", nearest).where(F.col("distance_km") <= F.col("nearest") + SAME_KM).groupBy(
+        "site", "start").agg(F.min(F.struct("source_site", "distance_km")).alias("s"), F.min("nearest").alias("nearest"))
+
+
+def fill_from_nearest(docs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Weather for every located site and every UTC hour that any of them has: its own,
+    or else that of the nearest site which has the hour.
+
+    Of sites within a metre of the nearest, the smallest name lends.  The search begins
+    at the sites' mean spacing and goes four times as far for the hours still open, so a
+    site is compared with its surroundings, not with all others.
+    """
+    at = {"x": F.cos(F.radians("latitude")) * F.cos(F.radians("longitude")),
+          "y": F.cos(F.radians("latitude")) * F.sin(F.radians("longitude")), "z": F.sin(F.radians("latitude"))}
+    located = "site IS NOT NULL AND abs(latitude) < double('infinity') AND abs(longitude) < double('infinity')"
+    sites = locations.where(located).dropDuplicates(["site"]).select(
+        "site", F.struct(*[(EARTH_KM * v).alias(k) for k, v in at.items()]).alias("point")).checkpoint()
+    weather = latest_site_hours(docs).where("start BETWEEN -62135596800 AND 253402300799").join(sites, "site").checkpoint()
+    wide = sites.agg(F.count(F.lit(1)).alias("n"), *[(F.max(f"point.{a}") - F.min(f"point.{a}")).alias(a) for a in "xyz"]).first()
+    span = math.hypot(*(wide[a] or 0.0 for a in "xyz"))
+    reach = max(1.0, span / math.sqrt(max(1, wide.n)))
+
+    # The result has a row for every site and hour, so each hour goes to each site.
+    open_hours = sites.select("site").crossJoin(weather.select("start").distinct()).join(
+        weather, ["site", "start"], "left_anti").checkpoint()
+    found = weather.select("site", "start", F.col("site").alias("source_site"), F.lit(0.0).alias("distance_km"))
+    while not open_hours.isEmpty():
+        sure = F.lit(reach >= span) | (F.col("nearest") + SAME_KM <= reach)
+        filled = _nearest_within(open_hours, sites, weather, reach).where(sure).select("site", "start", "s.*").checkpoint()
+        found = found.unionByName(filled)
+        open_hours = open_hours.join(filled, ["site", "start"], "left_anti").checkpoint()
+        reach *= 4
+    lent = weather.select(F.col("site").alias("source_site"), "start", "w")
+    return found.join(lent, ["source_site", "start"]).select(
+        "site", F.timestamp_seconds("start").alias("hour"), "source_site", "distance_km", "w.doc_id", *[f"w.{c}" for c in COPIED])

@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import billing, reports
+from meterlake.operators import billing, load_profiles, reports
 from meterlake.operators.meters import resolve_meters
-from meterlake.session import fresh_dir, path_exists, use_utc
+from meterlake.session import checkpoint_root, fresh_dir, path_exists, use_utc
 from meterlake.sinks.tables import replace_table
 from meterlake.sources.tables import read_table
 
@@ -135,6 +135,13 @@ def compare_with_peers(spark: SparkSession, root: str) -> DataFrame:
     return billing.compare_with_peers(_readings(spark, root), resolve_meters(read_table(spark, root, "meter_lines")))
 
 
+def group_load_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Meters in ``k`` groups by the shape of their day, to choose tariffs."""
+    readings = _readings(spark, root)
+    checkpoint_root(spark)
+    return load_profiles.group_profiles(load_profiles.daily_profiles(readings), k)
+
+
 def monthly_billing_run(spark: SparkSession, root: str, before: str = "2024-04-01", target: str | None = None) -> DataFrame:
     """The monthly billing run: what each account used per month until the day ``before``.
 

@@ -95,6 +95,13 @@ def site_energy_signature(spark: SparkSession, root: str) -> DataFrame:
     return site_weather.energy_signature(read_table(spark, root, "meter_readings"), docs)
 
 
+def fill_site_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly weather for every site, borrowed from the nearest one where its own is missing."""
+    docs = _docs(spark, root)
+    checkpoint_root(spark)
+    return site_weather.fill_from_nearest(docs, read_table(spark, root, "site_locations"))
+
+
 def nightly_weather_run(spark: SparkSession, root: str, start: str = "2023-07-01", as_of: str = "2024-04-01",
                         target: str | None = None) -> DataFrame:
     """The nightly weather run: archive the fetched documents, store their hours, set bad
