@@ -176,14 +176,13 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 3_600) -> DataFrame
     """Stretches between consecutive reading times of a meter longer than
     ``min_gap_seconds``: ``meter_id, gap_start, gap_end, gap_s``.
 
-    Repeated times count once.  Consecutive times are paired within each
+    Repeated times count once, as no gap lies between them.  Consecutive times are paired within each
     (meter, UTC day), so a window never holds more than one meter's day of
     readings; the first time of a day is paired with the last time of the
     meter's previous day that has readings, found from per-day first and
     last times (one row per meter and day).
     """
-    times = readings.select("meter_id", "datetime").where(F.col("datetime").isNotNull()).distinct()
-    times = times.withColumn("_day", utc_date(F.col("datetime")))
+    times = readings.select("meter_id", "datetime", utc_date(F.col("datetime")).alias("_day")).where("datetime IS NOT NULL")
     within_day = Window.partitionBy("meter_id", "_day").orderBy("datetime")
     paired = times.withColumn("gap_start", F.lag("datetime").over(within_day))
     days = times.groupBy("meter_id", "_day").agg(
