@@ -3,14 +3,16 @@
 A passage goes when each of its bytes lies in a string of ``LENGTH`` bytes that
 starts somewhere else too.  Equal strings share an anchor, the smallest hash of
 the short strings in them, so only text around anchors that occur twice is
-compared: its pieces are gathered by anchor, the Burrows-Wheeler transforms of
-shards of them are merged by refining how the shards interleave, and the same
-passes tell which suffixes share their first ``LENGTH`` bytes.
+compared: its pieces are gathered by anchor and the bytes beside it, the
+Burrows-Wheeler transforms of shards of them are merged by refining how the shards
+interleave, and the same passes tell which suffixes share their first ``LENGTH`` bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ LENGTH = 200
 GRAM = 64                       # bytes hashed for an anchor
 SPAN = LENGTH - GRAM + 1        # grams in a string of LENGTH bytes
 WIDE = 50                       # bytes in one symbol of a transform; at least 8, divides LENGTH
+BESIDE = SPAN // 2              # equal strings share so many bytes on one side of their anchor
 BLOCK = 1 << 18                 # bytes of text hashed at once; longer texts are read in blocks
 SHARD = 1 << 15                 # bytes of text per shard
-MERGED = 1 << 18                # bytes of text merged at once, anchors kept whole
+MERGED = 1 << 18                # bytes of text merged at once, groups kept whole
+HELD = 1 << 25                  # bytes of runs searched at once for repeated anchors
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -41,12 +45,13 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring string starts that share an anchor, over texts that
-    end at ``ends``: anchor hash, first start, number of starts."""
+    end at ``ends``: anchor hash, first start, bytes from there to the anchor, number
+    of starts."""
     empty = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return empty.view(np.uint64), empty, empty
+        return empty.view(np.uint64), empty, empty, empty
     h = _gram_hashes(data)
     # Of equal upper halves the leftmost wins: positions fill the lower half.
     v = (h >> np.uint64(32) << np.uint64(32)) | np.arange(len(h), dtype=np.uint64)
@@ -62,24 +67,45 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     count = np.diff(np.append(first, n))
     real = place[first] >= 0
-    return h[place[first[real]]], first[real], count[real]
+    first, count = first[real], count[real]
+    return h[place[first]], first, place[first] - first, count
+
+
+def _split_repeated(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs whose anchor occurs more than once; and one row per anchor, the run
+    itself if it is alone, else a mark with place -1."""
+    runs = runs[np.argsort(runs[:, 0], kind="stable")]
+    same = runs[1:, 0] == runs[:-1, 0]
+    first = np.append(True, ~same)[:len(runs)]
+    again = np.append(False, same)[:len(runs)] | np.append(same, False)[:len(runs)]
+    rest = runs[first]
+    rest[again[first], 2] = -1
+    return runs[again & (runs[:, 2] >= 0)], rest
 
 
 def _emit_anchors(buckets: int):
-    """Every run's anchor, row and place (first start, then 8 bits for the number
-    of starts), packed by bucket of anchors."""
+    """Every run's anchor, row and place (first start, then 8 bits each for the way to
+    the anchor and the number of starts), packed by bucket of anchors.
+
+    Runs whose anchor occurs again in the same block of texts are known to be wanted.
+    They go together to some bucket from ``buckets`` on, and one mark without a place
+    stands for them, so a passage in every document sends little to its anchor's bucket.
+    """
 
     def packed(held):
         rows, offsets, parts = zip(*held)
         ends = np.cumsum([len(p) for p in parts])
-        anchors, first, count = anchored_runs(np.frombuffer(b"".join(parts), np.uint8), ends)
+        anchors, first, way, count = anchored_runs(np.frombuffer(b"".join(parts), np.uint8), ends)
         text = np.searchsorted(ends, first, side="right")
         begin = np.array(offsets) - np.append(0, ends[:-1])
-        place = (first + begin[text]) << 8 | count
-        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+        place = (first + begin[text]) << 16 | way << 8 | count
+        runs = np.column_stack([anchors.view(np.int64), np.array(rows, np.int64)[text], place])
+        wanted, rest = _split_repeated(runs)
+        bucket = np.append(np.full(len(wanted), buckets + rows[0] % buckets),
+                           (rest[:, 0].astype(np.uint64) % np.uint64(buckets)).astype(np.int64))
         order = np.argsort(bucket, kind="stable")
         found, at = np.unique(bucket[order], return_index=True)
-        runs = np.column_stack([anchors.view(np.int64), np.array(rows)[text], place])[order]
+        runs = np.concatenate([wanted, rest])[order]
         return pa.record_batch(
             [pa.array(found), pa.array([runs[a:b].tobytes() for a, b in zip(at, np.append(at[1:], len(order)))],
                                        pa.binary())], names=["bucket", "runs"])
@@ -101,31 +127,53 @@ def _emit_anchors(buckets: int):
     return emit
 
 
-def _repeated_anchors(batches):
-    """The runs whose anchor occurs more than once."""
+def _repeated_anchors(buckets: int):
+    """The runs whose anchor occurs more than once.  Of each anchor only one run is held."""
 
-    def repeated(parts):
-        runs = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 3)
-        runs = runs[np.argsort(runs[:, 0])]
-        same = runs[1:, 0] == runs[:-1, 0]
-        anchor, row, place = runs[np.append(False, same) | np.append(same, False)].T
+    def record(runs):
+        anchor, row, place = runs.T
         return pa.record_batch([pa.array(row), pa.array(anchor), pa.array(place)], names=["row", "anchor", "place"])
 
-    bucket, parts = None, []
-    for batch in batches:
-        for now, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if parts and now != bucket:
-                yield repeated(parts)
-                parts = []
-            bucket = now
-            parts.append(packed)
-    if parts:
-        yield repeated(parts)
+    def repeated(batches):
+        bucket, parts, size, limit = None, [], 0, HELD
+        for batch in batches:
+            for now, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if now >= buckets:
+                    yield record(np.frombuffer(packed, np.int64).reshape(-1, 3))
+                    continue
+                if parts and (now != bucket or size > limit):
+                    wanted, rest = _split_repeated(np.frombuffer(b"".join(parts), np.int64).reshape(-1, 3))
+                    yield record(wanted)
+                    parts = [rest.tobytes()] if now == bucket else []
+                    size = sum(map(len, parts))
+                    limit = max(HELD, 2 * size)
+                bucket = now
+                parts.append(packed)
+                size += len(packed)
+        if parts:
+            yield record(_split_repeated(np.frombuffer(b"".join(parts), np.int64).reshape(-1, 3))[0])
+
+    return repeated
 
 
 def _piece(text: bytes, place: int) -> bytes:
     """The bytes that the strings of a run reach."""
-    return text[place >> 8:(place >> 8) + (place & 255) + LENGTH - 1]
+    return text[place >> 16:(place >> 16) + (place & 255) + LENGTH - 1]
+
+
+def _sides(piece: bytes, way: int) -> tuple[int | None, int | None]:
+    """Names for the anchor with the BESIDE bytes before it, and with those after it;
+    none where the piece has fewer.  Even names are of the first kind, odd of the other.
+
+    A string holds SPAN - 1 bytes beside its anchor, so pieces that share a string share
+    one of these names.
+    """
+    def name(text: bytes, odd: int) -> int:
+        return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True) & -2 | odd
+
+    end = way + GRAM + BESIDE
+    return (name(piece[way - BESIDE:way + GRAM], 0) if way >= BESIDE else None,
+            name(piece[way:end], 1) if end <= len(piece) else None)
 
 
 def _name_pieces(batches):
@@ -143,14 +191,16 @@ def _name_pieces(batches):
 
 
 def _fetch_pieces(batches):
-    """The bytes of the chosen pieces."""
+    """The bytes of the chosen pieces, once for each name of a side."""
     for batch in batches:
-        rows = [(k["anchor"], k["piece"], k["n"], _piece(text, k["place"]))
-                for text, kinds in zip(batch.column("text").to_pylist(), batch.column("kinds").to_pylist())
-                for k in kinds]
-        anchor, piece, n, content = zip(*rows) if rows else ((),) * 4
-        yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(piece, pa.binary()), pa.array(n, pa.int64()),
-                               pa.array(content, pa.binary())], names=["anchor", "piece", "n", "content"])
+        rows = []
+        for text, kinds in zip(batch.column("text").to_pylist(), batch.column("kinds").to_pylist()):
+            for k in kinds:
+                content = _piece(text, k["place"])
+                rows += [(side, k["piece"], k["n"], content) for side in _sides(content, k["place"] >> 8 & 255) if side is not None]
+        side, piece, n, content = zip(*rows) if rows else ((),) * 4
+        yield pa.record_batch([pa.array(side, pa.int64()), pa.array(piece, pa.binary()), pa.array(n, pa.int64()),
+                               pa.array(content, pa.binary())], names=["side", "piece", "n", "content"])
 
 
 def _by_symbol(symbols: np.ndarray) -> np.ndarray:
@@ -241,7 +291,13 @@ def repeated_starts(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
 
 def _compare_pieces(batches):
     """For every piece, the runs of bytes that its repeated strings cover.  Pieces
-    come anchor by anchor, so that those which can share a string meet."""
+    come side by side, so that those which can share a string meet.  Even and odd
+    sides are never merged together, as that would count a piece twice."""
+
+    kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+
+    def record(pieces, spans):
+        return pa.record_batch([pa.array(pieces, pa.binary()), pa.array(spans, kind)], names=["piece", "spans"])
 
     def compared(held):
         _, pieces, counts, contents = zip(*held)
@@ -250,19 +306,31 @@ def _compare_pieces(batches):
             gap = np.flatnonzero(np.diff(at) > 1)
             first, last = (at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)]) if len(at) else (at, at)
             spans.append([{"begin": a, "end": b + LENGTH} for a, b in zip(first.tolist(), last.tolist())])
-        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-        return pa.record_batch([pa.array(pieces, pa.binary()), pa.array(spans, kind)], names=["piece", "spans"])
-
-    held, size = [], 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > MERGED and row[0] != held[-1][0]:
-                yield compared(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3])
+        return record(pieces, spans)
+
+    def by_side():
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        return (list(group) for _, group in groupby(rows, key=itemgetter(0)))
+
+    held, size, alone = [], 0, []
+    for group in by_side():
+        if len(group) == 1:
+            # Nothing else shares this side, so only copies of the piece repeat it.
+            _, piece, n, content = group[0]
+            alone.append((piece, [{"begin": 0, "end": len(content)}] if n > 1 else []))
+            if len(alone) == 10_000:
+                yield record(*zip(*alone))
+                alone = []
+            continue
+        if held and (size > MERGED or (group[0][0] - held[-1][0]) & 1):
+            yield compared(held)
+            held, size = [], 0
+        held += group
+        size += sum(len(row[3]) for row in group)
     if held:
         yield compared(held)
+    if alone:
+        yield record(*zip(*alone))
 
 
 def _remove(batches):
@@ -307,7 +375,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     runs = (
         rows.select("row", "text").mapInArrow(_emit_anchors(buckets), "bucket long, runs binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_repeated_anchors, "row long, anchor long, place long")
+        .mapInArrow(_repeated_anchors(buckets), "row long, anchor long, place long")
         .groupBy("row").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
     )
     # All three joins with the texts read this one shuffle.
@@ -320,12 +388,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "piece", "n", F.col("at.place").alias("place"))).alias("kinds"))
     )
     compared = (
-        texts.join(chosen, "row").mapInArrow(_fetch_pieces, "anchor long, piece binary, n long, content binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
+        texts.join(chosen, "row").mapInArrow(_fetch_pieces, "side long, piece binary, n long, content binary")
+        .repartition("side").sortWithinPartitions(F.col("side").bitwiseAND(1), "side")
         .mapInArrow(_compare_pieces, "piece binary, spans array<struct<begin:long,end:long>>")
     )
     # A piece that was not compared is the only one with its anchor: all of it repeats.
-    start, count = F.shiftright("place", 8), F.col("place").bitwiseAND(255)
+    start, count = F.shiftright("place", 16), F.col("place").bitwiseAND(255)
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), (count + LENGTH - 1).alias("end")))
     spans = (
         pieces.select("piece", "row", "place").join(compared, "piece", "left")

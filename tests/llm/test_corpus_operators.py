@@ -381,3 +381,48 @@ def test_repeated_passages_go_and_nothing_else(spark, docs, none):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
     assert repeated_text.remove_repeated_text(docs).count() == docs.count()
     assert repeated_text.remove_repeated_text(none).count() == 0
+
+
+def plain_kept(texts):
+    """What is left of each text, string by string."""
+    starts = Counter(b[i:i + 200] for b in texts for i in range(len(b) - 199))
+    for b in texts:
+        gone = np.zeros(len(b), bool)
+        for k in range(len(b) - 199):
+            if starts[b[k:k + 200]] > 1:
+                gone[k:k + 200] = True
+        yield bytes(np.frombuffer(b, np.uint8)[~gone])
+
+
+@pytest.mark.parametrize("sizes", [{}, {"BLOCK": 700, "HELD": 200, "MERGED": 600, "SHARD": 400}])
+def test_a_passage_in_most_texts_goes_wherever_it_is_cut(sizes, monkeypatch):
+    for name, size in sizes.items():
+        monkeypatch.setattr(repeated_text, name, size)
+    rng, passage = random.Random(8), prose(70, 90)
+    texts = []
+    for i in range(120):  # parts of one passage, each between words of its own
+        a = rng.randrange(150)
+        texts.append((prose(12, 100 + i) + passage[a:a + rng.randrange(120, 330)] + prose(12, 300 + i)).encode())
+    ends = np.cumsum([len(t) for t in texts])
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["row", "text"])
+    packed = [row for b in repeated_text._emit_anchors(16)([batch]) for row in b.to_pylist()]
+    packed = pa.RecordBatch.from_pylist(sorted(packed, key=lambda r: r["bucket"]))
+    found = [(r["row"], r["anchor"], r["place"]) for b in repeated_text._repeated_anchors(16)([packed]) for r in b.to_pylist()]
+    assert len(set(found)) == len(found)
+    pieces = [(a, repeated_text._piece(texts[row], place), row, place) for row, a, place in found]
+    counts = Counter((a, p) for a, p, _, _ in pieces)
+    rows = [(side, p, n, p) for (a, p), n in counts.items()
+            for side in repeated_text._sides(p, next(pl for b, q, _, pl in pieces if (b, q) == (a, p)) >> 8 & 255) if side is not None]
+    rows.sort(key=lambda r: (r[0] & 1, r[0]))
+    columns = [pa.array(c) for c in zip(*rows)]
+    spans = {}
+    for b in repeated_text._compare_pieces([pa.record_batch(columns, names=["side", "piece", "n", "content"])]):
+        for r in b.to_pylist():
+            spans.setdefault(r["piece"], []).extend((s["begin"], s["end"]) for s in r["spans"])
+    gone = np.zeros(ends[-1], bool)
+    for _, p, row, place in pieces:
+        for begin, end in spans[p]:
+            at = ends[row] - len(texts[row]) + (place >> 16)
+            gone[at + begin:at + end] = True
+    kept = [bytes(np.frombuffer(t, np.uint8)[~g]) for t, g in zip(texts, np.split(gone, ends[:-1]))]
+    assert kept == list(plain_kept(texts)) and gone.any() and not gone.all()
