@@ -12,10 +12,12 @@ import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.session import path_exists, use_micros
 
 BUCKET_BYTES = 1 << 30
+_FIXED_WIDTH = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz"}
 
 
 def data_bytes(df: DataFrame) -> int:
@@ -23,6 +25,13 @@ def data_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bytes(df: DataFrame) -> int:
+    """What the rows of ``df`` take when a task holds them.  Files of a table whose
+    texts repeat are ten times smaller and more, so their size says little about it."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c, kind in df.dtypes if kind not in _FIXED_WIDTH]
+    return df.agg(F.sum(sum(texts, F.lit(8 * len(df.columns)).cast("long")))).first()[0] or 0
+
+
 def is_bucketed(spark: SparkSession, target: str) -> bool:
     return path_exists(spark, f"{target}/_buckets")
 
@@ -43,11 +52,12 @@ def _note(spark: SparkSession, target: str) -> dict:
 
 
 def create_bucketed_table(df: DataFrame, target: str, keys: list[str], bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Write ``df`` to the new folder ``target``, in buckets of about ``bucket_bytes``."""
+    """Write ``df`` to the new folder ``target``, in buckets whose rows take about
+    ``bucket_bytes`` in the task that writes them."""
     spark = df.sparkSession
     if path_exists(spark, target):
         raise FileExistsError(target)
-    note = {"keys": keys, "buckets": max(1, -(-data_bytes(df) // bucket_bytes)), "columns": [
+    note = {"keys": keys, "buckets": max(1, -(-row_bytes(df) // bucket_bytes)), "columns": [
         f"`{c}` {kind}" for c, kind in df.dtypes]}
     spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.text(f"{target}/_buckets")
     append_to_buckets(df, target)

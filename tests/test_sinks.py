@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import facts, manifests
 from meterlake.plans import ingest, reports, tables, weather
+from meterlake.sinks.buckets import create_bucketed_table
 from meterlake.sinks.tables import cluster_by_time, copy_table, read_readings
 from meterlake.sources.tables import read_table
 from meterlake.schemas import WIDE_COLUMNS
@@ -280,3 +281,18 @@ def test_time_layout_has_files_of_a_target_size_and_skips_by_meter(spark, scratc
             assert min(scan.metrics().apply("numOutputRows").value(), 1) == found
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("layout", ["key"])
+def test_a_task_gets_few_rows_of_a_table_whose_files_are_small(spark, scratch, layout):
+    # Made-up readings with a long text that repeats: 20 MB of rows, a small file.
+    made = spark.range(20_000).select(F.timestamp_seconds("id").alias("datetime"), F.lit("M1").alias("meter_id"),
+                                      F.lit("Mill Street " * 80).alias("street_address"))
+    made.coalesce(1).write.parquet(f"{scratch}/stored")
+    stored, target = spark.read.parquet(f"{scratch}/stored"), f"{scratch}/laid-out"
+    if layout == "time":
+        cluster_by_time(stored, target, file_bytes=2_000_000)
+    else:
+        create_bucketed_table(stored, target, ["datetime", "meter_id"], bucket_bytes=2_000_000)
+    counts = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(f"{target}/*.parquet")]
+    assert sum(counts) == 20_000 and max(counts) < 5_000
