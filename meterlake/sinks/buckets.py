@@ -20,11 +20,6 @@ BUCKET_BYTES = 1 << 30
 _FIXED_WIDTH = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz"}
 
 
-def data_bytes(df: DataFrame) -> int:
-    """What Spark estimates ``df`` to hold; for files, their size."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def row_bytes(df: DataFrame) -> int:
     """What the rows of ``df`` take when a task holds them.  Files of a table whose
     texts repeat are ten times smaller and more, so their size says little about it."""

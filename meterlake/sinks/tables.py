@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.session import use_micros
-from meterlake.sinks.buckets import append_to_buckets, data_bytes, is_bucketed, read_bucketed_table
+from meterlake.sinks.buckets import append_to_buckets, is_bucketed, read_bucketed_table, row_bytes
 
 # Separator for single-column text exports written through the CSV writer.
 # It never occurs in the data, so the writer neither splits nor quotes.
@@ -55,8 +55,9 @@ def cluster_by_time(df: DataFrame, target: str, time_col: str = "datetime",
 
     Each file covers one time range, and timestamps are stored as
     microsecond ``TIMESTAMP_MICROS`` with min/max statistics, so a time
-    filter skips files and row groups outside its range.  There are as many files
-    as the data needs at ``file_bytes`` each, unless ``partitions`` says how many.
+    filter skips files and row groups outside its range.  One task gathers and sorts
+    the rows of a file, so there are as many files as the rows need at ``file_bytes``
+    each before they are packed, unless ``partitions`` says how many.
 
     ``meter_col`` lets the range split rows that share one time, so a time stamp
     held by many rows does not end up in one task.  Bloom filters on it let a filter
@@ -65,7 +66,7 @@ def cluster_by_time(df: DataFrame, target: str, time_col: str = "datetime",
     use_micros(df.sparkSession)
     meter = [meter_col] if meter_col and meter_col in df.columns else []
     keys = [time_col, *meter]
-    writer = (df.repartitionByRange(partitions or max(1, -(-data_bytes(df) // file_bytes)), *keys)
+    writer = (df.repartitionByRange(partitions or max(1, -(-row_bytes(df) // file_bytes)), *keys)
               .sortWithinPartitions(*keys).write.mode("errorifexists"))
     for name in meter:
         writer = (writer.option(f"parquet.bloom.filter.enabled#{name}", "true")

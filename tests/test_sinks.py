@@ -283,7 +283,7 @@ def test_time_layout_has_files_of_a_target_size_and_skips_by_meter(spark, scratc
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
-@pytest.mark.parametrize("layout", ["key"])
+@pytest.mark.parametrize("layout", ["time", "key"])
 def test_a_task_gets_few_rows_of_a_table_whose_files_are_small(spark, scratch, layout):
     # Made-up readings with a long text that repeats: 20 MB of rows, a small file.
     made = spark.range(20_000).select(F.timestamp_seconds("id").alias("datetime"), F.lit("M1").alias("meter_id"),
