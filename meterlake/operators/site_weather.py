@@ -71,57 +71,73 @@ def _cell(point: str, size: float, *shift: Column) -> Column:
     return F.struct(*[(F.floor(F.col(point)[axis] / size) + step).alias(axis) for axis, step in zip("xyz", steps)])
 
 
-def _nearest_within(wanted: DataFrame, sites: DataFrame, weather: DataFrame, reach: float) -> DataFrame:
-    """For the sites and hours ``wanted``, the nearest site with weather for that hour.
+def _nearest_within(wanted: DataFrame, cells: DataFrame, lenders: DataFrame, reach: float) -> DataFrame:
+    """For the sites, days and ``open`` hours ``wanted``, the nearest sites with weather,
+    each with the ``hours`` that it lends.
 
-    Sites meet in cubes of edge ``reach`` km and their neighbours, so all within
+    Lenders go to their cube of edge ``reach`` km and its neighbours, so all within
     ``reach`` are compared.  What is found further away may not be the nearest.
     """
-    occupied = sites.select(_cell("point", reach).alias("cell")).distinct()
     around = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    near = sites
+    near = lenders
     for axis in "xyz":
         near = near.withColumn(axis, F.explode(around))
-    near = near.select("site", "point", _cell("point", reach, *map(F.col, "xyz")).alias("cell")).join(occupied, "cell", "left_semi")
-    lenders = weather.select("start", _cell("point", reach).alias("cell"), F.col("site").alias("source_site"),
-                             F.col("point").alias("there"))
+    near = near.select("day", "hours", _cell("point", reach, *map(F.col, "xyz")).alias("cell"), F.col("site").alias("source_site"),
+                       F.col("point").alias("there")).join(cells, "cell", "left_semi")
     chord = F.sqrt(sum((F.col("point")[a] - F.col("there")[a]) ** 2 for a in "xyz"))
     distance = 2 * EARTH_KM * F.asin(F.least(chord / (2 * EARTH_KM), F.lit(1.0)))
-    pairs = wanted.join(near, "site").join(lenders, ["start", "cell"]).select(
-        "site", "start", "source_site", distance.alias("distance_km"))
-    nearest = F.min("distance_km").over(Window.partitionBy("site", "start"))
-    return pairs.withColumn("nearest", nearest).where(F.col("distance_km") <= F.col("nearest") + SAME_KM).groupBy(
-        "site", "start").agg(F.min(F.struct("source_site", "distance_km")).alias("s"), F.min("nearest").alias("nearest"))
+    # A merge join leaves the pairs of a site in one task, where they are compared.
+    pairs = wanted.withColumn("cell", _cell("point", reach)).join(near.hint("merge"), ["day", "cell"]).select(
+        "day", "cell", "site", "source_site", distance.alias("distance_km"), F.expr("open & hours").alias("hours")).where("hours != 0")
+    one = Window.partitionBy("day", "cell", "site")
+    nearer = F.bit_or("hours").over(one.orderBy(F.col("distance_km") / SAME_KM).rangeBetween(Window.unboundedPreceding, -1))
+    nearest = pairs.withColumn("hours", _without("hours", nearer)).where("hours != 0")
+    before = F.bit_or("hours").over(one.orderBy("source_site").rowsBetween(Window.unboundedPreceding, -1))
+    return nearest.withColumn("hours", _without("hours", before)).where("hours != 0").drop("cell")
+
+
+def _without(hours: str, others: Column) -> Column:
+    return F.col(hours).bitwiseAND(F.bitwise_not(F.coalesce(others, F.lit(0))))
 
 
 def fill_from_nearest(docs: DataFrame, locations: DataFrame) -> DataFrame:
     """Weather for every located site and every UTC hour that any of them has: its own,
     or else that of the nearest site which has the hour.
 
-    Of sites within a metre of the nearest, the smallest name lends.  The search begins
-    at the sites' mean spacing and goes four times as far for the hours still open, so a
-    site is compared with its surroundings, not with all others.
+    Of sites within a metre of the nearest, the smallest name lends.  Sites and lenders
+    meet once per UTC day, whose hours are the bits of a number; hours become rows at the
+    end.  The search begins at the lenders' mean spacing and goes twice as far for the
+    hours still open, so a site is compared with its surroundings, not with all others.
     """
     at = {"x": F.cos(F.radians("latitude")) * F.cos(F.radians("longitude")),
           "y": F.cos(F.radians("latitude")) * F.sin(F.radians("longitude")), "z": F.sin(F.radians("latitude"))}
     located = "site IS NOT NULL AND abs(latitude) < double('infinity') AND abs(longitude) < double('infinity')"
     sites = locations.where(located).dropDuplicates(["site"]).select(
         "site", F.struct(*[(EARTH_KM * v).alias(k) for k, v in at.items()]).alias("point")).checkpoint()
-    weather = latest_site_hours(docs).where("start BETWEEN -62135596800 AND 253402300799").join(sites, "site").checkpoint()
-    wide = sites.agg(F.count(F.lit(1)).alias("n"), *[(F.max(f"point.{a}") - F.min(f"point.{a}")).alias(a) for a in "xyz"]).first()
+    hour = F.expr("shiftleft(1, cast(pmod(start, 86400) / 3600 as int))")
+    weather = latest_site_hours(docs).where("start BETWEEN -62135596800 AND 253402300799").groupBy(
+        "site", F.floor(F.col("start") / 86400).alias("day")).agg(
+        F.bit_or(hour).alias("hours"), F.collect_list(F.struct("start", hour.alias("hour"), "w")).alias("held")).join(sites, "site").checkpoint()
+    lenders = weather.select("site", "point", "day", "hours")
+    days = lenders.groupBy("day").agg(F.bit_or("hours").alias("any"), F.count(F.lit(1)).alias("lenders"))
+    wide = sites.agg(*[(F.max(f"point.{a}") - F.min(f"point.{a}")).alias(a) for a in "xyz"]).first()
     span = math.hypot(*(wide[a] or 0.0 for a in "xyz"))
-    reach = max(1.0, span / math.sqrt(max(1, wide.n)))
-
-    # The result has a row for every site and hour, so each hour goes to each site.
-    open_hours = sites.select("site").crossJoin(weather.select("start").distinct()).join(
-        weather, ["site", "start"], "left_anti").checkpoint()
-    found = weather.select("site", "start", F.col("site").alias("source_site"), F.lit(0.0).alias("distance_km"))
-    while not open_hours.isEmpty():
-        sure = F.lit(reach >= span) | (F.col("nearest") + SAME_KM <= reach)
-        filled = _nearest_within(open_hours, sites, weather, reach).where(sure).select("site", "start", "s.*").checkpoint()
+    reach = max(1.0, span / math.sqrt(days.agg(F.avg("lenders")).first()[0] or 1))
+
+    own = lenders.select("site", "day", "hours")
+    open_days = sites.crossJoin(days.select("day", "any")).join(own, ["site", "day"], "left").select(
+        "site", "point", "day", _without("any", F.col("hours")).alias("open")).where("open != 0").checkpoint()
+    found = own.select("day", "site", F.col("site").alias("source_site"), F.lit(0.0).alias("distance_km"), "hours")
+    while not open_days.isEmpty():
+        cells = sites.select(_cell("point", reach).alias("cell")).distinct()
+        sure = F.lit(reach >= span) | (F.col("distance_km") + SAME_KM <= reach)
+        filled = _nearest_within(open_days, cells, lenders, reach).where(sure).checkpoint()
         found = found.unionByName(filled)
-        open_hours = open_hours.join(filled, ["site", "start"], "left_anti").checkpoint()
-        reach *= 4
-    lent = weather.select(F.col("site").alias("source_site"), "start", "w")
-    return found.join(lent, ["source_site", "start"]).select(
-        "site", F.timestamp_seconds("start").alias("hour"), "source_site", "distance_km", "w.doc_id", *[f"w.{c}" for c in COPIED])
+        done = filled.groupBy("site", "day").agg(F.bit_or("hours").alias("done"))
+        open_days = open_days.join(done, ["site", "day"], "left").select(
+            "site", "point", "day", _without("open", F.col("done")).alias("open")).where("open != 0").checkpoint()
+        reach *= 2
+    lent = weather.select(F.col("site").alias("source_site"), "day", "held")
+    return found.join(lent, ["source_site", "day"]).select(
+        "site", "source_site", "distance_km", "hours", F.explode("held").alias("h")).where("hours & h.hour != 0").select(
+        "site", F.timestamp_seconds("h.start").alias("hour"), "source_site", "distance_km", "h.w.doc_id", *[f"h.w.{c}" for c in COPIED])

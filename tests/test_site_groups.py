@@ -57,6 +57,21 @@ def test_equally_near_sites_lend_by_name_and_unlocated_ones_do_not(spark):
     assert site_weather.fill_from_nearest(docs, sites.limit(0)).count() == 0
 
 
+def test_a_site_without_weather_looks_for_lenders_once_a_day(spark, monkeypatch):
+    at = {f"S{i}": (51.0, 4.0 + i / 100) for i in range(10)}
+    docs = docs_df(spark, [(0, "x_y_S0-20240105", weather_doc({HOUR + 3600 * h: 32.0 + h for h in range(24)}))])
+    searches, search = [], site_weather._nearest_within
+
+    def counted(wanted, *rest):
+        searches.append(wanted.count())
+        return search(wanted, *rest)
+
+    monkeypatch.setattr(site_weather, "_nearest_within", counted)
+    got = site_weather.fill_from_nearest(docs, places(spark, at)).collect()
+    assert len(got) == 240 and {r.source_site for r in got} == {"S0"}
+    assert searches and max(searches) <= 9
+
+
 def readings_of(spark, days):
     """A reading per hour in which a meter used something, times in winter (UTC + 1)."""
     return wide_rows(spark, [(f"2024-01-05 {h:02d}:30:00", float(c), m, "1", "heat", "kwh", None)
