@@ -15,6 +15,7 @@ from meterlake.operators.joins import checked_broadcast
 UNREADABLE = -1  # the stored multiplier of a meter whose multiplier is no number
 ACCOUNT = ["record_number", "sensor_type", "meter_id", "unit"]
 QUARTER_MICROS = 15 * 60 * 1_000_000
+ROWS_IN_A_TASK = 500_000        # whole readings that a task holds at once, about 500 MB
 
 
 def peak_demand(readings: DataFrame) -> DataFrame:
@@ -87,8 +88,16 @@ def compare_with_peers(readings: DataFrame, meters: DataFrame) -> DataFrame:
 def with_current_attributes(readings: DataFrame, meters: DataFrame, attributes: list[str],
                             meter_row_bound: int | None = None) -> DataFrame:
     """``readings`` with the ``attributes`` that their meter has in ``meters`` by now, each
-    row once.  Readings of other meters keep what was stored with them."""
-    now = meters.select(F.col("meter_id").alias("known"), F.struct(*attributes).alias("now"))
-    joined = readings.join(checked_broadcast(now, row_bound=meter_row_bound), F.col("meter_id") == F.col("known"), "left")
-    current = {a: F.when(F.col("known").isNotNull(), F.col(f"now.{a}")).otherwise(F.col(a)) for a in attributes}
-    return joined.select(*[current[c].alias(c) if c in current else c for c in readings.columns]).distinct()
+    row once.  Readings of other meters keep what was stored with them.
+
+    Readings of listed meters are compared without attributes, which are equal then.
+    The others are compared whole, so they are first dealt out in tasks of a bounded size,
+    by the part of the table they come from too, so that copies do not all meet in one.
+    """
+    now = checked_broadcast(meters.select("meter_id", *attributes), row_bound=meter_row_bound)
+    ids = checked_broadcast(meters.select("meter_id"), row_bound=meter_row_bound)
+    own = [c for c in readings.columns if c not in attributes]
+    listed = readings.select(*own).distinct().join(now, "meter_id").select(*readings.columns)
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // ROWS_IN_A_TASK))
+    others = readings.join(ids, "meter_id", "left_anti").select(*readings.columns)
+    return listed.union(others.repartition(tasks, *own, F.spark_partition_id()).distinct())

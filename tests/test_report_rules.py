@@ -180,3 +180,19 @@ def test_time_range_filter_keeps_what_new_lines_can_touch(spark):
     kept = keyed.within_time_range(stored, "datetime", bounds)
     assert sorted(r["consumption"] for r in kept.collect()) == [2.0]
     assert keyed.within_time_range(stored, "datetime", None).count() == 0
+
+
+def test_readings_of_listed_meters_are_compared_without_their_attributes(spark):
+    from meterlake.operators import billing
+    from meterlake.schemas import ATTRIBUTE_COLUMNS
+
+    row = lambda value, meter, street: ("2024-01-05 10:00:00", value, meter, "S", "heat", "kwh", street)
+    stored = wide_rows(spark, [row(1.0, "A", "Old Street"), row(1.0, "A", None), row(2.0, "A", None),
+                               row(1.0, "B", "Old Street"), row(1.0, "B", "Old Street"), row(1.0, "B", None)])
+    listed = wide_rows(spark, [row(9.0, "A", "New Street"), row(9.0, "C", "New Street")])
+    made = billing.with_current_attributes(stored, listed, ATTRIBUTE_COLUMNS)
+    assert made.columns == stored.columns
+    assert sorted((r.meter_id, r.consumption, r.street_address or "") for r in made.collect()) == [
+        ("A", 1.0, "New Street"), ("A", 2.0, "New Street"), ("B", 1.0, ""), ("B", 1.0, "Old Street")]
+    steps = made._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("HashAggregate(keys=" in s and "datetime" in s and "meter_name" not in s for s in steps)
