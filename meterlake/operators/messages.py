@@ -64,10 +64,11 @@ def parse_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
 
 def route_messages(messages: DataFrame, meters: DataFrame, *,
                    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                   meter_row_bound: int | None = None) -> DataFrame:
+                   meter_row_bound: int | None = None,
+                   attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Every message with its ``route``, ``reason``, UTC arrival ``day``,
     ``listed_at`` (when its meter row was published, if there is one) and,
-    when enriched, the meter attributes visible at its arrival.
+    when enriched, the meter ``attributes`` visible at its arrival.
 
     ``meters`` is the resolved dimension with ``published_at``; a meter row
     is visible to a message when it was published by the message's
@@ -76,7 +77,7 @@ def route_messages(messages: DataFrame, meters: DataFrame, *,
     """
     parsed = parse_messages(messages)
     joined = attach_meters(parsed, meters, visible_at="arrival_ts",
-                           broadcast_max_rows=broadcast_max_rows, meter_row_bound=meter_row_bound)
+                           broadcast_max_rows=broadcast_max_rows, meter_row_bound=meter_row_bound, attributes=attributes)
     route = (
         F.when(F.col("reason") == F.lit("unknown_meter"), F.lit("unknown_meter"))
         .when(F.col("reason").isNotNull(), F.lit("malformed"))

@@ -5,9 +5,8 @@ Each micro-batch
 1. reloads the meter file, so meters added to it apply without a restart
    (a meter row only matches messages that arrived after it was
    published, so a reload never changes an earlier message's route);
-2. routes the batch once (spread over all cores in arrival-time ranges
-   when it arrives in fewer partitions) and keeps it in memory for the
-   three writes;
+2. routes the batch once and keeps it in memory for the three writes, without
+   the 27 attributes, which enriched rows get when they are written;
 3. overwrites ``<sink>/batch_id=<n>/`` in all three sinks, each split into
    UTC arrival-day partitions ``day=<yyyy-MM-dd>``, and the batch's
    per-meter partial aggregate under ``last_seen/batch_id=<n>/``.
@@ -32,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators import messages as msg
 from meterlake.operators.meters import resolve_meters
+from meterlake.operators.readings import with_attributes
 from meterlake.schemas import ATTRIBUTE_COLUMNS, MESSAGE_SCHEMA, WIDE_SCHEMA
 from meterlake.session import folder_names, path_exists, use_utc
 
@@ -53,15 +53,16 @@ def file_message_stream(spark: SparkSession, source_dir: str, *, glob: str = "*.
     return reader.parquet(source_dir)
 
 
-def _sink_frames(routed: DataFrame) -> dict[str, DataFrame]:
+def _sink_frames(routed: DataFrame, meters: DataFrame, meter_row_bound: int) -> dict[str, DataFrame]:
+    enriched = routed.where("route = 'enriched'").select("msg_seq", "arrival_ts", "day", "datetime", "consumption", "meter_id")
     return {
-        "enriched": msg.enriched_rows(routed),
+        "enriched": with_attributes(enriched, meters, meter_row_bound),
         "unknown_meter": msg.unknown_meter_rows(routed).withColumn("day", F.to_date("arrival_ts")),
         "malformed": msg.malformed_rows(routed).withColumn("day", F.to_date("arrival_ts")),
     }
 
 
-def write_routed_batch(routed: DataFrame, out_root: str, batch_id: int) -> None:
+def write_routed_batch(routed: DataFrame, meters: DataFrame, meter_row_bound: int, out_root: str, batch_id: int) -> None:
     """Replace batch ``batch_id`` in all three sinks, also when a sink gets
     no rows, so a replayed batch leaves exactly one copy of each message.
 
@@ -70,10 +71,10 @@ def write_routed_batch(routed: DataFrame, out_root: str, batch_id: int) -> None:
     ``last_seen/``; folding those partials gives the per-meter state with
     the same routing as the sinks.
     """
-    for sink, frame in _sink_frames(routed).items():
+    for sink, frame in _sink_frames(routed, meters, meter_row_bound).items():
         (frame.write.mode("overwrite").partitionBy("day")
          .parquet(f"{out_root}/{sink}/batch_id={batch_id}"))
-    partial = msg.last_seen_per_meter(msg.enriched_rows(routed))
+    partial = msg.last_seen_per_meter(routed.where("route = 'enriched'"))
     partial.write.mode("overwrite").parquet(f"{out_root}/last_seen/batch_id={batch_id}")
 
 
@@ -84,10 +85,11 @@ def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root:
         spark = batch.sparkSession
         use_utc(spark)
         meter_lines = meter_loader(spark)
-        routed = msg.route_messages(batch, resolve_meters(meter_lines),
-                                    meter_row_bound=meter_lines.count()).persist()
+        meters, bound = resolve_meters(meter_lines), meter_lines.count()
+        routed = msg.route_messages(batch, meters, meter_row_bound=bound, attributes=[])
+        routed = routed.persist()
         try:
-            write_routed_batch(routed, out_root, batch_id)
+            write_routed_batch(routed, meters, bound, out_root, batch_id)
         finally:
             routed.unpersist()
 

@@ -251,3 +251,24 @@ def test_stream_follows_the_published_meter_file(spark, scratch):
     messages_df(spark, [("2024-01-05 12:00:00", f"{T};1.5;M2")], first_seq=2).coalesce(1).write.mode("append").parquet(
         f"{root}/messages.parquet")
     assert sorted(r["msg_seq"] for r in stream.stream_ingest_messages(spark, root, files).collect()) == [1, 2]
+
+
+def routed_in_memory(spark, scratch, monkeypatch):
+    """What a micro-batch of one message per route keeps in memory."""
+    kept, write = [], ingest.write_routed_batch
+
+    def noted(routed, *rest):
+        kept.append((routed.columns, {r["route"]: r["payload"] for r in routed.collect()}))
+        write(routed, *rest)
+
+    monkeypatch.setattr(ingest, "write_routed_batch", noted)
+    batch = messages_df(spark, [("2024-01-05 11:00:00", f"{T};1.5;M1"), ("2024-01-05 11:00:01", f"{T};1.5;MX"),
+                                ("2024-01-05 11:00:02", "broken")])
+    ingest.batch_processor(lambda s: meter_lines_df(s, [meter_line("M1")]), f"{scratch}/tables")(batch, 0)
+    return kept[0]
+
+
+def test_a_batch_gets_its_attributes_when_it_is_written(spark, scratch, monkeypatch):
+    columns, _ = routed_in_memory(spark, scratch, monkeypatch)
+    assert "street_address" not in columns
+    assert [r["street_address"] for r in ingest.read_sink(spark, f"{scratch}/tables", "enriched").collect()] == ["Mill Street 4"]
