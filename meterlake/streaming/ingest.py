@@ -87,7 +87,8 @@ def batch_processor(meter_loader: Callable[[SparkSession], DataFrame], out_root:
         meter_lines = meter_loader(spark)
         meters, bound = resolve_meters(meter_lines), meter_lines.count()
         routed = msg.route_messages(batch, meters, meter_row_bound=bound, attributes=[])
-        routed = routed.persist()
+        # Only malformed messages are stored as they came.
+        routed = routed.withColumn("payload", F.when(F.col("route") == "malformed", F.col("payload"))).persist()
         try:
             write_routed_batch(routed, meters, bound, out_root, batch_id)
         finally:

@@ -272,3 +272,9 @@ def test_a_batch_gets_its_attributes_when_it_is_written(spark, scratch, monkeypa
     columns, _ = routed_in_memory(spark, scratch, monkeypatch)
     assert "street_address" not in columns
     assert [r["street_address"] for r in ingest.read_sink(spark, f"{scratch}/tables", "enriched").collect()] == ["Mill Street 4"]
+
+
+def test_a_batch_keeps_the_text_of_malformed_messages_only(spark, scratch, monkeypatch):
+    _, texts = routed_in_memory(spark, scratch, monkeypatch)
+    assert texts == {"enriched": None, "unknown_meter": None, "malformed": "broken"}
+    assert [r["data"] for r in ingest.read_sink(spark, f"{scratch}/tables", "malformed").collect()] == ["broken"]
